@@ -36,7 +36,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("tripscope.output.dir", os.path.join(scratch, "output"))
+        .config("spark.tripscope.output.dir", os.path.join(scratch, "output"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -61,3 +61,35 @@ def test_clean_trips_plan_is_one_scan_without_python(spark, sf001):
     assert plan.count("FileScan") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters" in plan
+
+
+_ENDPOINTS = "endpoints AS ({})".format(
+    __import__("tripscope.operators.endpoints", fromlist=["x"]).TRIP_ENDPOINTS_SQL)
+
+
+def _with_endpoints(sql: str) -> str:
+    return f"WITH clean AS ({CLEAN_TRIPS_SQL}), {_ENDPOINTS} {sql}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_endpoint_jobs_match_sql(spark, scale):
+    from tripscope.operators import endpoints as ep
+
+    cases = [
+        (trips.run_trip_endpoints, _with_clean(ep.TRIP_ENDPOINTS_SQL)),
+        (trips.run_passenger_endpoints, _with_endpoints(ep.PASSENGER_ENDPOINTS_SQL)),
+        (trips.run_endpoint_groups, _with_endpoints(ep.ENDPOINT_GROUPS_SQL)),
+        (trips.run_dropoffs_by_hour, _with_clean(ep.DROPOFFS_BY_HOUR_SQL)),
+        (trips.run_endpoint_heat_grid, _with_endpoints(ep.ENDPOINT_HEAT_GRID_SQL)),
+        (trips.run_hourly_heat_grid, _with_endpoints(ep.HOURLY_HEAT_GRID_SQL)),
+        (trips.run_centre_heat_grid, ep.CENTRE_HEAT_GRID_SQL),
+    ]
+    con = duck_for(scale)
+    for job, sql in cases:
+        assert_same_rows(rows_of_spark(job(spark, tables_dir(scale))), con.execute(sql).fetchall())
+
+
+def test_dropoffs_are_sorted(spark, sf001):
+    rows = trips.run_dropoffs_by_hour(spark, sf001).collect()
+    keys = [(r.hour, r.trip_id) for r in rows]
+    assert keys == sorted(keys)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.config import CleaningRules
-from tripscope.operators import cleaning, profiles
+from tripscope.operators import cleaning, endpoints, profiles
 from tripscope.session import run_folder
 from tripscope.sources.sinks import write_csv, write_parquet
-from tripscope.sources.tables import TAXI_TRIPS, load_table
+from tripscope.sources.tables import HOTSPOT_CENTRES, TAXI_TRIPS, load_table
 
 
 def load_clean_trips(spark: SparkSession, tables_dir: str,
@@ -85,3 +85,42 @@ def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_trip_count(clean: DataFrame) -> DataFrame:
     return clean.agg(F.count(F.lit(1)).alias("trips"))
+
+
+def load_trip_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return endpoints.trip_endpoints(load_clean_trips(spark, tables_dir))
+
+
+def run_trip_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_trip_endpoints(spark, tables_dir)
+
+
+def run_passenger_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return endpoints.passenger_endpoints(load_trip_endpoints(spark, tables_dir))
+
+
+def run_endpoint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return endpoints.endpoint_groups(load_trip_endpoints(spark, tables_dir))
+
+
+def run_dropoffs_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-offs with their hour, written as a CSV folder sorted by hour, then trip_id."""
+    out = run_folder(spark, "dropoffs_by_hour")
+    rows = endpoints.dropoffs_by_hour(load_clean_trips(spark, tables_dir))
+    return write_csv(rows, f"{out}/dropoffs_by_hour").orderBy("hour", "trip_id")
+
+
+def run_endpoint_heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return endpoints.endpoint_heat_grid(load_trip_endpoints(spark, tables_dir))
+
+
+def run_hourly_heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly heat grid, written with one folder per hour for hour-by-hour maps."""
+    out = run_folder(spark, "hourly_heat_grid")
+    grid = endpoints.hourly_heat_grid(load_trip_endpoints(spark, tables_dir))
+    stored = write_parquet(grid.repartition("hour"), f"{out}/hourly_heat_grid", partition_by=["hour"])
+    return stored.select("hour", "cell_lat", "cell_lon", "endpoints", "passengers")
+
+
+def run_centre_heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return endpoints.centre_heat_grid(load_table(spark, tables_dir, HOTSPOT_CENTRES))

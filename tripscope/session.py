@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OUTPUT_CONF = "tripscope.output.dir"
+OUTPUT_CONF = "spark.tripscope.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Largest row count a side may have to be broadcast by the checked helpers.
