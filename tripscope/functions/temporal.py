@@ -81,23 +81,20 @@ _US = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(:(\d{1,2}))?$"
 def parse_trip_time(text: str | Column) -> Column:
     """Parse 'y-M-d H:mm:ss' or 'M/d/yyyy H:mm[:ss]' (padding optional) to timestamp_ntz.
 
-    Parts are taken with regular expressions and assembled with
-    ``try_make_timestamp_ntz``, so the result never depends on the session
-    time zone and impossible dates give NULL instead of an error.
+    The line must match one of the two shapes; its digit groups are then
+    assembled with ``try_make_timestamp_ntz``, so the result never depends on
+    the session time zone and impossible dates give NULL instead of an error.
     """
     t = _col(text)
+    nums = F.regexp_extract_all(t, F.lit(r"(\d+)"), 1)
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(t, pattern, idx).cast("int")
+    def g(i: int) -> Column:
+        return F.get(nums, i).cast("int")
 
-    iso = F.try_make_timestamp_ntz(
-        part(_ISO, 1), part(_ISO, 2), part(_ISO, 3),
-        part(_ISO, 4), part(_ISO, 5), part(_ISO, 6).cast("decimal(16,6)"),
-    )
-    us_seconds = F.when(F.regexp_extract(t, _US, 7) == "", F.lit(0)).otherwise(part(_US, 7))
+    zero = F.lit(0)
+    iso = F.try_make_timestamp_ntz(g(0), g(1), g(2), g(3), g(4), g(5).cast("decimal(16,6)"))
     us = F.try_make_timestamp_ntz(
-        part(_US, 3), part(_US, 1), part(_US, 2),
-        part(_US, 4), part(_US, 5), us_seconds.cast("decimal(16,6)"),
+        g(2), g(0), g(1), g(3), g(4), F.coalesce(g(5), zero).cast("decimal(16,6)")
     )
     return (
         F.when(t.rlike(_ISO), iso)
