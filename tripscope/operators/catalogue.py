@@ -244,3 +244,8 @@ SELECT cuisine, CAST(count(*) AS BIGINT) AS restaurant_count,
        string_agg(name, ',' ORDER BY name) AS names
 FROM ({CATALOGUE_SQL}) GROUP BY cuisine
 """
+
+# Reference SQL (DuckDB) for the eight text columns of the catalogue.
+CATALOGUE_TEXT_SQL = f"""
+SELECT restaurant_id, name, address, lat, lon, phone, cuisine, grade FROM ({CATALOGUE_SQL})
+"""

@@ -92,6 +92,17 @@ def weekday_slot_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+def quarter_hour_demand(clean: DataFrame) -> DataFrame:
+    """Trips and mean fare per calendar quarter-hour of pickup, date kept."""
+    w = F.window("pickup_ts", "15 minutes")
+    return (
+        clean.groupBy(w.alias("w"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg("fare").alias("avg_fare"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                "trips", "avg_fare")
+    )
+
+
 def trip_measures(clean: DataFrame) -> DataFrame:
     """Per trip: time keys, duration, speed, haversine and grid distances."""
     t = with_speed(with_time_keys(clean))
@@ -231,3 +242,11 @@ FROM (
   FROM clean
 )
 """
+
+# Reference SQL (DuckDB) for trips per calendar quarter-hour, given a CTE named clean.
+QUARTER_HOUR_DEMAND_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, pickup_ts) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, pickup_ts) + INTERVAL 15 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS trips, avg(fare) AS avg_fare
+FROM clean GROUP BY 1, 2
+"""

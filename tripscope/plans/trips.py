@@ -124,3 +124,24 @@ def run_hourly_heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_centre_heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return endpoints.centre_heat_grid(load_table(spark, tables_dir, HOTSPOT_CENTRES))
+
+
+def run_clean_trips_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean trips as plain and bracketed nine-field text; read both folders back."""
+    from tripscope.sources import text
+
+    out = run_folder(spark, "clean_trips_text")
+    clean = write_parquet(load_clean_trips(spark, tables_dir), f"{out}/clean_trips")
+    text.write_clean_trips_text(clean, f"{out}/plain")
+    text.write_clean_trips_text(clean, f"{out}/wrapped", wrapped=True)
+    plain = text.read_clean_trips_text(spark, f"{out}/plain").select(F.lit("plain").alias("form"), "*")
+    wrapped = text.read_clean_trips_text(spark, f"{out}/wrapped").select(F.lit("wrapped").alias("form"), "*")
+    return plain.unionByName(wrapped)
+
+
+# Reference SQL (DuckDB) for the text round trip: every clean trip once per form.
+CLEAN_TRIPS_TEXT_ROUNDTRIP_SQL = """
+SELECT f.form, pickup_ts, dropoff_ts, passenger_count, distance, pickup_lon, pickup_lat,
+       dropoff_lon, dropoff_lat, fare
+FROM clean, (VALUES ('plain'), ('wrapped')) f(form)
+"""

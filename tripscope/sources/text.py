@@ -113,11 +113,13 @@ def read_cuisine_index_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def hotspot_line() -> F.Column:
+    """'[lon,lat]' text of a centre, longitude first."""
+    return F.concat(F.lit("["), _num("lon"), F.lit(","), _num("lat"), F.lit("]"))
+
+
 def hotspot_lines(centres: DataFrame) -> DataFrame:
-    """'[lon,lat]' lines, longitude first."""
-    return centres.select(
-        F.concat(F.lit("["), _num("lon"), F.lit(","), _num("lat"), F.lit("]")).alias("value")
-    )
+    return centres.select(hotspot_line().alias("value"))
 
 
 def write_hotspots_text(centres: DataFrame, path: str, parts: int | None = None) -> None:
