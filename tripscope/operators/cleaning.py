@@ -49,9 +49,9 @@ def _rule_checks(rules: CleaningRules) -> list[tuple[str, Column]]:
             & (F.col(lat) > b.min_lat) & (F.col(lat) < b.max_lat)
         )
 
-    present = F.lit(True)
+    present = None
     for name in REQUIRED_FIELDS:
-        present = present & F.col(name).isNotNull()
+        present = F.col(name).isNotNull() if present is None else present & F.col(name).isNotNull()
     return [
         ("missing_field", present),
         ("passengers", F.col("passenger_count") > 0),
@@ -65,11 +65,15 @@ def _rule_checks(rules: CleaningRules) -> list[tuple[str, Column]]:
 
 
 def passes_cleaning(rules: CleaningRules = CleaningRules()) -> Column:
-    """One boolean over raw columns; NULLs never pass."""
-    cond = F.lit(True)
+    """One conjunction over raw columns, for ``filter``: a NULL anywhere drops the row.
+
+    Plain conjuncts (no wrapping function) let the NOT NULL tests and the
+    bounds on raw columns reach the Parquet scan as pushed filters.
+    """
+    cond = None
     for _, check in _rule_checks(rules):
-        cond = cond & check
-    return F.coalesce(cond, F.lit(False))
+        cond = check if cond is None else cond & check
+    return cond
 
 
 def first_failed_rule(rules: CleaningRules = CleaningRules()) -> Column:

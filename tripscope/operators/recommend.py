@@ -71,10 +71,14 @@ def lookup_restaurants(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     statistics are a partially aggregated group-by, so chain names shared by
     thousands of restaurants reduce map-side.
     """
+    return _lookup(distinct_requests(requests), catalogue)
+
+
+def _lookup(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     names = catalogue.groupBy("name").agg(
         F.min("restaurant_id").alias("restaurant_id"), F.count(F.lit(1)).alias("candidates")
     )
-    req = distinct_requests(requests).select("request_id", "restaurant_name")
+    req = requests.select("request_id", "restaurant_name")
     return req.join(names, req["restaurant_name"] == names["name"], "left").select(
         "request_id",
         "restaurant_id",
@@ -86,9 +90,9 @@ def lookup_restaurants(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
 def busy_targets(requests: DataFrame, catalogue: DataFrame, density: DataFrame,
                  rules: DensityRules = DensityRules()) -> DataFrame:
     """Requests whose resolved restaurant is busy, with the user-to-target distance."""
-    looked = lookup_restaurants(requests, catalogue).filter("matched")
-    req = distinct_requests(requests).select("request_id", "user_lat", "user_lon",
-                                             F.col("grade").alias("wanted_grade"))
+    unique = distinct_requests(requests)
+    looked = _lookup(unique, catalogue).filter("matched")
+    req = unique.select("request_id", "user_lat", "user_lon", F.col("grade").alias("wanted_grade"))
     target = catalogue.select(
         F.col("restaurant_id").alias("target_id"), F.col("cuisine"),
         F.col("lat").alias("target_lat"), F.col("lon").alias("target_lon"),
