@@ -113,6 +113,31 @@ def trip_measures(clean: DataFrame) -> DataFrame:
     )
 
 
+def trip_efficiency_by_slot(clean: DataFrame) -> DataFrame:
+    """Per quarter-hour: how direct and how fast trips are on the street grid.
+
+    avg_grid_speed is the mean of grid distance (manhattan_km) over duration;
+    avg_detour is the mean ratio of the cleaned distance to the grid
+    distance, over trips whose endpoints differ on the grid. Together with
+    avg_speed they separate slow traffic from roundabout routes.
+    """
+    t = trip_measures(clean).join(clean.select("trip_id", "distance"), "trip_id")
+    grid_speed = temporal.speed("manhattan_km", "duration_h")
+    detour = F.when(F.col("manhattan_km") > 0, F.col("distance") / F.col("manhattan_km"))
+    return (
+        t.groupBy("slot")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("speed").alias("avg_speed"),
+            F.avg(grid_speed).alias("avg_grid_speed"),
+            F.avg(detour).alias("avg_detour"),
+        )
+        .select("slot", temporal.slot_label("slot").alias("slot_label"), "trips", "avg_speed",
+                "avg_grid_speed", "avg_detour")
+        .orderBy("slot")
+    )
+
+
 def fare_quantiles_by_slot(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate fare quartiles per slot from mergeable sketches.
 
@@ -250,3 +275,12 @@ SELECT time_bucket(INTERVAL 15 MINUTE, pickup_ts) AS window_start,
        CAST(count(*) AS BIGINT) AS trips, avg(fare) AS avg_fare
 FROM clean GROUP BY 1, 2
 """
+
+# Reference SQL (DuckDB) for grid efficiency per slot, given a CTE named measures (with distance).
+TRIP_EFFICIENCY_SQL = """
+SELECT slot, CAST(slot // 4 AS VARCHAR) || ':' || CAST((slot % 4) * 15 AS VARCHAR) AS slot_label,
+       CAST(count(*) AS BIGINT) AS trips, avg(speed) AS avg_speed,
+       avg(CASE WHEN duration_h <> 0 THEN manhattan_km / duration_h END) AS avg_grid_speed,
+       avg(CASE WHEN manhattan_km > 0 THEN distance / manhattan_km END) AS avg_detour
+FROM measures GROUP BY slot ORDER BY slot
+"""

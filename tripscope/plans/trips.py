@@ -61,6 +61,10 @@ def run_trip_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.trip_measures(load_clean_trips(spark, tables_dir))
 
 
+def run_trip_efficiency_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.trip_efficiency_by_slot(load_clean_trips(spark, tables_dir))
+
+
 def run_approx_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.fare_quantiles_by_slot(load_clean_trips(spark, tables_dir))
 

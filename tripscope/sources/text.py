@@ -161,3 +161,17 @@ def read_fare_requests_text(spark: SparkSession, path: str) -> DataFrame:
 def write_address_text(addresses: DataFrame, path: str) -> None:
     """Addresses for the geocoder, one per line."""
     addresses.select(F.col("address").alias("value")).write.text(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as (source_file, line_no, line) rows for the line classifiers.
+
+    The file name comes from the scan's hidden metadata column; text scans
+    carry no line numbers, so line_no is NULL and per-file headers are
+    recognised by their content.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
