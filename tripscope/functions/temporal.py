@@ -54,8 +54,9 @@ def duration_hours(start: str | Column, end: str | Column) -> Column:
 
 
 def _seconds_of_day(ts: Column) -> Column:
-    frac = F.timestamp_diff("MICROSECOND", F.date_trunc("second", ts), ts) / F.lit(1e6)
-    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts) + frac
+    """Seconds since midnight, fractions included, from the wall-clock fields alone."""
+    seconds = F.extract(F.lit("SECOND"), ts).cast("double")
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + seconds
 
 
 def clock_duration_hours(start: str | Column, end: str | Column) -> Column:

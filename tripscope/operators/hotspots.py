@@ -34,6 +34,9 @@ from pyspark.sql import types as T
 # Points assigned per numpy block; bounds the distance matrix to block x k doubles.
 _BLOCK = 2048
 
+# Most centres (groups x k) the driver holds and broadcasts per iteration.
+MAX_CENTRES = 2_000_000
+
 # Ship this module's task code by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -86,57 +89,63 @@ def initial_centres(points: DataFrame, keys: list[str], k: int, seed: int) -> Da
 
 
 def _centre_table(rows: pd.DataFrame, keys: list[str]) -> dict:
-    """Group key tuple -> (cluster ids, coordinates) sorted by cluster id."""
-    table = {}
+    """Centres as padded arrays: group index per key, ids [G, K] and coordinates [G, K, 2].
+
+    Missing slots of groups with fewer than K centres hold id -1 and a far
+    coordinate, so they are never nearest.
+    """
     if rows.empty:
-        return table
-    for key, g in rows.sort_values([*keys, "cluster_id"]).groupby(keys, sort=False):
-        kt = key if isinstance(key, tuple) else (key,)
-        table[kt] = (g["cluster_id"].to_numpy(np.int64), g[["lon", "lat"]].to_numpy(np.float64))
-    return table
-
-
-def _nearest(xy: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Index of the nearest centre per point; ties go to the lower index (smaller id)."""
-    out = np.empty(len(xy), dtype=np.int64)
-    for s in range(0, len(xy), _BLOCK):
-        block = xy[s:s + _BLOCK]
-        d = ((block[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        return {"keys": pd.DataFrame(columns=[*keys, "_g"]), "ids": np.empty((0, 0), np.int64),
+                "xy": np.empty((0, 0, 2))}
+    rows = rows.sort_values([*keys, "cluster_id"])
+    key_frame = rows[keys].drop_duplicates().reset_index(drop=True)
+    key_frame["_g"] = np.arange(len(key_frame))
+    rows = rows.merge(key_frame, on=keys)
+    rows["_slot"] = rows.groupby("_g").cumcount()
+    g, kk = len(key_frame), int(rows["_slot"].max()) + 1
+    ids = np.full((g, kk), -1, dtype=np.int64)
+    xy = np.full((g, kk, 2), 1e150)
+    gi, si = rows["_g"].to_numpy(), rows["_slot"].to_numpy()
+    ids[gi, si] = rows["cluster_id"].to_numpy()
+    xy[gi, si, 0] = rows["lon"].to_numpy()
+    xy[gi, si, 1] = rows["lat"].to_numpy()
+    return {"keys": key_frame, "ids": ids, "xy": xy}
+
+
+def _nearest(points: np.ndarray, groups: np.ndarray, xy: np.ndarray) -> np.ndarray:
+    """Slot of the nearest centre of each point's group; ties go to the lower slot (smaller id)."""
+    out = np.empty(len(points), dtype=np.int64)
+    for s in range(0, len(points), _BLOCK):
+        c = xy[groups[s:s + _BLOCK]]
+        d = ((points[s:s + _BLOCK, None, :] - c) ** 2).sum(axis=2)
         out[s:s + _BLOCK] = d.argmin(axis=1)
     return out
 
 
 def _assign_sums(keys: list[str], table_bc, weighted: bool):
-    """mapInPandas body: per batch, partial sums per (group, nearest centre)."""
+    """mapInPandas body: per batch, partial sums per (group, nearest centre), vectorised."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = table_bc.value
+        key_frame, ids, xy = table["keys"], table["ids"], table["xy"]
+        cells = ids.size
         for pdf in batches:
+            pdf = pdf.merge(key_frame, on=keys, how="inner")
             if pdf.empty:
                 continue
+            g = pdf["_g"].to_numpy()
+            pts = pdf[["lon", "lat"]].to_numpy(np.float64)
             w = pdf["w"].to_numpy(np.float64) if weighted else np.ones(len(pdf))
-            pdf = pdf.assign(_w=w)
-            parts = []
-            for key, g in pdf.groupby(keys, sort=False):
-                kt = key if isinstance(key, tuple) else (key,)
-                if kt not in table:
-                    continue
-                ids, cxy = table[kt]
-                idx = _nearest(g[["lon", "lat"]].to_numpy(np.float64), cxy)
-                gw = g["_w"].to_numpy()
-                frame = pd.DataFrame({
-                    "cluster_id": ids[idx],
-                    "n": 1,
-                    "sw": gw,
-                    "slon": gw * g["lon"].to_numpy(),
-                    "slat": gw * g["lat"].to_numpy(),
-                })
-                agg = frame.groupby("cluster_id", sort=False).sum().reset_index()
-                for i, kname in enumerate(keys):
-                    agg[kname] = kt[i]
-                parts.append(agg)
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+            flat = g * ids.shape[1] + _nearest(pts, g, xy)
+            n = np.bincount(flat, minlength=cells)
+            hit = np.nonzero(n)[0]
+            out = key_frame.iloc[hit // ids.shape[1]][keys].reset_index(drop=True)
+            out["cluster_id"] = ids.reshape(-1)[hit]
+            out["n"] = n[hit]
+            out["sw"] = np.bincount(flat, weights=w, minlength=cells)[hit]
+            out["slon"] = np.bincount(flat, weights=w * pts[:, 0], minlength=cells)[hit]
+            out["slat"] = np.bincount(flat, weights=w * pts[:, 1], minlength=cells)[hit]
+            yield out
 
     return run
 
@@ -159,7 +168,10 @@ def grouped_kmeans(points: DataFrame, keys: list[str], k: int, max_iter: int, se
          T.StructField("slat", T.DoubleType())] + key_fields
     )
     try:
-        centres = initial_centres(pts, keys, k, seed).toPandas()
+        seeds = initial_centres(pts, keys, k, seed)
+        if seeds.limit(MAX_CENTRES + 1).count() > MAX_CENTRES:
+            raise ValueError(f"more than {MAX_CENTRES} centres over all groups; use fewer groups or a smaller k")
+        centres = seeds.toPandas()
         final_sums = None
         for it in range(max_iter + 1):
             table_bc = sc.broadcast(_centre_table(centres, keys))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.config import CleaningRules
-from tripscope.operators import cleaning, endpoints, profiles
+from tripscope.operators import cleaning, deliveries, endpoints, profiles
 from tripscope.session import run_folder
+from tripscope.sources import text
 from tripscope.sources.sinks import write_csv, write_parquet
 from tripscope.sources.tables import HOTSPOT_CENTRES, TAXI_TRIPS, load_table
 
@@ -82,13 +83,7 @@ def run_sampled_time_profile(spark: SparkSession, tables_dir: str,
 
 def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery file: trips delivered after or before their pickup month."""
-    from tripscope.operators.deliveries import late_arrivals
-
-    return late_arrivals(load_table(spark, tables_dir, TAXI_TRIPS))
-
-
-def clean_trip_count(clean: DataFrame) -> DataFrame:
-    return clean.agg(F.count(F.lit(1)).alias("trips"))
+    return deliveries.late_arrivals(load_table(spark, tables_dir, TAXI_TRIPS))
 
 
 def load_trip_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +127,6 @@ def run_centre_heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_clean_trips_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean trips as plain and bracketed nine-field text; read both folders back."""
-    from tripscope.sources import text
-
     out = run_folder(spark, "clean_trips_text")
     clean = write_parquet(load_clean_trips(spark, tables_dir), f"{out}/clean_trips")
     text.write_clean_trips_text(clean, f"{out}/plain")

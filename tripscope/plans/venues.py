@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import catalogue as cat
 from tripscope.operators import recommend as rec
-from tripscope.operators.endpoints import centre_heat_grid
 from tripscope.session import run_folder
 from tripscope.sources import text
 from tripscope.sources.sinks import write_parquet
@@ -142,7 +141,3 @@ def run_hotspot_text_roundtrip(spark: SparkSession, tables_dir: str, parts: int
     out = run_folder(spark, "hotspot_text")
     text.write_hotspots_text(load_table(spark, tables_dir, HOTSPOT_CENTRES), f"{out}/centres", parts=parts)
     return text.read_hotspots_text(spark, f"{out}/centres")
-
-
-def run_centre_heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return centre_heat_grid(load_table(spark, tables_dir, HOTSPOT_CENTRES))

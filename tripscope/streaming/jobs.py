@@ -31,12 +31,21 @@ from tripscope.operators import recommend as rec
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Prefer the RocksDB state store unless the session already names one."""
+    """Prefer the RocksDB state store, with changelog checkpoints, unless the session chose.
+
+    Changelog checkpointing commits only the keys a micro-batch changed
+    instead of uploading a store snapshot per partition per batch.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    if spark.conf.get(CHANGELOG_CONF, None) in (None, "false"):
+        spark.conf.set(CHANGELOG_CONF, "true")
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType,
