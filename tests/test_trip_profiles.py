@@ -93,3 +93,31 @@ def test_dropoffs_are_sorted(spark, sf001):
     rows = trips.run_dropoffs_by_hour(spark, sf001).collect()
     keys = [(r.hour, r.trip_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_approx_quantiles_within_rank_error(spark, sf001):
+    clean = trips.load_clean_trips(spark, sf001)
+    fares = {}
+    for r in clean.select(trips.profiles.temporal.slot("pickup_ts").alias("slot"), "fare").collect():
+        fares.setdefault(r.slot, []).append(r.fare)
+    got = trips.run_approx_fare_quantiles(spark, sf001).collect()
+    assert sum(r.trips for r in got) == clean.count()
+    for r in got:
+        xs = sorted(fares[r.slot])
+        n = len(xs)
+        assert r.fare_p25 <= r.fare_median <= r.fare_p75
+        for q, v in ((0.25, r.fare_p25), (0.5, r.fare_median), (0.75, r.fare_p75)):
+            assert v in xs
+            lo, hi = xs.index(v), n - 1 - xs[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_sampled_profile_is_repeatable_and_bounded(spark):
+    scale = tables_dir("sf0.1")
+    a = trips.run_sampled_time_profile(spark, scale, fraction=0.05, seed=7).collect()
+    b = trips.run_sampled_time_profile(spark, scale, fraction=0.05, seed=7).collect()
+    assert a == b
+    full = {r.slot: r.trip_count for r in trips.profiles.time_profile(trips.load_clean_trips(spark, scale)).collect()}
+    for r in a:
+        n = full[r.slot]
+        assert abs(r.est_trips - n) <= 4 * (n * 0.95 / 0.05) ** 0.5

@@ -249,3 +249,10 @@ FROM ({CATALOGUE_SQL}) GROUP BY cuisine
 CATALOGUE_TEXT_SQL = f"""
 SELECT restaurant_id, name, address, lat, lon, phone, cuisine, grade FROM ({CATALOGUE_SQL})
 """
+
+# Reference SQL (DuckDB) for the cuisine index, given a CTE named catalogue.
+CUISINE_INDEX_SQL = """
+SELECT cuisine, CAST(count(*) AS BIGINT) AS restaurant_count,
+       list({'name': name, 'lat': lat, 'lon': lon} ORDER BY name, lat, lon) AS members
+FROM catalogue GROUP BY cuisine
+"""

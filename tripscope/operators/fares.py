@@ -215,3 +215,20 @@ SELECT trip_id, upper(dayname(pickup_ts)) AS weekday,
        pickup_lat, pickup_lon, dropoff_lat, dropoff_lon, distance, fare AS label
 FROM clean
 """
+
+# Reference SQL (DuckDB) for encoded feature vectors, given a CTE named examples.
+FARE_FEATURE_VECTORS_SQL = """
+WITH sl AS (
+  SELECT slot_label, CAST(row_number() OVER (ORDER BY count(*) DESC, slot_label) - 1 AS INTEGER) AS i
+  FROM examples GROUP BY slot_label
+), dl AS (
+  SELECT weekday, CAST(row_number() OVER (ORDER BY count(*) DESC, weekday) - 1 AS INTEGER) AS i
+  FROM examples GROUP BY weekday
+), n AS (SELECT (SELECT count(*) FROM sl) AS ns, (SELECT count(*) FROM dl) AS nd)
+SELECT e.trip_id, e.label,
+       list_concat(
+         [e.distance, e.pickup_lat, e.pickup_lon, e.dropoff_lon, e.dropoff_lat],
+         [CASE WHEN x = sl.i THEN 1e0 ELSE 0e0 END FOR x IN range(n.ns - 1)],
+         [CASE WHEN x = dl.i THEN 1e0 ELSE 0e0 END FOR x IN range(n.nd - 1)]) AS features
+FROM examples e JOIN sl USING (slot_label) JOIN dl USING (weekday), n
+"""
