@@ -175,10 +175,6 @@ def error_summary(scored: DataFrame, mean_label: float) -> dict:
     return row.asDict()
 
 
-def mean_label(train: DataFrame) -> float:
-    return float(train.agg(F.avg("label")).first()[0])
-
-
 def preview_predictions(scored: DataFrame, n: int = 5) -> DataFrame:
     """A few predictions with their label and features, lowest trip_id first."""
     return scored.select("trip_id", "predicted_fare", "label",

@@ -93,9 +93,10 @@ def fit_and_evaluate(examples: DataFrame, name: str, save_to: str | None = None,
     if save_to:
         model.write().overwrite().save(save_to)
         model = PipelineModel.load(save_to)
-    mean = fares.mean_label(train)
+    train_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
+    mean = float(train_stats["mean"])
     summary = fares.error_summary(fares.predict(model, test), mean)
-    summary.update(train_rows=train.count(), test_rows=int(summary["n"]), mean_label=mean)
+    summary.update(train_rows=int(train_stats["n"]), test_rows=int(summary["n"]), mean_label=mean)
     return FittedModel(name, model, save_to, layout, summary)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripscope.sources.schemas import TABLE_SCHEMAS
+
 TAXI_TRIPS = "taxi_trips"
 TRIP_LINES = "trip_lines"
 INSPECTIONS = "inspections"
@@ -18,5 +20,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one named table; column pruning and filters push into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one named table with its declared schema; pruning and filters reach the scan."""
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(tables_dir, name))
