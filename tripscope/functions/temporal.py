@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLOTS_PER_DAY = 96
-MICROS_PER_HOUR = 3_600_000_000.0
 
 
 def _col(c: str | Column) -> Column:
@@ -34,8 +33,8 @@ def slot_label(slot_col: str | Column, minutes: int = 15) -> Column:
 
 
 def weekday_name(ts: str | Column) -> Column:
-    """English day name in upper case, MONDAY to SUNDAY."""
-    return F.upper(F.date_format(_col(ts), "EEEE"))
+    """English day name in upper case, MONDAY to SUNDAY, from the calendar date."""
+    return F.upper(F.date_format(F.to_date(_col(ts)), "EEEE"))
 
 
 def day_number(ts: str | Column) -> Column:
@@ -47,18 +46,27 @@ def hour_of(ts: str | Column) -> Column:
     return F.hour(_col(ts)).cast("int")
 
 
-def duration_hours(start: str | Column, end: str | Column) -> Column:
-    """Hours from ``start`` to ``end`` on full timestamps (exact to the microsecond)."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros / F.lit(MICROS_PER_HOUR)
-
-
 def _seconds_of_day(ts: Column) -> Column:
     """Seconds since midnight, fractions included, from the wall-clock fields alone."""
     seconds = F.extract(F.lit("SECOND"), ts).cast("double")
     return F.hour(ts) * 3600 + F.minute(ts) * 60 + seconds
 
 
+def wall_clock_seconds(ts: str | Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a zone-less timestamp, never via a time zone.
+
+    Casting a wall-clock timestamp to an instant would move times inside a
+    daylight-saving gap of the session zone; days and clock fields do not.
+    """
+    t = _col(ts)
+    return F.unix_date(F.to_date(t)).cast("double") * 86400.0 + _seconds_of_day(t)
+
+
+def duration_hours(start: str | Column, end: str | Column) -> Column:
+    """Hours from ``start`` to ``end`` on full wall-clock timestamps."""
+    return (wall_clock_seconds(end) - wall_clock_seconds(start)) / F.lit(3600.0)
+
+
 def clock_duration_hours(start: str | Column, end: str | Column) -> Column:
     """Legacy duration from clock times only; negative across midnight."""
     return (_seconds_of_day(_col(end)) - _seconds_of_day(_col(start))) / F.lit(3600.0)

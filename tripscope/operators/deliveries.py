@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.functions.temporal import wall_clock_seconds
+
 _MONTH = r"(\d{4})_(\d{2})"
 
 
@@ -33,9 +35,8 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     )
     late = F.col("pickup_ts") < F.col("month_start")
     early = F.col("pickup_ts") >= F.col("next_month")
-    late_days = F.floor(
-        F.timestamp_diff("SECOND", F.col("pickup_ts"), F.col("month_start")) / F.lit(86400)
-    ).cast("bigint")
+    seconds_late = wall_clock_seconds("month_start") - wall_clock_seconds("pickup_ts")
+    late_days = F.floor(seconds_late / F.lit(86400.0)).cast("bigint")
     return (
         t.groupBy("source_file")
         .agg(

@@ -34,10 +34,10 @@ def _num(c: str) -> F.Column:
 
 def clean_trip_lines(clean: DataFrame, wrapped: bool = False) -> DataFrame:
     """Nine-field headerless CSV lines; ``wrapped`` puts each line in '(' and ')'."""
-    fmt = "yyyy-MM-dd HH:mm:ss"
+    # A zone-less timestamp cast to text is 'yyyy-MM-dd HH:mm:ss' with no zone involved.
     line = F.concat_ws(
         ",",
-        F.date_format("pickup_ts", fmt), F.date_format("dropoff_ts", fmt),
+        F.col("pickup_ts").cast("string"), F.col("dropoff_ts").cast("string"),
         F.col("passenger_count").cast("string"),
         *[_num(c) for c in CLEAN_TEXT_COLUMNS[3:]],
     )
