@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs write, lineage cuts and checked broadcasts.
+"""Session-level helpers: where jobs write, and size checks before broadcasts.
 
 Jobs never invent machine-local folders on a cluster. Written tables go below
 ``tripscope.output.dir`` when the session sets it, else below the cluster's
@@ -12,15 +12,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_CONF = "spark.tripscope.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest row count a side may have to be broadcast by the checked helpers.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -63,18 +58,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; reads at most limit + 1."""
     return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking its size; else leave the join to shuffle.
-
-    Beyond the limit the join falls back to a shuffled hash or sort-merge join,
-    which adaptive execution may still turn into a broadcast from runtime sizes.
-    """
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
-
-
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_dir(spark or df.sparkSession)
-    return df.checkpoint(eager=True)
