@@ -1,7 +1,7 @@
 """Session-level helpers: where jobs write, and size checks before broadcasts.
 
 Jobs never invent machine-local folders on a cluster. Written tables go below
-``tripscope.output.dir`` when the session sets it, else below the cluster's
+``spark.tripscope.output.dir`` when the session sets it, else below the cluster's
 shared ``spark.checkpoint.dir``. Only a local-mode session with neither set
 gets a fresh temporary folder, because there the driver's disk is the cluster.
 """
