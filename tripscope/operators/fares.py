@@ -27,27 +27,42 @@ from tripscope.functions.text import unit_hash
 # Numeric leading features in vector order.
 BASE_NUMERIC = ["distance", "pickup_lat", "pickup_lon", "dropoff_lon", "dropoff_lat"]
 COORDINATES = BASE_NUMERIC[1:]
+_TRIP_COLUMNS = {
+    "trip_id", "pickup_ts", "dropoff_ts", "passenger_count", "distance",
+    "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat", "fare",
+}
 
 
 def fare_examples(clean: DataFrame) -> DataFrame:
-    """Labelled examples: pickup weekday and slot label, endpoints, distance, fare."""
+    """Labelled examples: pickup weekday and slot label, endpoints, distance, fare.
+
+    Extra columns of ``clean`` beyond the trip columns (such as a day index)
+    are carried along.
+    """
+    extra = [c for c in clean.columns if c not in _TRIP_COLUMNS]
     return clean.select(
         "trip_id",
         temporal.weekday_name("pickup_ts").alias("weekday"),
         temporal.slot_label(temporal.slot("pickup_ts")).alias("slot_label"),
         "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon", "distance",
         F.col("fare").alias("label"),
+        *extra,
     )
 
 
-def with_displacement(examples: DataFrame, clean: DataFrame) -> DataFrame:
-    """Add haversine_km of the trip and day_index of its pickup date."""
-    days = clean.select("trip_id", temporal.day_index("pickup_ts").alias("day_index"))
-    return examples.join(days, "trip_id").withColumn(
+def with_displacement(examples: DataFrame) -> DataFrame:
+    """Add haversine_km of the trip; examples must carry pickup_ts for day_index."""
+    return examples.withColumn(
         "haversine_km", geo.haversine_km("pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon")
     )
 
 
+def displacement_examples(clean: DataFrame) -> DataFrame:
+    """Fare examples plus straight-line distance and the pickup day index, from one projection."""
+    ex = fare_examples(clean.withColumn("day_index", temporal.day_index("pickup_ts")))
+    return with_displacement(ex)
+
+
 def split_sides(examples: DataFrame, train_fraction: float, seed: int = FARE_SPLIT_SEED) -> DataFrame:
     """Add side 'train' or 'test' from a hash of (seed, trip_id).
 

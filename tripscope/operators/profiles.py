@@ -121,7 +121,11 @@ def trip_efficiency_by_slot(clean: DataFrame) -> DataFrame:
     distance, over trips whose endpoints differ on the grid. Together with
     avg_speed they separate slow traffic from roundabout routes.
     """
-    t = trip_measures(clean).join(clean.select("trip_id", "distance"), "trip_id")
+    t = with_speed(clean.select("pickup_ts", "dropoff_ts", "distance", "pickup_lat", "pickup_lon",
+                                "dropoff_lat", "dropoff_lon"))
+    grid_km = geo.manhattan_km("pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon")
+    t = t.select(temporal.slot("pickup_ts").alias("slot"), "speed", "duration_h", "distance",
+                 grid_km.alias("manhattan_km"))
     grid_speed = temporal.speed("manhattan_km", "duration_h")
     detour = F.when(F.col("manhattan_km") > 0, F.col("distance") / F.col("manhattan_km"))
     return (

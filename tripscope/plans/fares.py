@@ -42,9 +42,7 @@ def stored_examples(spark: SparkSession, tables_dir: str, out: str, train_fracti
                     displacement: bool = False) -> DataFrame:
     """Examples with their split side, written once and read back."""
     clean = load_clean_trips(spark, tables_dir)
-    ex = fares.fare_examples(clean)
-    if displacement:
-        ex = fares.with_displacement(ex, clean)
+    ex = fares.displacement_examples(clean) if displacement else fares.fare_examples(clean)
     return write_parquet(fares.split_sides(ex, train_fraction), f"{out}/examples")
 
 
