@@ -121,3 +121,13 @@ def test_sampled_profile_is_repeatable_and_bounded(spark):
     for r in a:
         n = full[r.slot]
         assert abs(r.est_trips - n) <= 4 * (n * 0.95 / 0.05) ** 0.5
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_judged_trips_give_clean_trips_and_report(spark, scale):
+    from tripscope.operators import cleaning as c
+
+    raw = spark.read.parquet(f"{tables_dir(scale)}/taxi_trips.parquet")
+    judged = c.judge_trips(raw)
+    assert_same_rows(rows_of_spark(c.clean_from_judged(judged)), rows_of_spark(c.clean_trips(raw)))
+    assert_same_rows(rows_of_spark(c.rejections_from_judged(judged)), rows_of_spark(c.trip_rejections(raw)))

@@ -106,18 +106,29 @@ def clean_trips(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataF
     return derive_trip_measures(kept, rules).dropDuplicates(["trip_id"])
 
 
-def trip_rejections(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """How many distinct trips each rule removes, applied in order, plus 'kept'.
+def judge_trips(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Every distinct trip with the position of its first failed rule (8 = kept).
 
-    One scan: each trip gets the position of its first failed rule; the
-    distinct (trip, position) pairs are counted per position and joined to
-    the fixed rule list so rules that remove nothing still appear.
+    One scan and one deduplication feed both the clean table and the rule
+    report, for pipelines that need both.
     """
-    spark = raw.sparkSession
-    per_trip = raw.select("trip_id", first_failed_rule(rules).alias("position")).dropDuplicates(
-        ["trip_id"]
-    )
-    counts = per_trip.groupBy("position").agg(F.count(F.lit(1)).alias("removed"))
+    return raw.select(
+        "trip_id", first_failed_rule(rules).alias("position"),
+        "pickup_ts", "dropoff_ts", "passenger_count",
+        (F.col("trip_distance") * F.lit(rules.distance_factor)).alias("distance"),
+        "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat",
+        (F.col("total_amount") - F.col("tip_amount")).alias("fare"),
+    ).dropDuplicates(["trip_id"])
+
+
+def clean_from_judged(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("position") == 8).select(*CLEAN_COLUMNS)
+
+
+def rejections_from_judged(judged: DataFrame) -> DataFrame:
+    """Trips removed per rule (and kept), every rule listed, in rule order."""
+    spark = judged.sparkSession
+    counts = judged.groupBy("position").agg(F.count(F.lit(1)).alias("removed"))
     rule_list = spark.createDataFrame(RULE_ORDER, "rule string, position int")
     return (
         F.broadcast(rule_list)
@@ -127,6 +138,19 @@ def trip_rejections(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> D
     )
 
 
+def trip_rejections(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """How many distinct trips each rule removes, applied in order, plus 'kept'.
+
+    One scan: each trip gets the position of its first failed rule; distinct
+    trips are counted per position and joined to the fixed rule list so rules
+    that remove nothing still appear.
+    """
+    per_trip = raw.select("trip_id", first_failed_rule(rules).alias("position")).dropDuplicates(
+        ["trip_id"]
+    )
+    return rejections_from_judged(per_trip)
+
+
 # Reference SQL (DuckDB) for the clean trips over a view named taxi_trips.
 CLEAN_TRIPS_SQL = """
 SELECT DISTINCT trip_id, pickup_ts, dropoff_ts, passenger_count,

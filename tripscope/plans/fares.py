@@ -39,9 +39,12 @@ def load_fare_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_examples(spark: SparkSession, tables_dir: str, out: str, train_fraction: float,
-                    displacement: bool = False) -> DataFrame:
-    """Examples with their split side, written once and read back."""
-    clean = load_clean_trips(spark, tables_dir)
+                    displacement: bool = False, clean: DataFrame | None = None) -> DataFrame:
+    """Examples with their split side, written once and read back.
+
+    ``clean`` reuses a stored clean-trip table instead of cleaning the raw trips again.
+    """
+    clean = clean if clean is not None else load_clean_trips(spark, tables_dir)
     ex = fares.displacement_examples(clean) if displacement else fares.fare_examples(clean)
     return write_parquet(fares.split_sides(ex, train_fraction), f"{out}/examples")
 
@@ -106,9 +109,10 @@ def _metrics_row(spark: SparkSession, fitted: FittedModel) -> DataFrame:
     )
 
 
-def train_main_model(spark: SparkSession, tables_dir: str, out: str) -> FittedModel:
+def train_main_model(spark: SparkSession, tables_dir: str, out: str,
+                     clean: DataFrame | None = None) -> FittedModel:
     """The main random forest, 70/30, saved with its encoders under ``out``."""
-    ex = stored_examples(spark, tables_dir, out, FARE_TRAIN_FRACTION)
+    ex = stored_examples(spark, tables_dir, out, FARE_TRAIN_FRACTION, clean=clean)
     fitted = fit_and_evaluate(ex, "random_forest", save_to=f"{out}/model")
     test = ex.filter(F.col("side") == "test")
     write_parquet(fares.preview_predictions(fares.predict(fitted.model, test)), f"{out}/preview")

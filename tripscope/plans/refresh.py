@@ -31,56 +31,52 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         written[name] = df
         return df
 
+    def stored(name: str, df: DataFrame, **kw) -> DataFrame:
+        return keep(name, write_parquet(df, f"{out}/{name}", **kw))
+
     # Raw feeds.
     judged = write_parquet(ingest.classify_trip_lines(load_table(spark, tables_dir, TRIP_LINES)),
                            f"{out}/trip_lines_judged")
-    keep("feed_trips", write_parquet(ingest.accepted_trip_rows(judged), f"{out}/feed_trips"))
-    keep("feed_quarantine", write_parquet(ingest.rejected_lines(judged), f"{out}/feed_quarantine"))
-    keep("trip_lines_audit", write_parquet(ingest.trip_lines_audit(judged), f"{out}/trip_lines_audit"))
+    stored("feed_trips", ingest.accepted_trip_rows(judged))
+    stored("feed_quarantine", ingest.rejected_lines(judged))
+    stored("trip_lines_audit", ingest.trip_lines_audit(judged))
     lines = load_table(spark, tables_dir, INSPECTION_LINES)
-    keep("register_export", write_parquet(
-        ingest.accepted_inspection_rows(ingest.classify_inspection_tsv(lines)), f"{out}/register_export"))
-    keep("register_ragged", write_parquet(
-        ingest.accepted_inspection_rows(ingest.classify_ragged_csv(lines)), f"{out}/register_ragged"))
+    stored("register_export", ingest.accepted_inspection_rows(ingest.classify_inspection_tsv(lines)))
+    stored("register_ragged", ingest.accepted_inspection_rows(ingest.classify_ragged_csv(lines)))
 
-    # Trips and profiles, from one stored copy of the clean trips.
-    clean = keep("clean_trips", write_parquet(
-        cleaning.clean_trips(load_table(spark, tables_dir, TAXI_TRIPS)), f"{out}/clean_trips"))
-    keep("trip_rejections", write_parquet(
-        cleaning.trip_rejections(load_table(spark, tables_dir, TAXI_TRIPS)), f"{out}/trip_rejections"))
+    # Trips and profiles: one scan judges every trip; clean trips and the rule report follow.
+    judged_trips = write_parquet(cleaning.judge_trips(load_table(spark, tables_dir, TAXI_TRIPS)),
+                                 f"{out}/judged_trips")
+    clean = stored("clean_trips", cleaning.clean_from_judged(judged_trips))
+    stored("trip_rejections", cleaning.rejections_from_judged(judged_trips))
     keep("time_profile", write_csv(profiles.time_profile(clean).coalesce(1), f"{out}/time_profile"))
     keep("weekday_profile", write_csv(profiles.weekday_profile(clean).coalesce(1), f"{out}/weekday_profile"))
-    keep("weekday_slot_profile", write_parquet(profiles.weekday_slot_profile(clean),
-                                               f"{out}/weekday_slot_profile"))
+    stored("weekday_slot_profile", profiles.weekday_slot_profile(clean))
     ends = endpoints.trip_endpoints(clean)
-    keep("endpoint_heat_grid", write_parquet(endpoints.endpoint_heat_grid(ends), f"{out}/endpoint_heat_grid"))
-    keep("hourly_heat_grid", write_parquet(endpoints.hourly_heat_grid(ends), f"{out}/hourly_heat_grid",
-                                           partition_by=["hour"]))
+    stored("endpoint_heat_grid", endpoints.endpoint_heat_grid(ends))
+    stored("hourly_heat_grid", endpoints.hourly_heat_grid(ends), partition_by=["hour"])
 
     # Catalogue, density and cuisine index.
     restaurants = write_parquet(
         cat.restaurant_rows(cat.current_records(load_table(spark, tables_dir, INSPECTIONS))),
         f"{out}/restaurants")
-    addresses = keep("geocode_addresses", write_parquet(cat.geocode_addresses(restaurants), f"{out}/addresses"))
+    addresses = stored("geocode_addresses", cat.geocode_addresses(restaurants))
     text.write_address_text(addresses, f"{out}/addresses_text")
-    catalogue = keep("catalogue", write_parquet(
-        cat.attach_coordinates(restaurants, load_table(spark, tables_dir, GEOCODES)), f"{out}/catalogue"))
+    catalogue = stored("catalogue", cat.attach_coordinates(restaurants, load_table(spark, tables_dir, GEOCODES)))
     text.write_cuisine_index_text(cat.cuisine_index(catalogue), f"{out}/cuisine_index")
-    density = keep("restaurant_density", write_parquet(
-        rec.restaurant_density(catalogue, load_table(spark, tables_dir, HOTSPOT_CENTRES)), f"{out}/density"))
-    keep("cuisine_busyness", write_parquet(rec.cuisine_busyness(density), f"{out}/cuisine_busyness"))
+    density = stored("restaurant_density",
+                     rec.restaurant_density(catalogue, load_table(spark, tables_dir, HOTSPOT_CENTRES)))
+    stored("cuisine_busyness", rec.cuisine_busyness(density))
 
     # Fare model and recommendations.
-    fitted = train_main_model(spark, tables_dir, f"{out}/fare_model")
+    fitted = train_main_model(spark, tables_dir, f"{out}/fare_model", clean=clean)
     model = PipelineModel.load(fitted.path)
     requests = load_table(spark, tables_dir, USER_REQUESTS)
-    alternatives = keep("alternatives", write_parquet(
-        rec.suggest_alternatives(requests, catalogue, density, keep_user=True), f"{out}/alternatives"))
+    alternatives = stored("alternatives", rec.suggest_alternatives(requests, catalogue, density, keep_user=True))
     candidates = rec.candidate_fare_requests(alternatives)
-    scored = keep("scored_candidates", write_parquet(
-        fares.predict(model, candidates).select("request_id", "restaurant_id", "predicted_fare"),
-        f"{out}/scored_candidates"))
-    keep("ranked_alternatives", write_parquet(rec.rank_alternatives(alternatives, scored), f"{out}/ranked"))
+    scored = stored("scored_candidates",
+                    fares.predict(model, candidates).select("request_id", "restaurant_id", "predicted_fare"))
+    stored("ranked_alternatives", rec.rank_alternatives(alternatives, scored))
 
     rows = [(name, f"{out}/{name}", df.count()) for name, df in written.items()]
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
