@@ -15,8 +15,6 @@ from tripscope.operators.profiles import (
 from tripscope.plans import trips
 
 
-def _with_clean(sql: str) -> str:
-    return f"WITH clean AS ({CLEAN_TRIPS_SQL}) {sql}"
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -29,11 +27,11 @@ def test_clean_trips_match_sql(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [
-    (trips.run_time_profile, _with_clean(TIME_PROFILE_SQL)),
-    (trips.run_time_profile_clock_only, _with_clean(TIME_PROFILE_CLOCK_ONLY_SQL)),
-    (trips.run_weekday_profile, _with_clean(WEEKDAY_PROFILE_SQL)),
-    (trips.run_weekday_slot_profile, _with_clean(WEEKDAY_SLOT_PROFILE_SQL)),
-    (trips.run_trip_measures, _with_clean(TRIP_MEASURES_SQL)),
+    (trips.run_time_profile, TIME_PROFILE_SQL),
+    (trips.run_time_profile_clock_only, TIME_PROFILE_CLOCK_ONLY_SQL),
+    (trips.run_weekday_profile, WEEKDAY_PROFILE_SQL),
+    (trips.run_weekday_slot_profile, WEEKDAY_SLOT_PROFILE_SQL),
+    (trips.run_trip_measures, TRIP_MEASURES_SQL),
     (trips.run_trip_rejections, TRIP_REJECTIONS_SQL),
     (trips.run_late_arrivals, LATE_ARRIVALS_SQL),
 ])
@@ -63,25 +61,17 @@ def test_clean_trips_plan_is_one_scan_without_python(spark, sf001):
     assert "PushedFilters" in plan
 
 
-_ENDPOINTS = "endpoints AS ({})".format(
-    __import__("tripscope.operators.endpoints", fromlist=["x"]).TRIP_ENDPOINTS_SQL)
-
-
-def _with_endpoints(sql: str) -> str:
-    return f"WITH clean AS ({CLEAN_TRIPS_SQL}), {_ENDPOINTS} {sql}"
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_endpoint_jobs_match_sql(spark, scale):
     from tripscope.operators import endpoints as ep
 
     cases = [
-        (trips.run_trip_endpoints, _with_clean(ep.TRIP_ENDPOINTS_SQL)),
-        (trips.run_passenger_endpoints, _with_endpoints(ep.PASSENGER_ENDPOINTS_SQL)),
-        (trips.run_endpoint_groups, _with_endpoints(ep.ENDPOINT_GROUPS_SQL)),
-        (trips.run_dropoffs_by_hour, _with_clean(ep.DROPOFFS_BY_HOUR_SQL)),
-        (trips.run_endpoint_heat_grid, _with_endpoints(ep.ENDPOINT_HEAT_GRID_SQL)),
-        (trips.run_hourly_heat_grid, _with_endpoints(ep.HOURLY_HEAT_GRID_SQL)),
+        (trips.run_trip_endpoints, ep.TRIP_ENDPOINTS_SQL),
+        (trips.run_passenger_endpoints, ep.PASSENGER_ENDPOINTS_SQL),
+        (trips.run_endpoint_groups, ep.ENDPOINT_GROUPS_SQL),
+        (trips.run_dropoffs_by_hour, ep.DROPOFFS_BY_HOUR_SQL),
+        (trips.run_endpoint_heat_grid, ep.ENDPOINT_HEAT_GRID_SQL),
+        (trips.run_hourly_heat_grid, ep.HOURLY_HEAT_GRID_SQL),
         (trips.run_centre_heat_grid, ep.CENTRE_HEAT_GRID_SQL),
     ]
     con = duck_for(scale)

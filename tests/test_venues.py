@@ -10,29 +10,21 @@ from tripscope.operators import catalogue as cat
 from tripscope.operators import recommend as rec
 from tripscope.plans import venues
 
-CATALOGUE_CTE = f"catalogue AS ({cat.CATALOGUE_SQL})"
-DENSITY_CTE = f"density AS ({rec.RESTAURANT_DENSITY_SQL})"
-LOOKUP_CTE = f"lookup AS ({rec.LOOKUP_SQL})"
-
-
-def _with(*ctes: str, body: str) -> str:
-    return "WITH " + ", ".join(ctes) + f" SELECT * FROM ({body})"
-
-
 CASES = [
     (venues.run_build_catalogue, cat.CATALOGUE_SQL),
     (venues.run_export_geocode_addresses, cat.EXPORT_ADDRESSES_SQL),
     (venues.run_geocode_addresses, cat.GEOCODE_MATCH_SQL),
     (venues.run_catalogue_rejections, cat.CATALOGUE_REJECTIONS_SQL),
     (venues.run_cuisine_name_lists, cat.CUISINE_NAME_LISTS_SQL),
-    (venues.run_restaurant_density, _with(CATALOGUE_CTE, body=rec.RESTAURANT_DENSITY_SQL)),
-    (venues.run_cuisine_busyness, _with(CATALOGUE_CTE, DENSITY_CTE, body=rec.CUISINE_BUSYNESS_SQL)),
-    (venues.run_lookup_requested_restaurants, _with(CATALOGUE_CTE, body=rec.LOOKUP_SQL)),
-    (venues.run_suggest_alternatives,
-     _with(CATALOGUE_CTE, DENSITY_CTE, LOOKUP_CTE, body=rec.SUGGEST_SQL)),
-    (venues.run_candidate_fare_requests,
-     _with(CATALOGUE_CTE, DENSITY_CTE, LOOKUP_CTE, f"suggest AS ({rec.SUGGEST_SQL})",
-           body=rec.CANDIDATE_REQUESTS_SQL)),
+    (venues.run_restaurant_density, rec.RESTAURANT_DENSITY_SQL),
+    (venues.run_cuisine_busyness, rec.CUISINE_BUSYNESS_SQL),
+    (venues.run_lookup_requested_restaurants, rec.LOOKUP_SQL),
+    (venues.run_suggest_alternatives, rec.SUGGEST_SQL),
+    (venues.run_candidate_fare_requests, rec.CANDIDATE_REQUESTS_SQL),
+    (venues.run_cuisine_index, cat.CUISINE_INDEX_SQL),
+    (venues.run_cuisine_index_text_roundtrip, cat.CUISINE_MEMBERS_SQL),
+    (venues.run_catalogue_text_roundtrip, cat.CATALOGUE_TEXT_SQL),
+    (venues.run_hotspot_text_roundtrip, venues.HOTSPOT_TEXT_ROUNDTRIP_SQL),
 ]
 
 

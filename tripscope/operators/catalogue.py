@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.config import GradeImputation
+from tripscope.sqltext import with_views
 from tripscope.functions.text import (
     is_blank, normal_address, normalize_cuisine, register_address, seeded_bucket,
 )
@@ -251,8 +252,14 @@ SELECT restaurant_id, name, address, lat, lon, phone, cuisine, grade FROM ({CATA
 """
 
 # Reference SQL (DuckDB) for the cuisine index, given a CTE named catalogue.
-CUISINE_INDEX_SQL = """
+_CUISINE_INDEX_BODY = """
 SELECT cuisine, CAST(count(*) AS BIGINT) AS restaurant_count,
        list({'name': name, 'lat': lat, 'lon': lon} ORDER BY name, lat, lon) AS members
 FROM catalogue GROUP BY cuisine
 """
+
+# Reference SQL (DuckDB) for the cuisine index from the register and geocodes.
+CUISINE_INDEX_SQL = with_views(_CUISINE_INDEX_BODY, catalogue=CATALOGUE_SQL)
+
+# Reference SQL (DuckDB) for the cuisine index members read back from text.
+CUISINE_MEMBERS_SQL = with_views("SELECT cuisine, name, lat, lon FROM catalogue", catalogue=CATALOGUE_SQL)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tripscope.config import DEFAULT_CELL_DEG
 from tripscope.functions import temporal
 from tripscope.functions.geo import grid_cell
+from tripscope.operators.cleaning import CLEAN_TRIPS_SQL
+from tripscope.sqltext import with_views
 
 
 def trip_endpoints(clean: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def centre_heat_grid(centres: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) ->
 
 
 # Reference SQL (DuckDB) for trip endpoints, given a CTE named clean.
-TRIP_ENDPOINTS_SQL = """
+_TRIP_ENDPOINTS_BODY = """
 SELECT trip_id, kind, ts, upper(dayname(ts)) AS weekday,
        CAST(floor((hour(ts) * 60 + minute(ts)) / 15e0) AS INTEGER) AS slot,
        CAST(hour(ts) AS INTEGER) AS hour, passenger_count, lon, lat
@@ -133,13 +135,13 @@ FROM (
 """
 
 # Reference SQL (DuckDB) for per-passenger endpoints, given a CTE named endpoints.
-PASSENGER_ENDPOINTS_SQL = """
+_PASSENGER_ENDPOINTS_BODY = """
 SELECT trip_id, kind, CAST(c.copy AS INTEGER) AS copy, hour, lon, lat
 FROM endpoints, LATERAL (SELECT unnest(range(1, passenger_count + 1)) AS copy) c
 """
 
 # Reference SQL (DuckDB) for endpoint groups, given a CTE named endpoints.
-ENDPOINT_GROUPS_SQL = """
+_ENDPOINT_GROUPS_BODY = """
 SELECT weekday, slot, label AS slot_label, weekday || ' ' || label AS group_key, endpoints, passengers FROM (
   SELECT weekday, slot, CAST(slot // 4 AS VARCHAR) || ':' || CAST((slot % 4) * 15 AS VARCHAR) AS label,
          CAST(count(*) AS BIGINT) AS endpoints, CAST(sum(passenger_count) AS BIGINT) AS passengers
@@ -148,13 +150,13 @@ SELECT weekday, slot, label AS slot_label, weekday || ' ' || label AS group_key,
 """
 
 # Reference SQL (DuckDB) for drop-offs by hour, given a CTE named clean.
-DROPOFFS_BY_HOUR_SQL = """
+_DROPOFFS_BY_HOUR_BODY = """
 SELECT trip_id, CAST(hour(dropoff_ts) AS INTEGER) AS hour, dropoff_lon AS lon, dropoff_lat AS lat
 FROM clean ORDER BY hour, trip_id
 """
 
 # Reference SQL (DuckDB) for the endpoint heat grid (cell 0.005), given endpoints.
-ENDPOINT_HEAT_GRID_SQL = """
+_ENDPOINT_HEAT_GRID_BODY = """
 SELECT CAST(floor(lat / 0.005e0) AS BIGINT) AS cell_lat, CAST(floor(lon / 0.005e0) AS BIGINT) AS cell_lon,
        CAST(count(*) FILTER (WHERE kind = 'pickup') AS BIGINT) AS pickups,
        CAST(count(*) FILTER (WHERE kind = 'dropoff') AS BIGINT) AS dropoffs,
@@ -163,7 +165,7 @@ FROM endpoints GROUP BY 1, 2
 """
 
 # Reference SQL (DuckDB) for the hourly heat grid (cell 0.005), given endpoints.
-HOURLY_HEAT_GRID_SQL = """
+_HOURLY_HEAT_GRID_BODY = """
 SELECT hour, CAST(floor(lat / 0.005e0) AS BIGINT) AS cell_lat, CAST(floor(lon / 0.005e0) AS BIGINT) AS cell_lon,
        CAST(count(*) AS BIGINT) AS endpoints, CAST(sum(passenger_count) AS BIGINT) AS passengers
 FROM endpoints GROUP BY 1, 2, 3
@@ -175,3 +177,12 @@ SELECT CAST(floor(lat / 0.005e0) AS BIGINT) AS cell_lat, CAST(floor(lon / 0.005e
        CAST(count(*) AS BIGINT) AS centres, CAST(count(DISTINCT (lon, lat)) AS BIGINT) AS distinct_points
 FROM hotspot_centres GROUP BY 1, 2
 """
+
+# Reference SQL (DuckDB) over the raw trips, one self-contained text per job.
+TRIP_ENDPOINTS_SQL = with_views(_TRIP_ENDPOINTS_BODY, clean=CLEAN_TRIPS_SQL)
+_ENDPOINT_VIEWS = {"clean": CLEAN_TRIPS_SQL, "endpoints": _TRIP_ENDPOINTS_BODY}
+PASSENGER_ENDPOINTS_SQL = with_views(_PASSENGER_ENDPOINTS_BODY, **_ENDPOINT_VIEWS)
+ENDPOINT_GROUPS_SQL = with_views(_ENDPOINT_GROUPS_BODY, **_ENDPOINT_VIEWS)
+DROPOFFS_BY_HOUR_SQL = with_views(_DROPOFFS_BY_HOUR_BODY, clean=CLEAN_TRIPS_SQL)
+ENDPOINT_HEAT_GRID_SQL = with_views(_ENDPOINT_HEAT_GRID_BODY, **_ENDPOINT_VIEWS)
+HOURLY_HEAT_GRID_SQL = with_views(_HOURLY_HEAT_GRID_BODY, **_ENDPOINT_VIEWS)

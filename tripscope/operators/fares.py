@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tripscope.config import FARE_SPLIT_SEED, MAX_CATEGORIES
 from tripscope.functions import geo, temporal
 from tripscope.functions.text import unit_hash
+from tripscope.operators.cleaning import CLEAN_TRIPS_SQL
+from tripscope.sqltext import with_views
 
 # Numeric leading features in vector order.
 BASE_NUMERIC = ["distance", "pickup_lat", "pickup_lon", "dropoff_lon", "dropoff_lat"]
@@ -219,7 +221,7 @@ def tree_nodes(nodes: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for labelled fare examples, given a CTE named clean.
-FARE_EXAMPLES_SQL = """
+_FARE_EXAMPLES_BODY = """
 SELECT trip_id, upper(dayname(pickup_ts)) AS weekday,
        CAST(floor((hour(pickup_ts) * 60 + minute(pickup_ts)) / 60e0) AS INTEGER) || ':'
          || CAST(floor(minute(pickup_ts) / 15e0) * 15 AS INTEGER) AS slot_label,
@@ -228,7 +230,7 @@ FROM clean
 """
 
 # Reference SQL (DuckDB) for encoded feature vectors, given a CTE named examples.
-FARE_FEATURE_VECTORS_SQL = """
+_FARE_FEATURE_VECTORS_BODY = """
 WITH sl AS (
   SELECT slot_label, CAST(row_number() OVER (ORDER BY count(*) DESC, slot_label) - 1 AS INTEGER) AS i
   FROM examples GROUP BY slot_label
@@ -243,3 +245,9 @@ SELECT e.trip_id, e.label,
          [CASE WHEN x = dl.i THEN 1e0 ELSE 0e0 END FOR x IN range(n.nd - 1)]) AS features
 FROM examples e JOIN sl USING (slot_label) JOIN dl USING (weekday), n
 """
+
+# Reference SQL (DuckDB) over the raw trips, one self-contained text per job.
+FARE_EXAMPLES_SQL = with_views(_FARE_EXAMPLES_BODY, clean=CLEAN_TRIPS_SQL)
+FARE_FEATURE_VECTORS_SQL = with_views(
+    _FARE_FEATURE_VECTORS_BODY, clean=CLEAN_TRIPS_SQL, examples=_FARE_EXAMPLES_BODY
+)

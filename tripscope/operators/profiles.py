@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tripscope.functions import geo, temporal
 from tripscope.functions.text import unit_hash
+from tripscope.operators.cleaning import CLEAN_TRIPS_SQL
+from tripscope.sqltext import with_views
 
 
 def with_time_keys(trips: DataFrame, ts: str = "pickup_ts") -> DataFrame:
@@ -221,7 +223,7 @@ _CLOCK = ("((hour(dropoff_ts) * 3600 + minute(dropoff_ts) * 60 + second(dropoff_
 _CLOCK_SPEED = f"CASE WHEN {_CLOCK} <> 0 THEN distance / ({_CLOCK}) END"
 
 # Reference SQL (DuckDB) for the quarter-hour profile, given a CTE named clean.
-TIME_PROFILE_SQL = f"""
+_TIME_PROFILE_BODY = f"""
 SELECT slot, {_LABEL} AS slot_label, avg_fare, avg_speed, trip_count FROM (
   SELECT {_SLOT} AS slot, avg(fare) AS avg_fare, avg({_SPEED}) AS avg_speed,
          CAST(count(*) AS BIGINT) AS trip_count
@@ -230,7 +232,7 @@ SELECT slot, {_LABEL} AS slot_label, avg_fare, avg_speed, trip_count FROM (
 """
 
 # Reference SQL (DuckDB) for the clock-only quarter-hour profile.
-TIME_PROFILE_CLOCK_ONLY_SQL = f"""
+_TIME_PROFILE_CLOCK_ONLY_BODY = f"""
 SELECT slot, {_LABEL} AS slot_label, avg_fare, avg_speed, trip_count FROM (
   SELECT {_SLOT} AS slot, avg(fare) AS avg_fare, avg({_CLOCK_SPEED}) AS avg_speed,
          CAST(count(*) AS BIGINT) AS trip_count
@@ -239,14 +241,14 @@ SELECT slot, {_LABEL} AS slot_label, avg_fare, avg_speed, trip_count FROM (
 """
 
 # Reference SQL (DuckDB) for the weekday profile.
-WEEKDAY_PROFILE_SQL = """
+_WEEKDAY_PROFILE_BODY = """
 SELECT upper(dayname(pickup_ts)) AS weekday, CAST(isodow(pickup_ts) AS INTEGER) AS day_number,
        avg(fare) AS avg_fare, CAST(count(*) AS BIGINT) AS trip_count
 FROM clean GROUP BY 1, 2 ORDER BY day_number
 """
 
 # Reference SQL (DuckDB) for the weekday by quarter-hour matrix.
-WEEKDAY_SLOT_PROFILE_SQL = f"""
+_WEEKDAY_SLOT_PROFILE_BODY = f"""
 SELECT weekday, day_number, slot, {_LABEL} AS slot_label, trip_count, avg_fare, avg_speed FROM (
   SELECT upper(dayname(pickup_ts)) AS weekday, CAST(isodow(pickup_ts) AS INTEGER) AS day_number,
          {_SLOT} AS slot, CAST(count(*) AS BIGINT) AS trip_count,
@@ -256,7 +258,7 @@ SELECT weekday, day_number, slot, {_LABEL} AS slot_label, trip_count, avg_fare,
 """
 
 # Reference SQL (DuckDB) for per-trip measures.
-TRIP_MEASURES_SQL = f"""
+_TRIP_MEASURES_BODY = f"""
 SELECT trip_id, slot, {_LABEL} AS slot_label, hour, weekday, duration_h, speed,
        2 * 6371e0 * atan2(sqrt(a), sqrt(1 - a)) AS haversine_km,
        6371e0 * (abs(radians(dropoff_lat) - radians(pickup_lat))
@@ -273,7 +275,7 @@ FROM (
 """
 
 # Reference SQL (DuckDB) for trips per calendar quarter-hour, given a CTE named clean.
-QUARTER_HOUR_DEMAND_SQL = """
+_QUARTER_HOUR_DEMAND_BODY = """
 SELECT time_bucket(INTERVAL 15 MINUTE, pickup_ts) AS window_start,
        time_bucket(INTERVAL 15 MINUTE, pickup_ts) + INTERVAL 15 MINUTE AS window_end,
        CAST(count(*) AS BIGINT) AS trips, avg(fare) AS avg_fare
@@ -281,10 +283,22 @@ FROM clean GROUP BY 1, 2
 """
 
 # Reference SQL (DuckDB) for grid efficiency per slot, given a CTE named measures (with distance).
-TRIP_EFFICIENCY_SQL = """
+_TRIP_EFFICIENCY_BODY = """
 SELECT slot, CAST(slot // 4 AS VARCHAR) || ':' || CAST((slot % 4) * 15 AS VARCHAR) AS slot_label,
        CAST(count(*) AS BIGINT) AS trips, avg(speed) AS avg_speed,
        avg(CASE WHEN duration_h <> 0 THEN manhattan_km / duration_h END) AS avg_grid_speed,
        avg(CASE WHEN manhattan_km > 0 THEN distance / manhattan_km END) AS avg_detour
 FROM measures GROUP BY slot ORDER BY slot
 """
+
+# Reference SQL (DuckDB) over the raw trips, one self-contained text per job.
+TIME_PROFILE_SQL = with_views(_TIME_PROFILE_BODY, clean=CLEAN_TRIPS_SQL)
+TIME_PROFILE_CLOCK_ONLY_SQL = with_views(_TIME_PROFILE_CLOCK_ONLY_BODY, clean=CLEAN_TRIPS_SQL)
+WEEKDAY_PROFILE_SQL = with_views(_WEEKDAY_PROFILE_BODY, clean=CLEAN_TRIPS_SQL)
+WEEKDAY_SLOT_PROFILE_SQL = with_views(_WEEKDAY_SLOT_PROFILE_BODY, clean=CLEAN_TRIPS_SQL)
+TRIP_MEASURES_SQL = with_views(_TRIP_MEASURES_BODY, clean=CLEAN_TRIPS_SQL)
+TRIP_EFFICIENCY_SQL = with_views(
+    _TRIP_EFFICIENCY_BODY, clean=CLEAN_TRIPS_SQL,
+    measures=f"SELECT m.*, c.distance FROM ({_TRIP_MEASURES_BODY}) m JOIN clean c USING (trip_id)",
+)
+QUARTER_HOUR_DEMAND_SQL = with_views(_QUARTER_HOUR_DEMAND_BODY, clean=CLEAN_TRIPS_SQL)

@@ -16,7 +16,9 @@ from tripscope.config import CANDIDATE_SLOT, CANDIDATE_WEEKDAY, DensityRules
 from tripscope.functions.geo import haversine_km
 from tripscope.functions.temporal import slot_label
 from tripscope.operators.spatial import count_within, within_variable_radius
+from tripscope.operators.catalogue import CATALOGUE_SQL
 from tripscope.session import row_count_at_most
+from tripscope.sqltext import with_views
 
 # Centre tables up to this many rows are broadcast to the density join.
 MAX_BROADCAST_CENTRES = 1_000_000
@@ -185,7 +187,7 @@ def _hav_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 # Reference SQL (DuckDB) for density by brute force, given a CTE named catalogue.
-RESTAURANT_DENSITY_SQL = f"""
+_RESTAURANT_DENSITY_BODY = f"""
 SELECT c.restaurant_id, c.cuisine, CAST(count(h.cluster_id) AS BIGINT) AS density,
        CASE WHEN count(h.cluster_id) > 3 THEN 'busy' WHEN count(h.cluster_id) < 3 THEN 'quiet'
             ELSE 'neither' END AS busyness
@@ -195,7 +197,7 @@ GROUP BY c.restaurant_id, c.cuisine
 """
 
 # Reference SQL (DuckDB) for per-cuisine busyness, given a CTE named density.
-CUISINE_BUSYNESS_SQL = """
+_CUISINE_BUSYNESS_BODY = """
 SELECT cuisine, CAST(count(*) AS BIGINT) AS restaurants,
        CAST(count(*) FILTER (WHERE busyness = 'busy') AS BIGINT) AS busy,
        CAST(count(*) FILTER (WHERE busyness = 'neither') AS BIGINT) AS neither,
@@ -205,7 +207,7 @@ FROM density GROUP BY cuisine
 """
 
 # Reference SQL (DuckDB) for request lookup, given a CTE named catalogue.
-LOOKUP_SQL = """
+_LOOKUP_BODY = """
 WITH r AS (SELECT DISTINCT request_id, restaurant_name FROM user_requests),
 n AS (SELECT name, min(restaurant_id) AS restaurant_id, count(*) AS candidates FROM catalogue GROUP BY name)
 SELECT r.request_id, n.restaurant_id, n.restaurant_id IS NOT NULL AS matched,
@@ -214,7 +216,7 @@ FROM r LEFT JOIN n ON r.restaurant_name = n.name
 """
 
 # Reference SQL (DuckDB) for alternatives by brute force, given catalogue, density, lookup.
-SUGGEST_SQL = f"""
+_SUGGEST_BODY = f"""
 WITH r AS (SELECT DISTINCT request_id, user_lat, user_lon, grade FROM user_requests),
 t AS (
   SELECT r.request_id, l.restaurant_id AS target_id, c.cuisine, r.user_lat, r.user_lon, r.grade,
@@ -235,10 +237,24 @@ SELECT request_id, target_id, restaurant_id, name, lat, lon, grade, density, dis
 """
 
 # Reference SQL (DuckDB) for candidate fare requests, given CTEs suggest and user_requests.
-CANDIDATE_REQUESTS_SQL = """
+_CANDIDATE_REQUESTS_BODY = """
 SELECT s.request_id, s.restaurant_id, 'FRIDAY' AS weekday, 0 AS slot, '0:0' AS slot_label,
        r.user_lat AS pickup_lat, r.user_lon AS pickup_lon, s.lat AS dropoff_lat, s.lon AS dropoff_lon,
        s.distance_km AS distance
 FROM suggest s JOIN (SELECT DISTINCT request_id, user_lat, user_lon FROM user_requests) r USING (request_id)
 WHERE s.distance_km > 0
 """
+
+# Reference SQL (DuckDB) from the input tables, one self-contained text per job.
+_VIEWS = {"catalogue": CATALOGUE_SQL}
+RESTAURANT_DENSITY_SQL = with_views(_RESTAURANT_DENSITY_BODY, **_VIEWS)
+CUISINE_BUSYNESS_SQL = with_views(_CUISINE_BUSYNESS_BODY, **_VIEWS, density=_RESTAURANT_DENSITY_BODY)
+LOOKUP_SQL = with_views(_LOOKUP_BODY, **_VIEWS)
+_SUGGEST_VIEWS = {**_VIEWS, "density": _RESTAURANT_DENSITY_BODY, "lookup": _LOOKUP_BODY}
+SUGGEST_SQL = with_views(_SUGGEST_BODY, **_SUGGEST_VIEWS)
+CANDIDATE_REQUESTS_SQL = with_views(_CANDIDATE_REQUESTS_BODY, **_SUGGEST_VIEWS, suggest=_SUGGEST_BODY)
+# The seven text fields of the candidate requests, as read back from CSV lines.
+CANDIDATE_REQUEST_FIELDS_SQL = (
+    "SELECT weekday, slot_label, pickup_lat, pickup_lon, dropoff_lat, dropoff_lon, distance "
+    f"FROM ({CANDIDATE_REQUESTS_SQL})"
+)

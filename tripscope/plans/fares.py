@@ -92,7 +92,7 @@ def fit_and_evaluate(examples: DataFrame, name: str, save_to: str | None = None,
     test = examples.filter(F.col("side") == "test")
     model = fares.fit_model(train, layout, kind, reg)
     if save_to:
-        model.write().overwrite().save(save_to)
+        model.write().save(save_to)
         model = PipelineModel.load(save_to)
     train_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
     mean = float(train_stats["mean"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripscope.config import CleaningRules
 from tripscope.operators import cleaning, deliveries, endpoints, profiles
 from tripscope.session import run_folder
+from tripscope.sqltext import with_views
 from tripscope.sources import text
 from tripscope.sources.sinks import write_csv, write_parquet
 from tripscope.sources.tables import HOTSPOT_CENTRES, TAXI_TRIPS, load_table
@@ -137,8 +138,11 @@ def run_clean_trips_text_roundtrip(spark: SparkSession, tables_dir: str) -> Data
 
 
 # Reference SQL (DuckDB) for the text round trip: every clean trip once per form.
-CLEAN_TRIPS_TEXT_ROUNDTRIP_SQL = """
+_CLEAN_TRIPS_TEXT_BODY = """
 SELECT f.form, pickup_ts, dropoff_ts, passenger_count, distance, pickup_lon, pickup_lat,
        dropoff_lon, dropoff_lat, fare
 FROM clean, (VALUES ('plain'), ('wrapped')) f(form)
 """
+
+# Reference SQL (DuckDB) for the text round trip over the raw trips.
+CLEAN_TRIPS_TEXT_ROUNDTRIP_SQL = with_views(_CLEAN_TRIPS_TEXT_BODY, clean=cleaning.CLEAN_TRIPS_SQL)

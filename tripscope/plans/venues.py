@@ -141,3 +141,7 @@ def run_hotspot_text_roundtrip(spark: SparkSession, tables_dir: str, parts: int
     out = run_folder(spark, "hotspot_text")
     text.write_hotspots_text(load_table(spark, tables_dir, HOTSPOT_CENTRES), f"{out}/centres", parts=parts)
     return text.read_hotspots_text(spark, f"{out}/centres")
+
+
+# Reference SQL (DuckDB) for centres read back from '[lon,lat]' text.
+HOTSPOT_TEXT_ROUNDTRIP_SQL = "SELECT lon, lat FROM hotspot_centres"

@@ -143,6 +143,7 @@ def stream_ingest_lines(spark: SparkSession, source_dir: str, schema: StructType
     lines = file_stream(spark, source_dir, schema).dropDuplicates(["source_file", "line_no"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Two tables come from one batch; keep the judged lines so the batch is read once.
         judged = ingest.classify_trip_lines(batch).persist()
         ingest.accepted_trip_rows(judged).write.mode("append").parquet(f"{out_dir}/raw_trips/batch={batch_id}")
         ingest.rejected_lines(judged).write.mode("append").parquet(f"{out_dir}/quarantine/batch={batch_id}")
@@ -164,8 +165,11 @@ def stream_answer_requests(spark: SparkSession, source_dir: str, schema: StructT
     requests = file_stream(spark, source_dir, schema).dropDuplicates(["request_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        answers = rec.suggest_alternatives(batch, catalogue, density, rules)
+        # The plan reads the batch several times; keep it so the stream's state runs once.
+        kept = batch.persist()
+        answers = rec.suggest_alternatives(kept, catalogue, density, rules)
         answers.write.mode("append").parquet(f"{out_dir}/batch={batch_id}")
+        kept.unpersist()
 
     return _run(requests.writeStream.foreachBatch(write), checkpoint, available_now)
 
