@@ -6,6 +6,9 @@ and evaluation reads the stored table instead of re-cleaning the raw trips.
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,7 +21,7 @@ from tripscope.operators import fares
 from tripscope.operators import recommend as rec
 from tripscope.plans.trips import load_clean_trips
 from tripscope.plans.venues import alternatives_with_user
-from tripscope.session import run_folder
+from tripscope.session import output_root, run_folder
 from tripscope.sources.sinks import write_parquet
 
 METRIC_SCHEMA = "model string, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double"
@@ -109,11 +112,30 @@ def _metrics_row(spark: SparkSession, fitted: FittedModel) -> DataFrame:
     )
 
 
+def model_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the main fare models trained on one table set, newest name last."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/fare_models/{key}"
+
+
+def latest_saved_model(spark: SparkSession, tables_dir: str) -> str | None:
+    """Path of the newest completely saved main model for these tables, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(model_root(spark, tables_dir))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [st.getPath() for st in fs.listStatus(root)
+            if st.isDirectory() and fs.exists(st.getPath().suffix("/metadata/_SUCCESS"))]
+    return max(done, key=lambda p: p.getName()).toString() if done else None
+
+
 def train_main_model(spark: SparkSession, tables_dir: str, out: str,
                      clean: DataFrame | None = None) -> FittedModel:
-    """The main random forest, 70/30, saved with its encoders under ``out``."""
+    """The main random forest, 70/30, saved with its encoders for scoring jobs to load."""
     ex = stored_examples(spark, tables_dir, out, FARE_TRAIN_FRACTION, clean=clean)
-    fitted = fit_and_evaluate(ex, "random_forest", save_to=f"{out}/model")
+    name = time.strftime("%Y%m%d%H%M%S") + f"-{uuid.uuid4().hex[:8]}"
+    fitted = fit_and_evaluate(ex, "random_forest", save_to=f"{model_root(spark, tables_dir)}/model-{name}")
     test = ex.filter(F.col("side") == "test")
     write_parquet(fares.preview_predictions(fares.predict(fitted.model, test)), f"{out}/preview")
     return fitted
@@ -180,17 +202,22 @@ def run_fare_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_fare_model_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved forest's trees as a table of nodes, read from the model's own files."""
     out = run_folder(spark, "fare_model_trees")
-    fitted = train_main_model(spark, tables_dir, out)
-    stages = fitted.model.stages
+    path = latest_saved_model(spark, tables_dir) or train_main_model(spark, tables_dir, out).path
+    stages = PipelineModel.load(path).stages
     idx = len(stages) - 1
-    nodes = spark.read.parquet(f"{fitted.path}/stages/{idx}_{stages[idx].uid}/data")
+    nodes = spark.read.parquet(f"{path}/stages/{idx}_{stages[idx].uid}/data")
     return fares.tree_nodes(nodes)
 
 
+def main_model(spark: SparkSession, tables_dir: str, out: str) -> PipelineModel:
+    """The newest saved main model for these tables; trained and saved first if there is none."""
+    path = latest_saved_model(spark, tables_dir) or train_main_model(spark, tables_dir, out).path
+    return PipelineModel.load(path)
+
+
 def scored_candidates(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """(alternatives with user position, predicted fares per candidate) from the saved model."""
-    fitted = train_main_model(spark, tables_dir, out)
-    model = PipelineModel.load(fitted.path)
+    model = main_model(spark, tables_dir, out)
     alternatives = write_parquet(alternatives_with_user(spark, tables_dir, out), f"{out}/alternatives")
     requests = rec.candidate_fare_requests(alternatives)
     scored = fares.predict(model, requests).select("request_id", "restaurant_id", "predicted_fare")
