@@ -77,3 +77,14 @@ def test_trial_models_report_one_row(spark, sf001, job):
     assert len(rows) == 1 and rows[0].rmse > 0
     if job is not jobs.run_fare_linear:
         assert rows[0].rmse < rows[0].baseline_rmse
+
+
+def test_error_by_slot_adds_up_to_overall_error(spark, sf001):
+    per_slot = jobs.run_fare_error_by_slot(spark, sf001).collect()
+    out = run_folder(spark, "fare-test")
+    fitted = jobs.train_main_model(spark, sf001, out)
+    n = sum(r.rows for r in per_slot)
+    assert n == fitted.metrics["test_rows"]
+    pooled = (sum(r.rows * r.rmse ** 2 for r in per_slot) / n) ** 0.5
+    assert pooled == pytest.approx(fitted.metrics["rmse"], rel=1e-9)
+    assert [r.slot for r in per_slot] == sorted(r.slot for r in per_slot)

@@ -192,6 +192,18 @@ def error_summary(scored: DataFrame, mean_label: float) -> dict:
     return row.asDict()
 
 
+def error_by_slot(scored: DataFrame) -> DataFrame:
+    """Held-out error per quarter-hour label: rows, RMSE, MAE, mean label and mean prediction."""
+    err = F.col("predicted_fare") - F.col("label")
+    return scored.groupBy("slot_label").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg("label").alias("mean_label"),
+        F.avg("predicted_fare").alias("mean_prediction"),
+    )
+
+
 def preview_predictions(scored: DataFrame, n: int = 5) -> DataFrame:
     """A few predictions with their label and features, lowest trip_id first."""
     return scored.select("trip_id", "predicted_fare", "label",

@@ -215,6 +215,18 @@ def main_model(spark: SparkSession, tables_dir: str, out: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def run_fare_error_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-side error of the saved main model per quarter-hour of pickup."""
+    out = run_folder(spark, "fare_error_by_slot")
+    model = main_model(spark, tables_dir, f"{out}/model")
+    ex = stored_examples(spark, tables_dir, f"{out}/evaluation", FARE_TRAIN_FRACTION)
+    scored = fares.predict(model, ex.filter(F.col("side") == "test"))
+    slot = F.split("slot_label", ":")
+    return fares.error_by_slot(scored).withColumn(
+        "slot", (slot[0].cast("int") * 4 + slot[1].cast("int") / 15).cast("int")
+    ).select("slot", "slot_label", "rows", "rmse", "mae", "mean_label", "mean_prediction").orderBy("slot")
+
+
 def scored_candidates(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """(alternatives with user position, predicted fares per candidate) from the saved model."""
     model = main_model(spark, tables_dir, out)

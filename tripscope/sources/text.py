@@ -122,11 +122,14 @@ def hotspot_lines(centres: DataFrame) -> DataFrame:
     return centres.select(hotspot_line().alias("value"))
 
 
-def write_hotspots_text(centres: DataFrame, path: str, parts: int | None = None) -> None:
-    lines = hotspot_lines(centres)
+def write_hotspots_text(centres: DataFrame, path: str, parts: int | None = None,
+                        by: list[str] | None = None) -> None:
+    """'[lon,lat]' lines; with ``by`` one folder per group (for example per hour)."""
+    lines = centres.select(*(by or []), hotspot_line().alias("value"))
     if parts:
         lines = lines.repartition(parts)
-    lines.write.text(path)
+    writer = lines.write.partitionBy(*by) if by else lines.write
+    writer.text(path)
 
 
 def read_hotspots_text(spark: SparkSession, path: str) -> DataFrame:
