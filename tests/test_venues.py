@@ -70,3 +70,24 @@ def test_alternatives_have_no_cartesian_pairs(spark, sf001):
     df = venues.run_suggest_alternatives(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_density_by_hour_equals_brute_force(spark):
+    import math
+
+    # Made-up restaurants and per-hour centres, some near a cell border and some repeated.
+    shops = [("r1", 40.7500, -73.9800), ("r2", 40.7545, -73.9855), ("r3", 40.6000, -73.8000)]
+    centres = [(0, 40.7510, -73.9810), (0, 40.7510, -73.9810), (0, 40.7540, -73.9860),
+               (5, 40.7500, -73.9741), (5, 40.6020, -73.8010), (5, 40.7600, -73.9900)]
+    cat_df = spark.createDataFrame(shops, "restaurant_id string, lat double, lon double")
+    cen_df = spark.createDataFrame(centres, "hour int, lat double, lon double")
+    got = {(r.restaurant_id, r.hour): r.density for r in rec.density_by_hour(cat_df, cen_df).collect()}
+
+    def hav(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2
+        return 2 * 6371 * math.atan2(math.sqrt(h), math.sqrt(1 - h))
+
+    want = {(rid, hour): sum(1 for h, la, lo in centres if h == hour and hav(lat, lon, la, lo) < 0.5)
+            for rid, lat, lon in shops for hour in (0, 5)}
+    assert got == want

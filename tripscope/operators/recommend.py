@@ -50,6 +50,26 @@ def restaurant_density(catalogue: DataFrame, centres: DataFrame,
     )
 
 
+def density_by_hour(catalogue: DataFrame, hourly_centres: DataFrame,
+                    rules: DensityRules = DensityRules()) -> DataFrame:
+    """Per restaurant and hour: centres of that hour's hotspots within the radius, and busyness.
+
+    ``hourly_centres`` carry hour, lat and lon. Each restaurant is paired
+    with the hours that have centres (at most 24), so the point side grows
+    by a bounded factor and is never shuffled when the centres are broadcast.
+    """
+    hours = hourly_centres.select("hour").distinct()
+    small = row_count_at_most(hourly_centres, MAX_BROADCAST_CENTRES)
+    points = (
+        catalogue.select("restaurant_id", "lat", "lon",
+                         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+        .join(F.broadcast(hours), "hour", "left_semi")
+    )
+    counted = count_within(points, hourly_centres.select("hour", "lat", "lon"), rules.radius_km,
+                           broadcast_centres=small, keys=("hour",))
+    return counted.select("restaurant_id", "hour", "density", busyness("density", rules).alias("busyness"))
+
+
 def cuisine_busyness(density: DataFrame) -> DataFrame:
     """Per cuisine: restaurants, busy, neither, quiet and mean density."""
     return density.groupBy("cuisine").agg(

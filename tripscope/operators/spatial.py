@@ -52,36 +52,39 @@ def box_cells(lat: Column, lon: Column, dlat: Column, dlon: Column, cell_deg: Co
     )
 
 
-def centres_by_cell(centres: DataFrame, radius_km: float, cell_deg: float) -> DataFrame:
-    """Cell -> array of (lat, lon) of centres whose radius-disc box touches the cell."""
+def centres_by_cell(centres: DataFrame, radius_km: float, cell_deg: float,
+                    keys: tuple[str, ...] = ()) -> DataFrame:
+    """(keys, cell) -> array of (lat, lon) of centres whose radius-disc box touches the cell."""
     dlat, dlon = disc_box(F.col("lat"), F.col("lon"), F.lit(radius_km))
     exploded = centres.select(
+        *keys,
         F.explode(box_cells(F.col("lat"), F.col("lon"), dlat, dlon, cell_deg)).alias("cell"),
         "lat", "lon",
     )
-    return exploded.groupBy(F.col("cell.cell_lat").alias("cell_lat"),
+    return exploded.groupBy(*keys, F.col("cell.cell_lat").alias("cell_lat"),
                             F.col("cell.cell_lon").alias("cell_lon")).agg(
         F.collect_list(F.struct("lat", "lon")).alias("centres")
     )
 
 
 def count_within(points: DataFrame, centres: DataFrame, radius_km: float,
-                 broadcast_centres: bool, out: str = "density") -> DataFrame:
+                 broadcast_centres: bool, out: str = "density", keys: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out`` = number of centres strictly within ``radius_km`` of each point.
 
     ``points`` need ``lat`` and ``lon``; every point keeps its row, zeros
     included. The point side is never shuffled when the centre side is
     broadcast: each point joins the one cell row holding the candidate
-    centres and filters them with the exact distance.
+    centres and filters them with the exact distance. With ``keys`` a point
+    only counts centres with the same key values (for example the same hour).
     """
     cell_deg = float(radius_in_degrees_value(radius_km))
-    cells = centres_by_cell(centres, radius_km, cell_deg)
+    cells = centres_by_cell(centres, radius_km, cell_deg, keys)
     if broadcast_centres:
         cells = F.broadcast(cells)
     keyed = points.withColumn("cell_lat", grid_cell("lat", cell_deg)).withColumn(
         "cell_lon", grid_cell("lon", cell_deg)
     )
-    joined = keyed.join(cells, ["cell_lat", "cell_lon"], "left")
+    joined = keyed.join(cells, [*keys, "cell_lat", "cell_lon"], "left")
     near = F.filter(
         F.col("centres"),
         lambda c: haversine_km(F.col("lat"), F.col("lon"), c["lat"], c["lon"]) < F.lit(radius_km),
