@@ -79,3 +79,30 @@ def test_pooled_kmeans_recovers_planted_clusters(spark):
     assert got["weight"].sum() == sum(r[3] for r in rows)
     for cx, cy in [(-73.98, 40.75), (-73.80, 40.65), (-73.95, 40.80)]:
         assert np.hypot(got.lon - cx, got.lat - cy).min() < 0.005
+
+
+def test_hotspot_jobs_keep_their_laws(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import tables_dir
+    from tripscope.plans import hotspots as jobs
+    from tripscope.plans.trips import load_trip_endpoints
+
+    d = tables_dir("sf0.001")
+    ends = load_trip_endpoints(spark, d)
+    box = ends.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min("lon").alias("x0"), F.max("lon").alias("x1"),
+        F.min("lat").alias("y0"), F.max("lat").alias("y1"),
+    ).toPandas().set_index("hour")
+    hourly = jobs.run_hourly_hotspots(spark, d).toPandas()
+    for hour, g in hourly.groupby("hour"):
+        b = box.loc[hour]
+        assert len(g) <= 40 and g["size"].sum() == b.n
+        assert g.lon.between(b.x0, b.x1).all() and g.lat.between(b.y0, b.y1).all()
+    pooled = jobs.run_endpoint_hotspots(spark, d, k=50).toPandas()
+    assert len(pooled) <= 50 and pooled["size"].sum() == ends.count()
+    weighted = jobs.run_passenger_weighted_hotspots(spark, d, k=50).toPandas()
+    assert weighted["weight"].sum() == ends.agg(F.sum("passenger_count")).first()[0]
+    drops = jobs.run_dropoff_hotspots(spark, d).toPandas()
+    assert drops["size"].sum() == ends.filter("kind = 'dropoff'").count()
+    assert drops.groupby(["weekday", "slot"]).size().max() <= 500
