@@ -7,6 +7,7 @@ and evaluation reads the stored table instead of re-cleaning the raw trips.
 from __future__ import annotations
 
 import hashlib
+import logging
 import time
 import uuid
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from tripscope.plans.venues import alternatives_with_user
 from tripscope.session import output_root, run_folder
 from tripscope.sources.sinks import write_parquet
 
+LOG = logging.getLogger(__name__)
+
 METRIC_SCHEMA = "model string, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double"
 
 # Model name -> (estimator kind, leading numeric features).
@@ -137,7 +140,10 @@ def train_main_model(spark: SparkSession, tables_dir: str, out: str,
     name = time.strftime("%Y%m%d%H%M%S") + f"-{uuid.uuid4().hex[:8]}"
     fitted = fit_and_evaluate(ex, "random_forest", save_to=f"{model_root(spark, tables_dir)}/model-{name}")
     test = ex.filter(F.col("side") == "test")
-    write_parquet(fares.preview_predictions(fares.predict(fitted.model, test)), f"{out}/preview")
+    preview = write_parquet(fares.preview_predictions(fares.predict(fitted.model, test)), f"{out}/preview")
+    for row in preview.orderBy("trip_id").collect():
+        LOG.info("trip %s: predicted %.2f, label %.2f, features %s",
+                 row.trip_id, row.predicted_fare, row.label, row.features)
     return fitted
 
 
