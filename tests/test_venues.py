@@ -91,3 +91,31 @@ def test_density_by_hour_equals_brute_force(spark):
     want = {(rid, hour): sum(1 for h, la, lo in centres if h == hour and hav(lat, lon, la, lo) < 0.5)
             for rid, lat, lon in shops for hour in (0, 5)}
     assert got == want
+
+
+def test_address_matching_ignores_case_and_spacing(spark):
+    # Made-up addresses and geocoder answers.
+    addresses = spark.createDataFrame([("12 MAIN ST BRONX 10451",), ("12  main st bronx 10451 ",), ("9 ELM ST",)],
+                                      "address string")
+    geocodes = spark.createDataFrame(
+        [(" 12 Main St  Bronx 10451", 40.81, -73.92), ("12 MAIN ST BRONX 10451", 40.80, -73.93),
+         ("9 ELM ST", None, None)],
+        "address string, lat double, lon double")
+    got = {r.address: (r.lat, r.lon, r.answers, r.matched) for r in cat.match_addresses(addresses, geocodes).collect()}
+    assert got["12 MAIN ST BRONX 10451"] == got["12  main st bronx 10451 "] == (40.80, -73.93, 2, True)
+    assert got["9 ELM ST"] == (None, None, 0, False)
+
+
+def test_lookup_edge_cases(spark):
+    # Made-up catalogue rows and requests.
+    catalogue = spark.createDataFrame(
+        [("2", "CHAIN DELI"), ("1", "CHAIN DELI"), ("3", "JOE'S, INC"), ("4", "Café Ñ")],
+        "restaurant_id string, name string")
+    requests = spark.createDataFrame(
+        [(10, "CHAIN DELI"), (10, "CHAIN DELI"), (11, "JOE'S, INC"), (12, "chain deli"), (13, None),
+         (14, "Café Ñ ")],
+        "request_id long, restaurant_name string")
+    got = {r.request_id: (r.restaurant_id, r.matched, r.candidates)
+           for r in rec.lookup_restaurants(requests, catalogue).collect()}
+    assert got == {10: ("1", True, 2), 11: ("3", True, 1), 12: (None, False, 0), 13: (None, False, 0),
+                   14: (None, False, 0)}
