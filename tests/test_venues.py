@@ -119,3 +119,16 @@ def test_lookup_edge_cases(spark):
            for r in rec.lookup_restaurants(requests, catalogue).collect()}
     assert got == {10: ("1", True, 2), 11: ("3", True, 1), 12: (None, False, 0), 13: (None, False, 0),
                    14: (None, False, 0)}
+
+
+def test_alternatives_alone_equal_together(spark):
+    d = tables_dir("sf0.01")
+    catalogue = venues.load_catalogue(spark, d).persist()
+    density = venues.load_density(spark, d, catalogue).persist()
+    requests = spark.read.parquet(f"{d}/user_requests.parquet")
+    together = rows_of_spark(rec.suggest_alternatives(requests, catalogue, density))
+    busy_ids = sorted({r[0] for r in together})[:4]
+    alone = []
+    for rid in busy_ids:
+        alone += rows_of_spark(rec.suggest_alternatives(requests.filter(f"request_id = {rid}"), catalogue, density))
+    assert_same_rows(alone, [r for r in together if r[0] in busy_ids])
