@@ -122,7 +122,10 @@ def upsert_by_year(spark: SparkSession, inspections: DataFrame, state_dir: str,
 
 
 def run_catalogue_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The catalogue kept current by merging yearly inspection batches."""
+    """The catalogue kept current by merging yearly inspection batches, then published."""
     state = state_dir or f"{output_root(spark)}/catalogue_upsert/{uuid.uuid4().hex[:12]}"
     records = upsert_by_year(spark, load_table(spark, tables_dir, INSPECTIONS), state)
-    return cat.attach_coordinates(cat.restaurant_rows(records), load_table(spark, tables_dir, GEOCODES))
+    catalogue = cat.attach_coordinates(cat.restaurant_rows(records), load_table(spark, tables_dir, GEOCODES))
+    published = f"{state}/catalogue/run-{uuid.uuid4().hex[:12]}"
+    catalogue.write.parquet(published)
+    return spark.read.parquet(published)
