@@ -21,6 +21,8 @@ def test_clean_file_by_file_resumes(spark, sf001):
     partial = incremental.clean_file_by_file(spark, raw, state, stop_after=2)
     full = clean_trips(raw).select(*CLEAN_COLUMNS)
     assert partial.count() < full.count()
+    progress = incremental.finished_files(spark, raw, state).collect()
+    assert sum(r.committed_path is not None for r in progress) == 2
     resumed = incremental.clean_file_by_file(spark, raw, state)
     assert_same_rows(rows_of_spark(resumed), rows_of_spark(full))
     again = incremental.clean_file_by_file(spark, raw, state)

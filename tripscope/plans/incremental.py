@@ -82,6 +82,13 @@ def clean_file_by_file(spark: SparkSession, raw: DataFrame, state_dir: str,
     return spark.read.parquet(*done.values()).select(*CLEAN_COLUMNS)
 
 
+def finished_files(spark: SparkSession, raw: DataFrame, state_dir: str) -> DataFrame:
+    """The progress record: each delivery file with its committed folder, or NULL if not done."""
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    done = committed_units(spark, f"{state_dir}/table", files)
+    return spark.createDataFrame([(f, done.get(f)) for f in files], "source_file string, committed_path string")
+
+
 def run_clean_trips_incremental(spark: SparkSession, tables_dir: str,
                                 state_dir: str | None = None) -> DataFrame:
     """Clean trips file by file into a resumable table; equals a one-shot clean."""
