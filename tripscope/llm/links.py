@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +30,20 @@ def block_pairs(rows: DataFrame, group: str, size: str, key: str, block_rows: in
     return met.repartition("pair").sortWithinPartitions("pair")
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], key: str = "pair") -> Iterator[pa.Table]:
-    """The rows of each group, from batches that are sorted by it."""
-    held: list[pa.RecordBatch] = []
+def sorted_slices(batches: Iterable[pa.RecordBatch], key: str = "pair") -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices that hold one group each, from batches sorted by it; a group may come in several slices."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
         keys = batch.column(key).to_numpy()
-        if held and held[-1].column(key)[-1].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
         cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for start, end in zip(cuts[:-2], cuts[1:-1]):
-            yield pa.Table.from_batches([*held, batch.slice(start, end - start)])
-            held = []
-        held.append(batch.slice(cuts[-2]))
-    if held:
-        yield pa.Table.from_batches(held)
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield keys[start], batch.slice(start, end - start)
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str = "pair") -> Iterator[pa.Table]:
+    """The rows of each group, from batches that are sorted by it."""
+    for _, slices in groupby(sorted_slices(batches, key), key=lambda found: found[0]):
+        yield pa.Table.from_batches([part for _, part in slices])
 
 
 def across(linked: np.ndarray, group: pa.Table) -> np.ndarray:
