@@ -166,17 +166,9 @@ def _id():
     return F.coalesce("doc_id", F.lit(-1))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.999,
-                    small: int = 128, block_rows: int = 512) -> DataFrame:
-    """Classes of documents whose sets of ``words``-word shingles have Jaccard similarity ``threshold`` or more.
-
-    Returns one row per document: ``doc_id, class_id, n_links, node``. ``class_id``
-    is the smallest id among all documents that links lead to; ``n_links`` counts the
-    other documents linked directly, copies included; ``node`` is a digest of the
-    shingle set. Words are compared without regard to the case of A-Z. A text of
-    fewer words is one shingle; texts without words, and null, link with nothing
-    and have a null node. Repeated rows count as copies.
-    """
+def _join(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.999, small: int = 128,
+          block_rows: int = 512) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, node`` of every document, and ``node, least_id, class_id, n_links`` of every distinct shingle set."""
     folder = run_folder(docs.sparkSession, "near-duplicates")
     sketched = write_parquet(_sketches(docs, words), f"{folder}/sketches")
     filled = sketched.where("node IS NOT NULL")
@@ -205,11 +197,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, rec
     found = classes.select("node", "least_id", "copies").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     ids = found.groupBy("component").agg(F.min("least_id").alias("class_id"))
-    answer = found.join(ids, "component").select(
-        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sketched.select("doc_id", "node").join(answer, "node", "left").select(
+    return sketched.select("doc_id", "node"), found.join(ids, "component").select(
+        "node", "least_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, **options) -> DataFrame:
+    """Classes of documents whose sets of ``words``-word shingles have a Jaccard similarity of 0.8 or more.
+
+    Returns one row per document: ``doc_id, class_id, n_links``. ``class_id`` is the
+    smallest id among all documents that links lead to; ``n_links`` counts the other
+    documents linked directly, copies included. Words are compared without regard to
+    the case of A-Z. A text of fewer words is one shingle; texts without words, and
+    null, link with nothing. Repeated rows count as copies. Options are ``threshold``,
+    the target ``recall``, the size of ``small`` groups that are not split further, and
+    ``block_rows``, how many sets a task compares with as many others.
+    """
+    rows, sets = _join(docs, words, **options)
+    return rows.join(sets, "node", "left").select(
         "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), "node")
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def one_of_each(docs: DataFrame, words: int = 5, **options) -> DataFrame:
@@ -217,9 +223,8 @@ def one_of_each(docs: DataFrame, words: int = 5, **options) -> DataFrame:
 
     Texts without words all stay.
     """
-    found = near_duplicates(docs, words, **options)
-    first = found.where("node IS NOT NULL").groupBy("class_id").agg(
-        F.min_by("node", F.struct(_id() != F.coalesce("class_id", F.lit(-1)), "node")).alias("text_node"))
+    _, sets = _join(docs, words, **options)
+    first = sets.where(F.col("least_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("node").alias("text_node"))
     first = first.select(F.coalesce("class_id", F.lit(-1)).alias("id"), "text_node")
     rows = _with_node(docs.select(_id().alias("id"), "text", F.struct(*docs.columns).alias("document")), words)
     stay = rows.join(first, ["id", "text_node"]).dropDuplicates(["id", "text_node"])
