@@ -26,6 +26,7 @@ from tripscope.sources.tables import load_table
 
 _END, _START = np.uint64(1), np.uint64(2)
 _BUCKET_BYTES = 8 << 20
+_BLOCK_BYTES = 2 << 20
 _PAIR_BITS = 40  # of a pair's hash within its bucket
 _BLOCK = "block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, words binary, tokens binary"
 _COUNTS = "block bigint, words_in int, bucket int, counts binary"
@@ -37,12 +38,16 @@ def held_out(folds: int = 7, fold: int = 2) -> Column:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers byte plane by byte plane, which compresses well."""
-    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers byte plane by byte plane, which compresses well; the first byte is the number of planes."""
+    planes = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return bytes([planes]) + np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :planes].T).tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, :packed[0]] = planes.T
+    return numbers.view("<u8").ravel()
 
 
 def _steps(ordered: np.ndarray) -> np.ndarray:
@@ -53,7 +58,7 @@ def _tokenised(docs: DataFrame) -> DataFrame:
     """Blocks of documents as numbers of words in the block's own sorted list of word hashes."""
     def tokenise(batches):
         task = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(tb.blocks(batches)):
+        for number, block in enumerate(tb.blocks(batches, target=_BLOCK_BYTES)):
             hashes, first = tb.word_hashes(*tb.text_bytes(block.column("text")))
             sequence = np.full(len(hashes) + block.num_rows, _END)
             sequence[np.arange(len(hashes)) + tb.owners(first)] = hashes
@@ -95,7 +100,8 @@ def _count(blocks: DataFrame, buckets: int) -> DataFrame:
 
     def send(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for place in range(batch.num_rows):
+                row = batch.slice(place, 1).to_pylist()[0]
                 block = _Block(row, buckets)
                 taught = np.repeat(~np.array(row["held_out"], bool), block.lengths)
                 single = np.bincount(block.tokens[taught], minlength=len(block.words))
