@@ -2,7 +2,7 @@
 
 Every letter has a random vector of +1 and -1. A trigram is bound from its
 letters' vectors, each permuted by its place, and a text is the bundle (sum) of
-its trigrams. A language's prototype is the bundle of its training texts; a
+its trigrams. A language's prototype is the mean of its training texts; a
 document belongs to the prototype with the highest cosine.
 """
 
@@ -24,6 +24,7 @@ from tripscope.sources.tables import load_table
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 _CELLS = 1 << 22
+_PARTS = 1 << 20
 
 
 @lru_cache(1)
@@ -79,7 +80,7 @@ def held_out(folds: int = 5, fold: int = 0) -> Column:
 def train(docs: DataFrame, docs_per_language: int = 4000, languages: int = 1000) -> dict[str, tuple[np.ndarray, float]]:
     """Unit prototypes by language, from labelled documents outside the held-out fold.
 
-    With each comes its affinity: the mean product of a training trigram with it.
+    With each comes its affinity: the mean product of a training text's trigrams with it.
 
     At most about ``docs_per_language`` documents, chosen by a hash of their id,
     teach each of the ``languages`` most frequent labels, so the model's size and
@@ -94,7 +95,9 @@ def train(docs: DataFrame, docs_per_language: int = 4000, languages: int = 1000)
 
     def bundle(batches):
         for block in tb.blocks(batches):
-            vectors = np.column_stack(text_vectors(block.column("text")))
+            vectors, letters = text_vectors(block.column("text"))
+            # Every text counts alike, however long; whole numbers add up exactly in any order.
+            vectors = np.column_stack([np.round(vectors / np.maximum(letters, 1)[:, None] * _PARTS), letters > 0])
             names, which = np.unique(np.array(block.column("lang").to_pylist(), object), return_inverse=True)
             sums = np.zeros((len(names), DIMENSIONS + 1))
             np.add.at(sums, which, vectors)
@@ -105,7 +108,7 @@ def train(docs: DataFrame, docs_per_language: int = 4000, languages: int = 1000)
             .groupBy("lang").agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector")))
     found = {r["lang"]: np.array(r["vector"]) for r in sums.collect()}
     norms = {k: np.linalg.norm(v[:-1]) for k, v in found.items()}
-    return {k: (v[:-1] / norms[k], norms[k] / v[-1]) for k, v in sorted(found.items()) if norms[k]}
+    return {k: (v[:-1] / norms[k], norms[k] / v[-1] / _PARTS) for k, v in sorted(found.items()) if norms[k]}
 
 
 @dataclass(frozen=True)
