@@ -83,8 +83,8 @@ def day_index(ts: str | Column, origin: str = "2000-01-01") -> Column:
     return F.datediff(F.to_date(_col(ts)), F.lit(origin).cast("date")).cast("double")
 
 
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-_US = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(:(\d{1,2}))?$"
+_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):([0-5]?\d)$"
+_US = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})(:([0-5]?\d))?$"
 
 
 def parse_trip_time(text: str | Column) -> Column:

@@ -60,7 +60,7 @@ def _rule_checks(rules: CleaningRules) -> list[tuple[str, Column]]:
         ("duration", F.col("dropoff_ts") > F.col("pickup_ts")),
         ("stationary", ~((F.col("pickup_lon") == F.col("dropoff_lon"))
                          & (F.col("pickup_lat") == F.col("dropoff_lat")))),
-        ("min_fare", fare >= rules.min_fare),
+        ("min_fare", (fare >= rules.min_fare) & (fare < float("inf"))),
     ]
 
 

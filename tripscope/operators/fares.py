@@ -116,20 +116,23 @@ def learn_layout(train: DataFrame, numeric: list[str] | None = None) -> FeatureL
 
 
 def encoding_stages(layout: FeatureLayout, output: str = "features") -> list:
-    """Frozen indexers, one-hot encoder and assembler for a layout."""
-    slot_idx = StringIndexerModel.from_labels(
-        list(layout.slot_levels[:-1]), inputCol="slot_label", outputCol="slot_index", handleInvalid="keep"
-    )
-    day_idx = StringIndexerModel.from_labels(
-        list(layout.day_levels[:-1]), inputCol="weekday", outputCol="day_index_cat", handleInvalid="keep"
-    )
-    onehot = OneHotEncoder(
-        inputCols=["slot_index", "day_index_cat"], outputCols=["slot_vec", "day_vec"], dropLast=True
-    )
-    assemble = VectorAssembler(
-        inputCols=[*layout.numeric, "slot_vec", "day_vec"], outputCol=output, handleInvalid="keep"
-    )
-    return [slot_idx, day_idx, onehot, assemble]
+    """Frozen indexers, one-hot encoder and assembler for a layout.
+
+    A category with a single level tells nothing and has no place in the vector.
+    """
+    categories = [
+        (column, levels, f"{name}_index", f"{name}_vec")
+        for column, levels, name in (("slot_label", layout.slot_levels, "slot"), ("weekday", layout.day_levels, "day"))
+        if len(levels) > 1
+    ]
+    stages = [
+        StringIndexerModel.from_labels(list(levels[:-1]), inputCol=column, outputCol=index, handleInvalid="keep")
+        for column, levels, index, _ in categories
+    ]
+    if categories:
+        stages.append(OneHotEncoder(inputCols=[c[2] for c in categories], outputCols=[c[3] for c in categories], dropLast=True))
+    return [*stages, VectorAssembler(
+        inputCols=[*layout.numeric, *(c[3] for c in categories)], outputCol=output, handleInvalid="keep")]
 
 
 def feature_vectors(examples: DataFrame, layout: FeatureLayout) -> DataFrame:

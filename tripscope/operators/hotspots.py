@@ -19,6 +19,7 @@ the smaller cluster_id.
 
 from __future__ import annotations
 
+from functools import reduce
 import sys
 from collections.abc import Iterator
 
@@ -79,7 +80,7 @@ def initial_centres(points: DataFrame, keys: list[str], k: int, seed: int) -> Da
     h = F.xxhash64(F.lit(seed), F.col("lon"), F.col("lat"))
     w = Window.partitionBy(*keys).orderBy("h", "lon", "lat")
     ranked = (
-        points.select(*keys, "lon", "lat", h.alias("h"))
+        points.select(*keys, "lon", "lat").distinct().select("*", h.alias("h"))  # copies merge before the exchange
         .withColumn("r", F.dense_rank().over(w))
         .filter(F.col("r") <= k)
     )
@@ -169,9 +170,13 @@ def grouped_kmeans(points: DataFrame, keys: list[str], k: int, max_iter: int, se
     )
     try:
         seeds = initial_centres(pts, keys, k, seed)
-        if seeds.limit(MAX_CENTRES + 1).count() > MAX_CENTRES:
-            raise ValueError(f"more than {MAX_CENTRES} centres over all groups; use fewer groups or a smaller k")
+        parts = -(-seeds.count() // MAX_CENTRES)
+        if parts > 1:  # groups don't depend on each other, so any number of them is fitted in parts
+            part = F.pmod(F.xxhash64(F.lit(parts), *keys), F.lit(parts))
+            return reduce(DataFrame.unionByName, (
+                grouped_kmeans(points.filter(part == i), keys, k, max_iter, seed, weight_col, tol) for i in range(parts)))
         centres = seeds.toPandas()
+        moving = centres[keys].drop_duplicates().assign(moving=True)
         final_sums = None
         for it in range(max_iter + 1):
             table_bc = sc.broadcast(_centre_table(centres, keys))
@@ -189,15 +194,15 @@ def grouped_kmeans(points: DataFrame, keys: list[str], k: int, max_iter: int, se
             moved = sums[sums["sw"] > 0].assign(
                 nlon=lambda d: d["slon"] / d["sw"], nlat=lambda d: d["slat"] / d["sw"]
             )[[*keys, "cluster_id", "nlon", "nlat"]]
-            merged = centres.merge(moved, on=[*keys, "cluster_id"], how="left")
-            shift = np.nanmax(
-                np.hypot(merged["nlon"] - merged["lon"], merged["nlat"] - merged["lat"]).to_numpy(),
-                initial=0.0,
-            )
+            # Each group stops on its own shift, so its centres don't depend on the other groups.
+            merged = centres.merge(moved, on=[*keys, "cluster_id"], how="left").merge(moving, on=keys)
+            merged.loc[~merged["moving"], ["nlon", "nlat"]] = np.nan
+            merged["shift"] = np.hypot(merged["nlon"] - merged["lon"], merged["nlat"] - merged["lat"]).fillna(0.0)
+            moving = (merged.groupby(keys)["shift"].max() > tol).rename("moving").reset_index()
             merged["lon"] = merged["nlon"].fillna(merged["lon"])
             merged["lat"] = merged["nlat"].fillna(merged["lat"])
             centres = merged[[*keys, "cluster_id", "lon", "lat"]]
-            if shift <= tol:
+            if not moving["moving"].any():
                 table_bc = sc.broadcast(_centre_table(centres, keys))
                 final_sums = (
                     pts.mapInPandas(_assign_sums(keys, table_bc, weight_col is not None), sums_schema)

@@ -41,6 +41,10 @@ def _empty_to_null(v: Column) -> Column:
     return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
 
 
+# Numbers as a meter writes them; casts alone would also take 'NaN', 'Infinity' and '11.0f'.
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _parse_trip_field(raw: Column, kind: str) -> tuple[Column, Column]:
     """(value, failed) for one raw trip field; an empty field is NULL, not a failure."""
     v = _empty_to_null(F.trim(raw))
@@ -52,7 +56,7 @@ def _parse_trip_field(raw: Column, kind: str) -> tuple[Column, Column]:
     elif kind == "int":
         parsed = v.try_cast("int")
     else:
-        parsed = v.try_cast("double")
+        parsed = F.when(v.rlike(DECIMAL), v.try_cast("double"))
     return parsed, v.isNotNull() & parsed.isNull()
 
 

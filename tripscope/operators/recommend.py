@@ -17,12 +17,8 @@ from tripscope.functions.geo import haversine_km
 from tripscope.functions.temporal import slot_label
 from tripscope.operators.spatial import count_within, within_variable_radius
 from tripscope.operators.catalogue import CATALOGUE_SQL
-from tripscope.session import row_count_at_most
 from tripscope.sqltext import with_views
 
-# Centre tables up to this many rows are broadcast to the density join.
-MAX_BROADCAST_CENTRES = 1_000_000
-
 
 def busyness(density: str = "density", rules: DensityRules = DensityRules()) -> F.Column:
     d = F.col(density)
@@ -35,15 +31,10 @@ def busyness(density: str = "density", rules: DensityRules = DensityRules()) ->
 
 def restaurant_density(catalogue: DataFrame, centres: DataFrame,
                        rules: DensityRules = DensityRules()) -> DataFrame:
-    """Centres strictly within the radius of each restaurant, and its busyness.
-
-    The centre side is broadcast only after its row count is checked; a
-    larger centre set falls back to a shuffled join on grid cells.
-    """
-    small = row_count_at_most(centres, MAX_BROADCAST_CENTRES)
+    """Centres strictly within the radius of each restaurant, and its busyness."""
     with_density = count_within(
         catalogue.select("restaurant_id", "cuisine", "lat", "lon"),
-        centres.select("lat", "lon"), rules.radius_km, broadcast_centres=small,
+        centres.select("lat", "lon"), rules.radius_km,
     )
     return with_density.select(
         "restaurant_id", "cuisine", "density", busyness("density", rules).alias("busyness")
@@ -56,17 +47,16 @@ def density_by_hour(catalogue: DataFrame, hourly_centres: DataFrame,
 
     ``hourly_centres`` carry hour, lat and lon. Each restaurant is paired
     with the hours that have centres (at most 24), so the point side grows
-    by a bounded factor and is never shuffled when the centres are broadcast.
+    by a bounded factor.
     """
     hours = hourly_centres.select("hour").distinct()
-    small = row_count_at_most(hourly_centres, MAX_BROADCAST_CENTRES)
     points = (
         catalogue.select("restaurant_id", "lat", "lon",
                          F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
         .join(F.broadcast(hours), "hour", "left_semi")
     )
     counted = count_within(points, hourly_centres.select("hour", "lat", "lon"), rules.radius_km,
-                           broadcast_centres=small, keys=("hour",))
+                           keys=("hour",))
     return counted.select("restaurant_id", "hour", "density", busyness("density", rules).alias("busyness"))
 
 

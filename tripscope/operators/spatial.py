@@ -54,44 +54,35 @@ def box_cells(lat: Column, lon: Column, dlat: Column, dlon: Column, cell_deg: Co
 
 def centres_by_cell(centres: DataFrame, radius_km: float, cell_deg: float,
                     keys: tuple[str, ...] = ()) -> DataFrame:
-    """(keys, cell) -> array of (lat, lon) of centres whose radius-disc box touches the cell."""
+    """Distinct centres with their ``copies``, once for each cell that their radius-disc box touches."""
     dlat, dlon = disc_box(F.col("lat"), F.col("lon"), F.lit(radius_km))
-    exploded = centres.select(
-        *keys,
-        F.explode(box_cells(F.col("lat"), F.col("lon"), dlat, dlon, cell_deg)).alias("cell"),
-        "lat", "lon",
-    )
-    return exploded.groupBy(*keys, F.col("cell.cell_lat").alias("cell_lat"),
-                            F.col("cell.cell_lon").alias("cell_lon")).agg(
-        F.collect_list(F.struct("lat", "lon")).alias("centres")
-    )
+    counted = centres.groupBy(*keys, "lat", "lon").agg(F.count(F.lit(1)).alias("copies"))
+    return counted.select(
+        *keys, F.explode(box_cells(F.col("lat"), F.col("lon"), dlat, dlon, cell_deg)).alias("cell"),
+        F.col("lat").alias("centre_lat"), F.col("lon").alias("centre_lon"), "copies",
+    ).select(*keys, "cell.*", "centre_lat", "centre_lon", "copies")
 
 
 def count_within(points: DataFrame, centres: DataFrame, radius_km: float,
-                 broadcast_centres: bool, out: str = "density", keys: tuple[str, ...] = ()) -> DataFrame:
+                 out: str = "density", keys: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out`` = number of centres strictly within ``radius_km`` of each point.
 
     ``points`` need ``lat`` and ``lon``; every point keeps its row, zeros
-    included. The point side is never shuffled when the centre side is
-    broadcast: each point joins the one cell row holding the candidate
-    centres and filters them with the exact distance. With ``keys`` a point
-    only counts centres with the same key values (for example the same hour).
+    included. Each distinct place meets the centres of its grid cell row by row,
+    and their copies are summed up. With ``keys`` a point only counts centres with
+    the same key values (for example the same hour).
     """
     cell_deg = float(radius_in_degrees_value(radius_km))
-    cells = centres_by_cell(centres, radius_km, cell_deg, keys)
-    if broadcast_centres:
-        cells = F.broadcast(cells)
-    keyed = points.withColumn("cell_lat", grid_cell("lat", cell_deg)).withColumn(
+    place = [*keys, "lat", "lon"]
+    places = points.select(*place).distinct().withColumn("cell_lat", grid_cell("lat", cell_deg)).withColumn(
         "cell_lon", grid_cell("lon", cell_deg)
     )
-    joined = keyed.join(cells, [*keys, "cell_lat", "cell_lon"], "left")
-    near = F.filter(
-        F.col("centres"),
-        lambda c: haversine_km(F.col("lat"), F.col("lon"), c["lat"], c["lon"]) < F.lit(radius_km),
-    )
-    return joined.withColumn(out, F.coalesce(F.size(near), F.lit(0)).cast("bigint")).drop(
-        "cell_lat", "cell_lon", "centres"
+    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("centre_lat"), F.col("centre_lon"))
+    near = (
+        places.join(centres_by_cell(centres, radius_km, cell_deg, keys), [*keys, "cell_lat", "cell_lon"])
+        .filter(distance < F.lit(radius_km)).groupBy(*place).agg(F.sum("copies").alias("near"))
     )
+    return points.join(near, place, "left").withColumn(out, F.coalesce("near", F.lit(0)).cast("bigint")).drop("near")
 
 
 def radius_in_degrees_value(radius_km: float) -> float:

@@ -115,6 +115,15 @@ def _metrics_row(spark: SparkSession, fitted: FittedModel) -> DataFrame:
     )
 
 
+# Marks a model whose stages are all saved; Spark's own marker appears before the stages.
+COMPLETE = "_COMPLETE"
+
+
+def _mark_complete(spark: SparkSession, path: str) -> None:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{COMPLETE}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
 def model_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the main fare models trained on one table set, newest name last."""
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -129,7 +138,7 @@ def latest_saved_model(spark: SparkSession, tables_dir: str) -> str | None:
     if not fs.exists(root):
         return None
     done = [st.getPath() for st in fs.listStatus(root)
-            if st.isDirectory() and fs.exists(st.getPath().suffix("/metadata/_SUCCESS"))]
+            if st.isDirectory() and fs.exists(st.getPath().suffix(f"/{COMPLETE}"))]
     return max(done, key=lambda p: p.getName()).toString() if done else None
 
 
@@ -137,8 +146,9 @@ def train_main_model(spark: SparkSession, tables_dir: str, out: str,
                      clean: DataFrame | None = None) -> FittedModel:
     """The main random forest, 70/30, saved with its encoders for scoring jobs to load."""
     ex = stored_examples(spark, tables_dir, out, FARE_TRAIN_FRACTION, clean=clean)
-    name = time.strftime("%Y%m%d%H%M%S") + f"-{uuid.uuid4().hex[:8]}"
-    fitted = fit_and_evaluate(ex, "random_forest", save_to=f"{model_root(spark, tables_dir)}/model-{name}")
+    path = f"{model_root(spark, tables_dir)}/model-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    fitted = fit_and_evaluate(ex, "random_forest", save_to=path)
+    _mark_complete(spark, path)
     test = ex.filter(F.col("side") == "test")
     preview = write_parquet(fares.preview_predictions(fares.predict(fitted.model, test)), f"{out}/preview")
     for row in preview.orderBy("trip_id").collect():

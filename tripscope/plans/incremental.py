@@ -39,7 +39,8 @@ def committed_attempt(spark: SparkSession, unit_dir: str) -> str | None:
 
 
 def _safe(name: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", name)
+    """A folder name for any unit; different units never share one."""
+    return re.sub(r"[^A-Za-z0-9.-]", lambda m: f"_{ord(m[0]):x}_", name)
 
 
 def committed_units(spark: SparkSession, root: str, units: list[str]) -> dict[str, str]:
@@ -96,30 +97,46 @@ def run_clean_trips_incremental(spark: SparkSession, tables_dir: str,
     return clean_file_by_file(spark, load_table(spark, tables_dir, TAXI_TRIPS), state)
 
 
+def committed_snapshots(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """Committed units below ``root`` with their attempt folders, in order of their names."""
+    p, fs = _fs_path(spark, root)
+    if not fs.exists(p):
+        return []
+    units = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    found = [(u.removeprefix("unit="), committed_attempt(spark, f"{root}/{u}")) for u in units]
+    return [(unit, attempt) for unit, attempt in found if attempt]
+
+
 def upsert_by_year(spark: SparkSession, inspections: DataFrame, state_dir: str,
                    stop_after: int | None = None) -> DataFrame:
     """Merge inspection batches (one per inspection year) into current records.
 
-    After each batch a full snapshot of current records is committed; merging
-    is a min over one preference order, so it is idempotent and independent
-    of batch order, and replaying a batch changes nothing.
+    After each batch a full snapshot of current records is committed, named by its
+    place, the year and a digest of the year's rows. A year that is new, or that has
+    other rows than when it was merged, is merged into the latest snapshot. Merging is
+    a min over one preference order, so it is idempotent and independent of the order
+    of batches.
     """
-    years = sorted(r[0] for r in inspections.select(F.year("inspection_date")).distinct().collect()
-                   if r[0] is not None)
+    row = F.xxhash64(*inspections.columns).cast("decimal(38,0)")
+    years = (inspections.filter(F.col("inspection_date").isNotNull()).groupBy(F.year("inspection_date").alias("y"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("digest")).orderBy("y").collect())
     snaps = f"{state_dir}/snapshots"
-    units = [f"{y:04d}" for y in years]
-    done = committed_units(spark, snaps, units)
-    current = None
+    done = committed_snapshots(spark, snaps)
+    merged_before = {unit.split("-", 1)[1] for unit, _ in done}
+    current = spark.read.parquet(done[-1][1]) if done else None
+    place = int(done[-1][0].split("-", 1)[0]) if done else 0
     processed = 0
-    for y, u in zip(years, units):
-        if u in done:
-            current = spark.read.parquet(done[u])
+    for year in years:
+        unit = f"{year['y']:04d}.{year['n']}.{int(year['digest']) % 2**64:x}"
+        if unit in merged_before:
             continue
         if stop_after is not None and processed >= stop_after:
             break
-        batch = cat.current_records(inspections.filter(F.year("inspection_date") == y))
+        start, end = (F.lit(f"{y:04d}-01-01").cast("date") for y in (year["y"], year["y"] + 1))
+        batch = cat.current_records(inspections.filter((F.col("inspection_date") >= start) & (F.col("inspection_date") < end)))
         merged = batch if current is None else cat.merge_current_records(current, batch)
-        attempt = f"{snaps}/unit={u}/attempt={uuid.uuid4().hex[:12]}"
+        place += 1
+        attempt = f"{snaps}/unit={place:08d}-{unit}/attempt={uuid.uuid4().hex[:12]}"
         merged.write.parquet(attempt)
         current = spark.read.parquet(attempt)
         processed += 1

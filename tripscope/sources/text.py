@@ -63,29 +63,47 @@ def read_clean_trips_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# What stands for a character that would break a line or a field.
+BREAKS = {"\\": "\\s", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+
+
+def escape_breaks(text: F.Column) -> F.Column:
+    """Keep a text on one line and in one field."""
+    for raw, escaped in BREAKS.items():
+        text = F.replace(text, F.lit(raw), F.lit(escaped))
+    return text
+
+
+def unescape_breaks(text: F.Column) -> F.Column:
+    for raw, escaped in reversed(BREAKS.items()):
+        text = F.replace(text, F.lit(escaped), F.lit(raw))
+    return text
+
+
 def write_catalogue_text(catalogue: DataFrame, path: str, parts: int | None = None) -> None:
-    """Eight-field headerless TSV; fields holding a tab or quote are quoted by the CSV writer."""
-    df = catalogue.select(*CATALOGUE_TEXT_COLUMNS)
+    """Eight-field headerless TSV; tabs, line breaks and backslashes within fields are escaped."""
+    df = catalogue.select(*(escape_breaks(F.col(c)).alias(c) if kind == "string" else c
+                            for c, kind in catalogue.select(*CATALOGUE_TEXT_COLUMNS).dtypes))
     if parts:
         df = df.repartition(parts)
     df.write.options(**_TEXT_CSV).option("sep", "\t").csv(path)
 
 
 def read_catalogue_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read every part file of a catalogue TSV folder into typed columns."""
+    """Read every part file of a catalogue TSV folder into typed columns; a line that doesn't fit is an error."""
     schema = ("restaurant_id string, name string, address string, lat double, lon double, "
               "phone string, cuisine string, grade string")
-    return spark.read.schema(schema).options(**_TEXT_CSV).option("sep", "\t").option(
-        "mode", "DROPMALFORMED").csv(path)
+    rows = spark.read.schema(schema).options(**_TEXT_CSV).option("sep", "\t").option("mode", "FAILFAST").csv(path)
+    return rows.select(*(unescape_breaks(F.col(c)).alias(c) if kind == "string" else c for c, kind in rows.dtypes))
 
 
 def cuisine_index_lines(index: DataFrame) -> DataFrame:
     """One line per cuisine: the cuisine, then tab-separated 'name,lat,lon' items."""
     items = F.transform(
         F.col("members"),
-        lambda m: F.concat_ws(",", m["name"], m["lat"].cast("string"), m["lon"].cast("string")),
+        lambda m: F.concat_ws(",", escape_breaks(m["name"]), m["lat"].cast("string"), m["lon"].cast("string")),
     )
-    return index.select(F.concat_ws("\t", F.col("cuisine"), F.array_join(items, "\t")).alias("value"))
+    return index.select(F.concat_ws("\t", escape_breaks(F.col("cuisine")), F.array_join(items, "\t")).alias("value"))
 
 
 def write_cuisine_index_text(index: DataFrame, path: str) -> None:
@@ -99,7 +117,7 @@ def read_cuisine_index_text(spark: SparkSession, path: str) -> DataFrame:
     """
     parts = F.split(F.col("value"), "\t", -1)
     lines = spark.read.text(path).select(
-        parts[0].alias("cuisine"), F.slice(parts, 2, F.size(parts) - 1).alias("items")
+        unescape_breaks(parts[0]).alias("cuisine"), F.slice(parts, 2, F.size(parts) - 1).alias("items")
     )
     item = F.explode("items").alias("item")
     rows = lines.select("cuisine", item)
@@ -107,7 +125,7 @@ def read_cuisine_index_text(spark: SparkSession, path: str) -> DataFrame:
     n = F.size(f)
     return rows.filter(n >= 3).select(
         "cuisine",
-        F.array_join(F.slice(f, 1, n - 2), ",").alias("name"),
+        unescape_breaks(F.array_join(F.slice(f, 1, n - 2), ",")).alias("name"),
         F.element_at(f, -2).try_cast("double").alias("lat"),
         F.element_at(f, -1).try_cast("double").alias("lon"),
     )
@@ -166,6 +184,16 @@ def write_address_text(addresses: DataFrame, path: str) -> None:
     addresses.select(F.col("address").alias("value")).write.text(path)
 
 
+def read_geocodes_text(spark: SparkSession, path: str) -> DataFrame:
+    """Geocoder answers from 'address,lat,lon' lines; the address may hold commas, a missing coordinate is NULL."""
+    fields = F.split("value", ",", -1)
+    n = F.size(fields)
+    return spark.read.text(path).filter(n >= 3).select(
+        F.array_join(F.slice(fields, 1, n - 2), ",").alias("address"),
+        F.trim(F.element_at(fields, -2)).try_cast("double").alias("lat"),
+        F.trim(F.element_at(fields, -1)).try_cast("double").alias("lon"))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as (source_file, line_no, line) rows for the line classifiers.
 

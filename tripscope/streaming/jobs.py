@@ -16,6 +16,7 @@ them. Use the RocksDB state store for large histories.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +50,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in ``source_dir``, oldest first, a few per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+                files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files landing in ``source_dir``, oldest first, however old their time stamps.
+
+    A micro-batch takes all files that are waiting unless ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -84,16 +87,16 @@ def stream_clean_trips(spark: SparkSession, source_dir: str, schema: StructType,
 
 def _snapshot_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{out_dir}/batch={batch_id}")
+        batch.write.parquet(f"{out_dir}/batch={batch_id}/attempt={time.time_ns()}")
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest committed snapshot; a replayed batch's identical copy is dropped."""
+    """The newest snapshot. A batch that is replayed after a stop writes a new attempt, which replaces the first."""
     snaps = spark.read.parquet(out_dir)
-    latest = snaps.agg(F.max("batch")).scalar()
-    return snaps.filter(F.col("batch") == latest).drop("batch").dropDuplicates()
+    batch, attempt = snaps.agg(F.max(F.struct("batch", "attempt"))).first()[0]
+    return snaps.filter((F.col("batch") == batch) & (F.col("attempt") == attempt)).drop("batch", "attempt")
 
 
 def stream_aggregate(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
