@@ -121,7 +121,7 @@ def encoding_stages(layout: FeatureLayout, output: str = "features") -> list:
     A category with a single level tells nothing and has no place in the vector.
     """
     categories = [
-        (column, levels, f"{name}_index", f"{name}_vec")
+        (column, levels, f"{name}_code", f"{name}_vec")
         for column, levels, name in (("slot_label", layout.slot_levels, "slot"), ("weekday", layout.day_levels, "day"))
         if len(levels) > 1
     ]
