@@ -7,10 +7,10 @@ import pytest
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck_for, tables_dir
 from tripscope.operators.cleaning import CLEAN_TRIPS_SQL, CLEAN_COLUMNS, TRIP_REJECTIONS_SQL
-from tripscope.operators.deliveries import LATE_ARRIVALS_SQL
+from tripscope.operators.deliveries import LATE_ARRIVALS_SQL, REFUND_REPORT_SQL
 from tripscope.operators.profiles import (
     TIME_PROFILE_CLOCK_ONLY_SQL, TIME_PROFILE_SQL, TRIP_MEASURES_SQL,
-    WEEKDAY_PROFILE_SQL, WEEKDAY_SLOT_PROFILE_SQL,
+    WEEKDAY_PROFILE_SQL, WEEKDAY_SLOT_PROFILE_SQL, ZONE_DEMAND_SQL,
 )
 from tripscope.plans import trips
 
@@ -34,6 +34,8 @@ def test_clean_trips_match_sql(spark, scale):
     (trips.run_trip_measures, TRIP_MEASURES_SQL),
     (trips.run_trip_rejections, TRIP_REJECTIONS_SQL),
     (trips.run_late_arrivals, LATE_ARRIVALS_SQL),
+    (trips.run_refund_report, REFUND_REPORT_SQL),
+    (trips.run_zone_demand_profile, ZONE_DEMAND_SQL),
 ])
 def test_trip_jobs_match_sql(spark, scale, job, sql):
     got = job(spark, tables_dir(scale))

@@ -85,25 +85,26 @@ def first_failed_rule(rules: CleaningRules = CleaningRules()) -> Column:
     return expr.otherwise(F.lit(8)).cast("int")
 
 
-def derive_trip_measures(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Project the nine trip columns: scaled distance and fare = total - tip."""
+def derive_trip_measures(raw: DataFrame, rules: CleaningRules = CleaningRules(),
+                         keys: tuple[str, ...] = ("trip_id",)) -> DataFrame:
+    """Project the keys and nine trip columns: scaled distance and fare = total - tip."""
     return raw.select(
-        "trip_id", "pickup_ts", "dropoff_ts", "passenger_count",
+        *keys, "pickup_ts", "dropoff_ts", "passenger_count",
         (F.col("trip_distance") * F.lit(rules.distance_factor)).alias("distance"),
         "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat",
         (F.col("total_amount") - F.col("tip_amount")).alias("fare"),
     )
 
 
-def clean_trips(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Clean trips, one row per kept trip_id.
+def clean_trips(raw: DataFrame, rules: CleaningRules = CleaningRules(), extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean trips, one row per kept trip_id, with ``extra`` raw columns carried along.
 
     Filter, project, then drop repeated trip_ids; the deduplication is a hash
     aggregate with a map-side partial step, so resent batches collapse before
     the exchange.
     """
     kept = raw.filter(passes_cleaning(rules))
-    return derive_trip_measures(kept, rules).dropDuplicates(["trip_id"])
+    return derive_trip_measures(kept, rules, ("trip_id", *extra)).dropDuplicates(["trip_id"])
 
 
 def judge_trips(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:

@@ -116,9 +116,13 @@ def trip_lines_audit(judged: DataFrame) -> DataFrame:
     ).orderBy("source_file")
 
 
-def _file_headers(lines: DataFrame) -> DataFrame:
-    """The first line of each file; one row per file, so the join side stays tiny."""
-    return lines.groupBy("source_file").agg(F.min_by("line", "line_no").alias("header"))
+def _with_header_flag(lines: DataFrame) -> DataFrame:
+    """Flag every line that equals its file's first line.
+
+    Lines meet the headers by file and text, so a large file spreads over all tasks.
+    """
+    headers = lines.groupBy("source_file").agg(F.min_by("line", "line_no").alias("line"))
+    return lines.join(headers.withColumn("is_header", F.lit(True)), ["source_file", "line"], "left")
 
 
 def _typed_inspection(value: Column, kind: str) -> tuple[Column, Column]:
@@ -147,7 +151,7 @@ def _judge_inspections(lines: DataFrame, fields: Column, count_ok: Column, reaso
     for f in failures:
         any_failed = any_failed | f
     status = (
-        F.when(F.col("line") == F.col("header"), F.lit("header"))
+        F.when(F.col("is_header"), F.lit("header"))
         .when(~count_ok, F.lit(reason_count))
         .when(any_failed, F.lit("parse"))
         .otherwise(F.lit("accepted"))
@@ -158,9 +162,8 @@ def _judge_inspections(lines: DataFrame, fields: Column, count_ok: Column, reaso
 def classify_inspection_tsv(lines: DataFrame) -> DataFrame:
     """Judge '.tsv' export lines: header, field_count (not exactly 18), parse or accepted."""
     tsv = lines.filter(F.col("source_file").endswith(".tsv"))
-    with_header = tsv.join(_file_headers(tsv), "source_file")
     fields = F.split(F.col("line"), "\t", -1)
-    return _judge_inspections(with_header, fields, F.size(fields) == len(INSPECTION_FIELDS),
+    return _judge_inspections(_with_header_flag(tsv), fields, F.size(fields) == len(INSPECTION_FIELDS),
                               "field_count", None, fixed_from_end=False)
 
 
@@ -171,12 +174,11 @@ def classify_ragged_csv(lines: DataFrame) -> DataFrame:
     field between them joined again with ',' so its text is restored exactly.
     """
     csv = lines.filter(F.col("source_file").endswith(".csv"))
-    with_header = csv.join(_file_headers(csv), "source_file")
     fields = F.split(F.col("line"), ",", -1)
     n = len(INSPECTION_FIELDS)
     cuisine = F.when(F.size(fields) >= n,
                      F.array_join(F.slice(fields, 8, F.size(fields) - (n - 1)), ","))
-    return _judge_inspections(with_header, fields, F.size(fields) >= n, "short", cuisine,
+    return _judge_inspections(_with_header_flag(csv), fields, F.size(fields) >= n, "short", cuisine,
                               fixed_from_end=True)
 
 

@@ -94,6 +94,18 @@ def weekday_slot_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+def zone_demand_profile(clean: DataFrame) -> DataFrame:
+    """Trips and mean fare per meter pickup zone and quarter-hour; unknown zones form a group.
+
+    ``clean`` carries the raw ``pickup_zone``.
+    """
+    return (
+        clean.groupBy("pickup_zone", temporal.slot("pickup_ts").alias("slot"))
+        .agg(F.count(F.lit(1)).alias("trip_count"), F.avg("fare").alias("avg_fare"))
+        .select("pickup_zone", "slot", temporal.slot_label("slot").alias("slot_label"), "trip_count", "avg_fare")
+    )
+
+
 def quarter_hour_demand(clean: DataFrame) -> DataFrame:
     """Trips and mean fare per calendar quarter-hour of pickup, date kept."""
     w = F.window("pickup_ts", "15 minutes")
@@ -231,6 +243,14 @@ SELECT slot, {_LABEL} AS slot_label, avg_fare, avg_speed, trip_count FROM (
 ) ORDER BY slot
 """
 
+# Reference SQL (DuckDB) for demand per pickup zone, given a CTE named clean.
+_ZONE_DEMAND_BODY = f"""
+SELECT pickup_zone, slot, {_LABEL} AS slot_label, trip_count, avg_fare FROM (
+  SELECT pickup_zone, {_SLOT} AS slot, CAST(count(*) AS BIGINT) AS trip_count, avg(fare) AS avg_fare
+  FROM clean JOIN (SELECT DISTINCT trip_id, pickup_zone FROM taxi_trips) USING (trip_id) GROUP BY 1, 2
+)
+"""
+
 # Reference SQL (DuckDB) for the clock-only quarter-hour profile.
 _TIME_PROFILE_CLOCK_ONLY_BODY = f"""
 SELECT slot, {_LABEL} AS slot_label, avg_fare, avg_speed, trip_count FROM (
@@ -302,3 +322,4 @@ TRIP_EFFICIENCY_SQL = with_views(
     measures=f"SELECT m.*, c.distance FROM ({_TRIP_MEASURES_BODY}) m JOIN clean c USING (trip_id)",
 )
 QUARTER_HOUR_DEMAND_SQL = with_views(_QUARTER_HOUR_DEMAND_BODY, clean=CLEAN_TRIPS_SQL)
+ZONE_DEMAND_SQL = with_views(_ZONE_DEMAND_BODY, clean=CLEAN_TRIPS_SQL)

@@ -37,15 +37,22 @@ def disc_box(lat: Column, lon: Column, radius_km: Column) -> tuple[Column, Colum
 
 
 def box_cells(lat: Column, lon: Column, dlat: Column, dlon: Column, cell_deg: Column | float) -> Column:
-    """Array of struct(cell_lat, cell_lon) of every cell the box touches."""
+    """Array of struct(cell_lat, cell_lon) of every cell the box touches, also beyond longitude 180."""
     c = F.lit(float(cell_deg)) if isinstance(cell_deg, (int, float)) else cell_deg
     y0, y1 = F.floor((lat - dlat) / c), F.floor((lat + dlat) / c)
-    x0, x1 = F.floor((lon - dlon) / c), F.floor((lon + dlon) / c)
+
+    def columns(turn: float) -> Column:
+        return F.sequence(F.floor((lon - dlon + turn) / c), F.floor((lon + dlon + turn) / c))
+
+    none = F.array().cast("array<bigint>")
+    xs = F.when((lon - dlon >= -180) & (lon + dlon <= 180), columns(0)).otherwise(F.array_distinct(F.concat(
+        columns(0), F.when(lon + dlon > 180, columns(-360)).otherwise(none),
+        F.when(lon - dlon < -180, columns(360)).otherwise(none))))
     return F.flatten(
         F.transform(
             F.sequence(y0, y1),
             lambda y: F.transform(
-                F.sequence(x0, x1),
+                xs,
                 lambda x: F.struct(y.cast("bigint").alias("cell_lat"), x.cast("bigint").alias("cell_lon")),
             ),
         )

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.operators import ingest
+from tripscope.config import CleaningRules
+from tripscope.operators import catalogue as cat
+from tripscope.operators import cleaning, ingest
 from tripscope.session import run_folder
+from tripscope.sources import text
 from tripscope.sources.sinks import write_parquet
 from tripscope.sources.tables import INSPECTION_LINES, TRIP_LINES, load_table
+from tripscope.sqltext import with_views
 
 
 def run_ingest_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +47,41 @@ def run_repair_ragged_inspections(spark: SparkSession, tables_dir: str) -> DataF
     )
     write_parquet(ingest.rejected_inspection_lines(judged), f"{out}/quarantine")
     return ingest.accepted_inspection_rows(judged)
+
+
+def clean_trip_files(spark: SparkSession, files_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Clean trips from CSV deliveries, keyed by file and line; also written as headerless CSV.
+
+    Lines carry no trip id, so repeated lines are separate trips.
+    """
+    out = run_folder(spark, "clean_trip_files")
+    judged = write_parquet(ingest.classify_trip_lines(text.read_text_lines(spark, files_dir)), f"{out}/judged")
+    write_parquet(ingest.rejected_lines(judged), f"{out}/quarantine")
+    kept = ingest.accepted_trip_rows(judged).filter(cleaning.passes_cleaning(rules))
+    clean = write_parquet(cleaning.derive_trip_measures(kept, rules, ("source_file", "line_no")), f"{out}/clean_trips")
+    text.write_clean_trips_text(clean, f"{out}/clean_trips_text")
+    return clean
+
+
+def catalogue_from_files(spark: SparkSession, registers_dir: str, geocodes_path: str) -> DataFrame:
+    """The restaurant catalogue from '.tsv' and '.csv' registers and the geocoder's 'address,lat,lon' lines."""
+    out = run_folder(spark, "catalogue_from_files")
+    lines = write_parquet(text.read_text_lines(spark, registers_dir), f"{out}/lines")
+    judged = write_parquet(ingest.classify_inspection_tsv(lines).unionByName(ingest.classify_ragged_csv(lines)),
+                           f"{out}/judged")
+    write_parquet(ingest.rejected_inspection_lines(judged), f"{out}/quarantine")
+    catalogue = cat.build_catalogue(ingest.accepted_inspection_rows(judged), text.read_geocodes_text(spark, geocodes_path))
+    return write_parquet(catalogue, f"{out}/catalogue")
+
+
+# Reference SQL (DuckDB) for the clean trips of text deliveries; a line's place stands in for the trip id.
+CLEAN_TRIP_FILES_SQL = with_views(
+    "SELECT trip_id.source_file AS source_file, trip_id.line_no AS line_no, * EXCLUDE (trip_id) FROM clean",
+    accepted=ingest.INGEST_TRIP_LINES_SQL,
+    taxi_trips="SELECT *, {'source_file': source_file, 'line_no': line_no} AS trip_id FROM accepted",
+    clean=cleaning.CLEAN_TRIPS_SQL)
+
+# Reference SQL (DuckDB) for the catalogue of pooled registers.
+CATALOGUE_FROM_FILES_SQL = with_views(
+    cat.CATALOGUE_SQL,
+    inspections=f"({ingest.INGEST_INSPECTION_LINES_SQL}) UNION ALL ({ingest.REPAIR_RAGGED_SQL})")

@@ -87,6 +87,17 @@ def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.late_arrivals(load_table(spark, tables_dir, TAXI_TRIPS))
 
 
+def run_refund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery file: refunds and their totals."""
+    return deliveries.refund_report(load_table(spark, tables_dir, TAXI_TRIPS))
+
+
+def run_zone_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand and mean fare per pickup zone and quarter-hour."""
+    raw = load_table(spark, tables_dir, TAXI_TRIPS)
+    return profiles.zone_demand_profile(cleaning.clean_trips(raw, extra=("pickup_zone",)))
+
+
 def load_trip_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return endpoints.trip_endpoints(load_clean_trips(spark, tables_dir))
 

@@ -7,7 +7,7 @@ never exceptions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.temporal import parse_trip_time
@@ -188,7 +188,7 @@ def read_geocodes_text(spark: SparkSession, path: str) -> DataFrame:
     """Geocoder answers from 'address,lat,lon' lines; the address may hold commas, a missing coordinate is NULL."""
     fields = F.split("value", ",", -1)
     n = F.size(fields)
-    return spark.read.text(path).filter(n >= 3).select(
+    return spark.read.text(path, lineSep="\n").filter(n >= 3).select(
         F.array_join(F.slice(fields, 1, n - 2), ",").alias("address"),
         F.trim(F.element_at(fields, -2)).try_cast("double").alias("lat"),
         F.trim(F.element_at(fields, -1)).try_cast("double").alias("lon"))
@@ -197,12 +197,19 @@ def read_geocodes_text(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as (source_file, line_no, line) rows for the line classifiers.
 
-    The file name comes from the scan's hidden metadata column; text scans
-    carry no line numbers, so line_no is NULL and per-file headers are
-    recognised by their content.
+    Only a line feed ends a line, so carriage returns stay. Lines are numbered from
+    1 within their file, however the scan divides it: a first pass counts the lines
+    of each piece of a file, and a piece starts after all lines of those before it.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        name.alias("source_file"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
+    pieces = lines.groupBy("file", "piece").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.select(
+        "file", "piece", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(shifts, ["file", "piece"]).select(
+        "source_file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
