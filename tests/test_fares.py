@@ -6,9 +6,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tripscope.operators import fares
+from tripscope.operators import deliveries, fares
+from tripscope.operators import recommend as rec
 from tripscope.plans import fares as jobs
+from tripscope.plans import refresh
+from tripscope.plans.trips import load_clean_trips
+from tripscope.plans.venues import run_candidate_fare_requests
 from tripscope.session import run_folder
+from tripscope.sources.tables import load_table
 
 
 def test_split_is_repeatable_and_balanced(spark, sf001):
@@ -59,23 +64,86 @@ def test_main_model_beats_mean_and_reloads_identically(spark, sf001):
     assert alone == batch
 
 
-def test_ranked_alternatives_follow_fares(spark, sf001):
-    ranked = jobs.run_rank_alternatives(spark, sf001).collect()
-    by_req = {}
-    for r in ranked:
-        by_req.setdefault(r.request_id, []).append(r)
-    for rows in by_req.values():
-        rows.sort(key=lambda r: r.rank)
-        assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
-        keys = [(r.predicted_fare, r.restaurant_id) for r in rows]
+def _assert_ranked(rows, candidates):
+    """Ranks follow (fare, id), and each request has all of its candidates or ten."""
+    by_request = {}
+    for r in rows:
+        by_request.setdefault(r.request_id, []).append(r)
+    assert {i: len(found) for i, found in by_request.items()} == {i: min(10, n) for i, n in candidates.items()}
+    for found in by_request.values():
+        found.sort(key=lambda r: r.rank)
+        assert [r.rank for r in found] == list(range(1, len(found) + 1))
+        keys = [(r.predicted_fare, r.restaurant_id) for r in found]
         assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("job", [jobs.run_fare_linear, jobs.run_fare_linear_displacement, jobs.run_fare_gbt])
+def test_ranked_alternatives_follow_fares(spark, sf001):
+    candidates = {r.request_id: r["count"] for r in run_candidate_fare_requests(spark, sf001).groupBy("request_id").count().collect()}
+    _assert_ranked(jobs.run_rank_alternatives(spark, sf001).collect(), candidates)
+
+
+def test_recommendations_from_current_trips(spark, sf001):
+    rows = refresh.run_recommend_from_current_trips(spark, sf001).collect()
+    assert rows and all(r.target_density > 3 > r.density for r in rows)
+    assert len({(r.request_id, r.rank) for r in rows}) == len(rows)
+
+
+def test_full_refresh_writes_every_table(spark, sf001):
+    written = {r.table: r for r in refresh.run_full_refresh(spark, sf001, k=300, max_iter=3).collect()}
+    assert written["hotspot_centres"].rows == 300
+    assert written["clean_trips"].rows == load_clean_trips(spark, sf001).count()
+    fitted = spark.read.parquet(written["hotspot_centres"].path)
+    catalogue = spark.read.parquet(written["catalogue"].path)
+    want = rec.restaurant_density(catalogue, fitted)
+    assert want.exceptAll(spark.read.parquet(written["restaurant_density"].path)).count() == 0
+
+
+def test_backtest_ignores_later_files(spark, sf001):
+    raw = load_table(spark, sf001, "taxi_trips")
+    files = deliveries.delivery_files(raw)
+    examples = jobs.load_fare_examples(spark, sf001).join(deliveries.first_deliveries(raw, files), "trip_id").persist()
+    all_files = jobs.backtest_file(examples, 2)
+    assert all_files[2] < all_files[3]
+    assert jobs.backtest_file(examples.filter("file_no <= 2"), 2) == pytest.approx(all_files, rel=1e-9)
+    assert jobs.backtest_file(examples, 1)[2:] == (None, None)
+    examples.unpersist()
+
+
+def test_stored_and_new_requests_score_alike(spark, sf001):
+    both = jobs.run_score_stored_and_new_requests(spark, sf001)
+    assert both.filter("origin = 'stored'").count() == jobs.load_fare_examples(spark, sf001).count()
+    new = both.filter("origin = 'new'").select("request_id", "restaurant_id", "predicted_fare")
+    alone = jobs.run_score_fares(spark, sf001)
+    assert new.count() == alone.count() and new.exceptAll(alone).count() == 0
+
+
+def test_errors_by_vendor_add_up(spark, sf001):
+    rows = jobs.run_fare_model_by_vendor(spark, sf001).collect()
+    assert sum(r.examples for r in rows) == jobs.load_fare_examples(spark, sf001).count()
+    tested = [r for r in rows if r.test_rows]
+    assert sum(r.test_rows for r in rows) == jobs.run_fare_train_test_split(spark, sf001).filter("side = 'test'").count()
+    assert all(r.rmse + 1e-9 >= r.mae >= abs(r.mean_prediction - r.mean_label) - 1e-9 for r in tested)
+
+
+def test_all_models_are_compared_on_one_side(spark, sf001):
+    rows = {r.model: r for r in jobs.run_fare_model_comparison(spark, sf001).collect()}
+    assert sorted(r.rank for r in rows.values()) == list(range(1, 8))
+    assert all(rows[m].rmse < rows["mean"].rmse for m in ("random_forest", "gbt", "linear_displacement"))
+    assert rows["forest_no_distance"].features == rows["random_forest"].features - 1
+
+
+def test_tree_nodes_form_trees(spark, sf001):
+    nodes = jobs.run_fare_model_trees(spark, sf001).collect()
+    children = {(n.tree_id, c) for n in nodes if not n.is_leaf for c in (n.left_child, n.right_child)}
+    assert children | {(t, 0) for t in range(20)} == {(n.tree_id, n.node_id) for n in nodes}
+
+
+@pytest.mark.parametrize("job", [jobs.run_fare_linear, jobs.run_fare_linear_displacement, jobs.run_fare_gbt,
+                                 jobs.run_fare_forest_no_distance, jobs.run_fare_ridge])
 def test_trial_models_report_one_row(spark, sf001, job):
     rows = job(spark, sf001).collect()
     assert len(rows) == 1 and rows[0].rmse > 0
-    if job is not jobs.run_fare_linear:
+    if job not in (jobs.run_fare_linear, jobs.run_fare_ridge):
         assert rows[0].rmse < rows[0].baseline_rmse
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tests.compare import assert_same_rows, rows_of_spark
+from tests.conftest import duck_for, tables_dir
 from tripscope.operators import hotspots as hs
+from tripscope.plans import hotspots as jobs
 
 
 def _planted(seed=7, n=60):
@@ -106,3 +109,9 @@ def test_hotspot_jobs_keep_their_laws(spark):
     drops = jobs.run_dropoff_hotspots(spark, d).toPandas()
     assert drops["size"].sum() == ends.filter("kind = 'dropoff'").count()
     assert drops.groupby(["weekday", "slot"]).size().max() <= 500
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_flows_match_sql(spark, scale):
+    ref = duck_for(scale).execute(hs.HOTSPOT_FLOWS_SQL).fetchall()
+    assert_same_rows(rows_of_spark(jobs.run_hotspot_flows(spark, tables_dir(scale))), ref)

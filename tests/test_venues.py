@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck_for, tables_dir
@@ -20,6 +21,7 @@ CASES = [
     (venues.run_cuisine_busyness, rec.CUISINE_BUSYNESS_SQL),
     (venues.run_lookup_requested_restaurants, rec.LOOKUP_SQL),
     (venues.run_suggest_alternatives, rec.SUGGEST_SQL),
+    (venues.run_request_outcomes, rec.REQUEST_OUTCOMES_SQL),
     (venues.run_candidate_fare_requests, rec.CANDIDATE_REQUESTS_SQL),
     (venues.run_cuisine_index, cat.CUISINE_INDEX_SQL),
     (venues.run_cuisine_index_text_roundtrip, cat.CUISINE_MEMBERS_SQL),
@@ -132,3 +134,11 @@ def test_alternatives_alone_equal_together(spark):
     for rid in busy_ids:
         alone += rows_of_spark(rec.suggest_alternatives(requests.filter(f"request_id = {rid}"), catalogue, density))
     assert_same_rows(alone, [r for r in together if r[0] in busy_ids])
+
+
+def test_centres_beyond_longitude_180_count(spark):
+    # Made-up places on both sides of the date line, less than half a kilometre apart.
+    places = spark.createDataFrame([("east", 10.0, 179.999), ("west", 10.0, -179.999), ("far", 10.0, 179.9)],
+                                   "restaurant_id string, lat double, lon double").withColumn("cuisine", F.lit("Thai"))
+    found = rec.restaurant_density(places, places.select("lat", "lon")).collect()
+    assert {r.restaurant_id: r.density for r in found} == {"east": 2, "west": 2, "far": 1}

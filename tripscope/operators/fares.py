@@ -195,10 +195,10 @@ def error_summary(scored: DataFrame, mean_label: float) -> dict:
     return row.asDict()
 
 
-def error_by_slot(scored: DataFrame) -> DataFrame:
-    """Held-out error per quarter-hour label: rows, RMSE, MAE, mean label and mean prediction."""
+def error_by(scored: DataFrame, *keys: str) -> DataFrame:
+    """Error per group: rows, RMSE, MAE, mean label and mean prediction."""
     err = F.col("predicted_fare") - F.col("label")
-    return scored.groupBy("slot_label").agg(
+    return scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),

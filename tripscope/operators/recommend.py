@@ -171,9 +171,12 @@ def candidate_fare_requests(alternatives: DataFrame) -> DataFrame:
     )
 
 
-def rank_alternatives(alternatives: DataFrame, scored: DataFrame, k: int = 10) -> DataFrame:
+def rank_alternatives(alternatives: DataFrame, scored: DataFrame, k: int = 10,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
     """The k cheapest alternatives per request by predicted fare, ties by restaurant_id.
 
+    ``extra`` names further columns of ``alternatives`` to return.
+
     ``row_number() <= k`` plans as a WindowGroupLimit, which keeps only the
     top k per request inside each task before the exchange.
     """
@@ -183,7 +186,40 @@ def rank_alternatives(alternatives: DataFrame, scored: DataFrame, k: int = 10) -
         joined.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select("request_id", F.col("rank").cast("int").alias("rank"), "restaurant_id", "name",
-                "distance_km", "predicted_fare")
+                "distance_km", "predicted_fare", *extra)
+    )
+
+
+def request_outcomes(requests: DataFrame, catalogue: DataFrame, density: DataFrame,
+                     rules: DensityRules = DensityRules()) -> DataFrame:
+    """Per request: the candidates that each filter of ``suggest_alternatives`` leaves, and the outcome."""
+    unique = distinct_requests(requests)
+    targets = busy_targets(requests, catalogue, density, rules)
+    cuisines = catalogue.groupBy("cuisine").agg((F.count(F.lit(1)) - 1).alias("same_cuisine"))
+    places = catalogue.join(density.select("restaurant_id", "density"), "restaurant_id").select(
+        "restaurant_id", "cuisine", "lat", "lon", "grade", "density")
+    quiet = F.col("density") < rules.quiet_below
+    graded = F.col("wanted_grade").isNull() | (F.col("grade") == F.col("wanted_grade"))
+    near = within_variable_radius(targets, places, keys=["cuisine"]).filter(
+        F.col("restaurant_id") != F.col("target_id")
+    ).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("within_reach"), F.count_if(quiet).alias("quiet"),
+        F.count_if(quiet & graded).alias("right_grade"))
+    searched = targets.select("request_id", "cuisine").join(cuisines, "cuisine").select("request_id", "same_cuisine")
+    counts = ["same_cuisine", "within_reach", "quiet", "right_grade"]
+    outcome = (
+        F.when(~F.col("matched"), "unknown_restaurant")
+        .when(F.col("user_lat").isNull() | F.col("user_lon").isNull(), "no_position")
+        .when(F.col("same_cuisine").isNull(), "not_busy")
+        .when(F.coalesce("right_grade", F.lit(0)) == 0, "no_alternative")
+        .otherwise("answered")
+    )
+    return (
+        unique.select("request_id", "user_lat", "user_lon")
+        .join(_lookup(unique, catalogue).select("request_id", "matched"), "request_id")
+        .join(searched, "request_id", "left").join(near, "request_id", "left")
+        .select("request_id", outcome.alias("outcome"),
+                *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
     )
 
 
@@ -246,6 +282,34 @@ SELECT request_id, target_id, restaurant_id, name, lat, lon, grade, density, dis
 ) WHERE distance_km <= radius_km AND (wanted IS NULL OR grade = wanted)
 """
 
+# Reference SQL (DuckDB) for request outcomes by brute force, given catalogue, density, lookup.
+_OUTCOMES_BODY = f"""
+WITH r AS (SELECT DISTINCT request_id, user_lat, user_lon, grade FROM user_requests),
+t AS (
+  SELECT r.*, l.matched, c.cuisine, l.restaurant_id AS target_id, d.density AS target_density,
+         {_hav_sql('r.user_lat', 'r.user_lon', 'c.lat', 'c.lon')} AS radius_km
+  FROM r JOIN lookup l USING (request_id) LEFT JOIN catalogue c ON c.restaurant_id = l.restaurant_id
+  LEFT JOIN density d ON d.restaurant_id = l.restaurant_id
+), p AS (
+  SELECT t.request_id, q.density < 3 AS quiet, t.grade IS NULL OR q.grade = t.grade AS graded,
+         {_hav_sql('t.user_lat', 't.user_lon', 'q.lat', 'q.lon')} <= t.radius_km AS near
+  FROM t JOIN (SELECT c.*, d.density FROM catalogue c JOIN density d USING (restaurant_id)) q
+    ON q.cuisine = t.cuisine AND q.restaurant_id <> t.target_id
+  WHERE t.user_lat IS NOT NULL AND t.user_lon IS NOT NULL AND t.target_density > 3
+), n AS (
+  SELECT request_id, count(*) AS same_cuisine, count(*) FILTER (WHERE near) AS within_reach,
+         count(*) FILTER (WHERE near AND quiet) AS quiet, count(*) FILTER (WHERE near AND quiet AND graded) AS right_grade
+  FROM p GROUP BY request_id
+)
+SELECT t.request_id,
+       CASE WHEN NOT matched THEN 'unknown_restaurant' WHEN user_lat IS NULL OR user_lon IS NULL THEN 'no_position'
+            WHEN target_density <= 3 THEN 'not_busy' WHEN coalesce(right_grade, 0) = 0 THEN 'no_alternative'
+            ELSE 'answered' END AS outcome,
+       CAST(coalesce(same_cuisine, 0) AS BIGINT) AS same_cuisine, CAST(coalesce(within_reach, 0) AS BIGINT) AS within_reach,
+       CAST(coalesce(quiet, 0) AS BIGINT) AS quiet, CAST(coalesce(right_grade, 0) AS BIGINT) AS right_grade
+FROM t LEFT JOIN n USING (request_id)
+"""
+
 # Reference SQL (DuckDB) for candidate fare requests, given CTEs suggest and user_requests.
 _CANDIDATE_REQUESTS_BODY = """
 SELECT s.request_id, s.restaurant_id, 'FRIDAY' AS weekday, 0 AS slot, '0:0' AS slot_label,
@@ -261,6 +325,7 @@ RESTAURANT_DENSITY_SQL = with_views(_RESTAURANT_DENSITY_BODY, **_VIEWS)
 CUISINE_BUSYNESS_SQL = with_views(_CUISINE_BUSYNESS_BODY, **_VIEWS, density=_RESTAURANT_DENSITY_BODY)
 LOOKUP_SQL = with_views(_LOOKUP_BODY, **_VIEWS)
 _SUGGEST_VIEWS = {**_VIEWS, "density": _RESTAURANT_DENSITY_BODY, "lookup": _LOOKUP_BODY}
+REQUEST_OUTCOMES_SQL = with_views(_OUTCOMES_BODY, **_SUGGEST_VIEWS)
 SUGGEST_SQL = with_views(_SUGGEST_BODY, **_SUGGEST_VIEWS)
 CANDIDATE_REQUESTS_SQL = with_views(_CANDIDATE_REQUESTS_BODY, **_SUGGEST_VIEWS, suggest=_SUGGEST_BODY)
 # The seven text fields of the candidate requests, as read back from CSV lines.

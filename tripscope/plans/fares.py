@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.config import FARE_SPLIT_SEED, FARE_TRAIN_FRACTION, TRIAL_TRAIN_FRACTION
-from tripscope.operators import fares
+from tripscope.operators import deliveries, fares
 from tripscope.operators import recommend as rec
+from tripscope.operators.cleaning import clean_trips
 from tripscope.plans.trips import load_clean_trips
 from tripscope.plans.venues import alternatives_with_user
 from tripscope.session import output_root, run_folder
 from tripscope.sources.sinks import write_parquet
+from tripscope.sources.tables import TAXI_TRIPS, load_table
 
 LOG = logging.getLogger(__name__)
 
@@ -238,11 +240,70 @@ def run_fare_error_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
     ex = stored_examples(spark, tables_dir, f"{out}/evaluation", FARE_TRAIN_FRACTION)
     scored = fares.predict(model, ex.filter(F.col("side") == "test"))
     slot = F.split("slot_label", ":")
-    return fares.error_by_slot(scored).withColumn(
+    return fares.error_by(scored, "slot_label").withColumn(
         "slot", (slot[0].cast("int") * 4 + slot[1].cast("int") / 15).cast("int")
     ).select("slot", "slot_label", "rows", "rmse", "mae", "mean_label", "mean_prediction").orderBy("slot")
 
 
+def run_fare_model_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-side error of the saved main model per vendor and rate code, an unknown code being a group."""
+    out = run_folder(spark, "fare_model_by_vendor")
+    model = main_model(spark, tables_dir, f"{out}/model")
+    clean = clean_trips(load_table(spark, tables_dir, TAXI_TRIPS), extra=("vendor_id", "rate_code"))
+    ex = stored_examples(spark, tables_dir, out, FARE_TRAIN_FRACTION, clean=clean)
+    groups = ex.groupBy("vendor_id", "rate_code").agg(F.count(F.lit(1)).alias("examples"))
+    errors = fares.error_by(fares.predict(model, ex.filter(F.col("side") == "test")), "vendor_id", "rate_code")
+    same = groups["vendor_id"].eqNullSafe(errors["vendor_id"]) & groups["rate_code"].eqNullSafe(errors["rate_code"])
+    return groups.join(errors, same, "left").select(
+        groups["vendor_id"], groups["rate_code"], "examples",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("test_rows"), "rmse", "mae", "mean_label", "mean_prediction")
+
+
+def backtest_file(examples: DataFrame, file_no: int) -> tuple[int, int, float | None, float | None]:
+    """(train rows, test rows, RMSE, RMSE of the mean) of a model that knows only the files before ``file_no``.
+
+    Training rows are put in one order by trip, since the forest draws its samples by
+    place; so files delivered later change nothing.
+    """
+    train = examples.filter(F.col("file_no") < file_no)
+    test = examples.filter(F.col("file_no") == file_no)
+    known = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
+    tests = test.count()
+    if not known["n"] or not tests:
+        return known["n"], tests, None, None
+    parts = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = train.repartition(parts, "trip_id").sortWithinPartitions("trip_id")
+    model = fares.fit_model(ordered, fares.learn_layout(train), "random_forest")
+    errors = fares.error_summary(fares.predict(model, test), known["mean"])
+    return known["n"], tests, errors["rmse"], errors["baseline_rmse"]
+
+
+def run_fare_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main model trained on all earlier deliveries and tested on the next, for each delivery file."""
+    out = run_folder(spark, "fare_model_backtest")
+    raw = load_table(spark, tables_dir, TAXI_TRIPS)
+    files = deliveries.delivery_files(raw)
+    ex = write_parquet(load_fare_examples(spark, tables_dir).join(deliveries.first_deliveries(raw, files), "trip_id"),
+                       f"{out}/examples")
+    rows = [(f["source_file"], *backtest_file(ex, f["file_no"])) for f in files.orderBy("file_no").collect()[1:]]
+    return spark.createDataFrame(
+        rows, "source_file string, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double")
+
+
+def run_score_stored_and_new_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past trips as stored requests and the candidates of user requests, scored in one pass."""
+    out = run_folder(spark, "score_stored_and_new_requests")
+    model = main_model(spark, tables_dir, f"{out}/model")
+    stored = load_fare_examples(spark, tables_dir).withColumnRenamed("trip_id", "request_id").withColumn(
+        "restaurant_id", F.lit(None).cast("string"))
+    new = rec.candidate_fare_requests(alternatives_with_user(spark, tables_dir, out))
+    columns = ["request_id", "restaurant_id", "weekday", "slot_label", *fares.BASE_NUMERIC]
+    pooled = stored.select(F.lit("stored").alias("origin"), *columns).unionByName(
+        new.select(F.lit("new").alias("origin"), *columns)).filter(F.col("distance") > 0)
+    return fares.predict(model, pooled).select(
+        "origin", "request_id", "restaurant_id", "weekday", "slot_label", "distance", "predicted_fare")
+
+
 def scored_candidates(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """(alternatives with user position, predicted fares per candidate) from the saved model."""
     model = main_model(spark, tables_dir, out)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import catalogue as cat
 from tripscope.operators.cleaning import CLEAN_COLUMNS, clean_trips
+from tripscope.operators.deliveries import delivery_files, first_deliveries
 from tripscope.session import output_root
 from tripscope.sources.tables import GEOCODES, INSPECTIONS, TAXI_TRIPS, load_table
 
@@ -56,28 +57,28 @@ def clean_file_by_file(spark: SparkSession, raw: DataFrame, state_dir: str,
                        stop_after: int | None = None) -> DataFrame:
     """Merge each delivery file's clean trips into the table, in file-name order.
 
-    A file's trips are cleaned, then anti-joined by trip_id with the trips
-    already in the table, so a trip resent or delivered late in a later file
-    is kept once. ``stop_after`` processes at most that many new files, which
-    is how an interrupted run looks; calling again resumes.
+    All new files are cleaned in one pass that puts each trip under the first of
+    them that holds it and leaves out trips already in the table, so a resent trip
+    is kept once and history is read once, not once a file. Then each file is
+    committed by itself. ``stop_after`` processes at most that many new files,
+    which is how an interrupted run looks; calling again resumes.
     """
     files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
     table = f"{state_dir}/table"
     done = committed_units(spark, table, files)
-    processed = 0
-    for f in files:
-        if f in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
-        batch = clean_trips(raw.filter(F.col("source_file") == f))
+    new_files = [f for f in files if f not in done][:stop_after]
+    if new_files:
+        new = raw.filter(F.col("source_file").isin(new_files))
+        batch = clean_trips(new).join(first_deliveries(new, delivery_files(new)), "trip_id")
         if done:
-            existing = spark.read.parquet(*done.values()).select("trip_id")
-            batch = batch.join(existing, "trip_id", "left_anti")
-        attempt = f"{table}/unit={_safe(f)}/attempt={uuid.uuid4().hex[:12]}"
-        batch.select(*CLEAN_COLUMNS).write.parquet(attempt)
-        done[f] = attempt
-        processed += 1
+            batch = batch.join(spark.read.parquet(*done.values()).select("trip_id"), "trip_id", "left_anti")
+        staged = f"{state_dir}/staged/{uuid.uuid4().hex[:12]}"
+        batch.write.partitionBy("file_no").parquet(staged)
+        trips = spark.read.schema(batch.schema).parquet(staged)
+        for file_no, f in enumerate(new_files, 1):
+            attempt = f"{table}/unit={_safe(f)}/attempt={uuid.uuid4().hex[:12]}"
+            trips.filter(F.col("file_no") == file_no).select(*CLEAN_COLUMNS).write.parquet(attempt)
+            done[f] = attempt
     if not done:
         return clean_trips(raw.limit(0)).select(*CLEAN_COLUMNS)
     return spark.read.parquet(*done.values()).select(*CLEAN_COLUMNS)

@@ -9,21 +9,48 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripscope.operators import catalogue as cat
 from tripscope.operators import cleaning, endpoints, fares, ingest, profiles
+from tripscope.operators import hotspots as hs
 from tripscope.operators import recommend as rec
 from tripscope.plans.fares import train_main_model
+from tripscope.plans.hotspots import SEED
+from tripscope.plans.trips import load_clean_trips
+from tripscope.plans.venues import stored_catalogue
 from tripscope.session import run_folder
 from tripscope.sources import text
 from tripscope.sources.sinks import write_csv, write_parquet
 from tripscope.sources.tables import (
-    GEOCODES, HOTSPOT_CENTRES, INSPECTION_LINES, INSPECTIONS, TAXI_TRIPS, TRIP_LINES,
+    GEOCODES, INSPECTION_LINES, INSPECTIONS, TAXI_TRIPS, TRIP_LINES,
     USER_REQUESTS, load_table,
 )
 
 
-def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_recommend_from_current_trips(spark: SparkSession, tables_dir: str, k: int = 1000,
+                                     max_iter: int = 10) -> DataFrame:
+    """Ten cheapest quieter alternatives per request, by hotspots and fares learned from the current trips."""
+    out = run_folder(spark, "recommend_from_current_trips")
+    clean = write_parquet(load_clean_trips(spark, tables_dir), f"{out}/clean_trips")
+    centres = write_parquet(hs.pooled_kmeans(endpoints.trip_endpoints(clean), k, max_iter, SEED), f"{out}/hotspot_centres")
+    catalogue = stored_catalogue(spark, tables_dir, out)
+    density = write_parquet(rec.restaurant_density(catalogue, centres), f"{out}/density")
+    alternatives = write_parquet(
+        rec.suggest_alternatives(load_table(spark, tables_dir, USER_REQUESTS), catalogue, density, keep_user=True),
+        f"{out}/alternatives")
+    model = PipelineModel.load(train_main_model(spark, tables_dir, out, clean=clean).path)
+    scored = fares.predict(model, rec.candidate_fare_requests(alternatives))
+    ranked = rec.rank_alternatives(alternatives, scored.select("request_id", "restaurant_id", "predicted_fare"),
+                                   extra=("target_id", "density"))
+    targets = density.select(F.col("restaurant_id").alias("target_id"), F.col("density").alias("target_density"))
+    return write_parquet(ranked.join(targets, "target_id").select(
+        "request_id", "rank", "target_id", "target_density", "restaurant_id", "name", "density", "distance_km",
+        "predicted_fare"), f"{out}/ranked")
+
+
+def run_full_refresh(spark: SparkSession, tables_dir: str, k: int = 1000, max_iter: int = 10) -> DataFrame:
+    """Write every output table; busyness comes from ``k`` hotspots fitted to the trips of this run."""
     out = run_folder(spark, "full_refresh")
     written: dict[str, DataFrame] = {}
 
@@ -56,6 +83,8 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored("endpoint_heat_grid", endpoints.endpoint_heat_grid(ends))
     stored("hourly_heat_grid", endpoints.hourly_heat_grid(ends), partition_by=["hour"])
 
+    centres = stored("hotspot_centres", hs.pooled_kmeans(ends, k, max_iter, SEED))
+
     # Catalogue, density and cuisine index.
     restaurants = write_parquet(
         cat.restaurant_rows(cat.current_records(load_table(spark, tables_dir, INSPECTIONS))),
@@ -64,8 +93,7 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     text.write_address_text(addresses, f"{out}/addresses_text")
     catalogue = stored("catalogue", cat.attach_coordinates(restaurants, load_table(spark, tables_dir, GEOCODES)))
     text.write_cuisine_index_text(cat.cuisine_index(catalogue), f"{out}/cuisine_index")
-    density = stored("restaurant_density",
-                     rec.restaurant_density(catalogue, load_table(spark, tables_dir, HOTSPOT_CENTRES)))
+    density = stored("restaurant_density", rec.restaurant_density(catalogue, centres))
     stored("cuisine_busyness", rec.cuisine_busyness(density))
 
     # Fare model and recommendations.

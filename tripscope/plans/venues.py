@@ -116,6 +116,14 @@ def run_suggest_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alternatives_with_user(spark, tables_dir, out).select(*rec.ALTERNATIVE_COLUMNS)
 
 
+def run_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each user request got its alternatives, or none."""
+    out = run_folder(spark, "request_outcomes")
+    catalogue = stored_catalogue(spark, tables_dir, out)
+    density = write_parquet(load_density(spark, tables_dir, catalogue), f"{out}/density")
+    return rec.request_outcomes(load_table(spark, tables_dir, USER_REQUESTS), catalogue, density)
+
+
 def run_candidate_fare_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "candidate_fare_requests")
     return rec.candidate_fare_requests(alternatives_with_user(spark, tables_dir, out))
