@@ -104,6 +104,19 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
+def test_approx_speed_quantiles_within_rank_error(spark, sf001):
+    speeds = {}
+    for r in trips.run_trip_measures(spark, sf001).select("slot", "speed").collect():
+        speeds.setdefault(r.slot, []).append(r.speed)
+    got = trips.run_approx_speed_quantiles(spark, sf001).collect()
+    assert {r.slot: r.trips for r in got} == {slot: len(xs) for slot, xs in speeds.items()}
+    for r in got:
+        xs, slack = speeds[r.slot], 0.01 * r.trips + 1
+        for q, v in ((0.5, r.speed_median), (0.9, r.speed_p90)):
+            assert v in xs
+            assert sum(x < v for x in xs) - slack <= q * len(xs) <= sum(x <= v for x in xs) + slack
+
+
 def test_sampled_profile_is_repeatable_and_bounded(spark):
     scale = tables_dir("sf0.1")
     a = trips.run_sampled_time_profile(spark, scale, fraction=0.05, seed=7).collect()
