@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck_for, tables_dir
 from tripscope.operators import hotspots as hs
+from tripscope.operators.recommend import RESTAURANT_DENSITY_SQL
 from tripscope.plans import hotspots as jobs
 
 
@@ -115,3 +116,19 @@ def test_hotspot_jobs_keep_their_laws(spark):
 def test_flows_match_sql(spark, scale):
     ref = duck_for(scale).execute(hs.HOTSPOT_FLOWS_SQL).fetchall()
     assert_same_rows(rows_of_spark(jobs.run_hotspot_flows(spark, tables_dir(scale))), ref)
+
+
+def test_density_refresh_uses_the_newest_centres(spark, sf001, tmp_path):
+    root = str(tmp_path / "centres")
+    jobs.run_hotspot_density_refresh(spark, sf001, k=50, max_iter=1, centres_root=root).collect()
+    found = jobs.run_hotspot_density_refresh(spark, sf001, k=600, max_iter=2, centres_root=root)
+    assert spark.read.parquet(root).select("version").distinct().count() == 2
+    centres = jobs.current_centres(spark, root).select("cluster_id", "lon", "lat").toPandas()
+    assert len(centres) == 600
+
+    con = duck_for("sf0.01")
+    con.execute("DROP VIEW hotspot_centres")
+    con.register("hotspot_centres", centres)
+    expected = con.execute(f"SELECT restaurant_id, density, busyness FROM ({RESTAURANT_DENSITY_SQL})").fetchall()
+    assert any(density for _, density, _ in expected)
+    assert_same_rows(rows_of_spark(found), expected)
