@@ -243,6 +243,17 @@ def test_licences_by_canonical_text(spark):
                      None: ("CC-BY-NC-4.0", ["CC-BY-NC-4.0"])}
 
 
+def test_licence_files_with_a_title(spark):
+    # Made-up copyright holders.
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 Someone\n\n" + LICENCES["MIT"]),
+            (2, "The ISC License (ISC)\n=====\n\nCopyright 2020 Someone\n\n" + LICENCES["ISC"]),
+            (3, "BSD 3-Clause License\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n\n" + LICENCES["BSD-3-Clause"]),
+            (4, "The BSD License\n\n" + LICENCES["BSD-2-Clause"]), (5, "MIT License\n\nand other words")]
+    found = {r.doc_id: (r.licence, r.notices) for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {1: ("MIT", ["MIT"]), 2: ("ISC", ["ISC"]), 3: ("BSD-3-Clause", ["BSD-3-Clause"]), 4: ("BSD-2-Clause", []),
+                     5: (None, ["MIT"])}
+
+
 def test_empty_tables(docs, labels):
     none = docs.limit(0)
     for result in (quality.score_quality(none, labels), languages.identify_language(none), language_model.score_texts(none),

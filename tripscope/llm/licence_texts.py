@@ -68,6 +68,19 @@ specific prior written permission.
 """ + _HOLDERS,
 }
 
+# Headings that copies of a text start with; the texts above begin below them.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "MIT License (Expat)", "Expat License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC License (ISCL)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "BSD Zero Clause License (0BSD)",
+             "Zero-Clause BSD (0BSD)", "BSD 0-Clause License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "2-Clause BSD License", "The 2-Clause BSD License",
+                     'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "3-Clause BSD License", "The 3-Clause BSD License",
+                     'BSD 3-Clause "New" or "Revised" License', "New BSD License", "The New BSD License",
+                     "Modified BSD License", "Revised BSD License", "BSD License", "The BSD License"],
+}
+
 NOTICES = [
     "Licensed under {}.", "Released under {}.", "Distributed under {}.", "Available under {}.",
     "This work is licensed under {}.", "This file is licensed under {}.", "This software is released under {}.",

@@ -7,12 +7,13 @@ documents are looked up, and every line, for notices that name a licence.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.licence_texts import LICENCES, NAMES, NOTICES
+from tripscope.llm.licence_texts import LICENCES, NAMES, NOTICES, TITLES
 from tripscope.sources.tables import load_table
 
 # Spellings that licence readers treat as equal.
@@ -36,10 +37,16 @@ def _whole(canonical_text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:
-    """``digest, known`` of licence texts, and of notices such as "Released under the ... License"."""
+    """``digest, known`` of licence texts, with and without a title, and of notices such as "Released under the ... License".
+
+    A title on its own is a notice too, unless several licences go by it.
+    """
     texts = list((texts or LICENCES).items())
+    texts += [(licence, f"{title}\n{text}") for licence, text in texts for title in TITLES.get(licence, [])]
+    uses = Counter(title for titles in TITLES.values() for title in titles)
+    titles = [(licence, title) for licence, titles in TITLES.items() for title in titles if uses[title] == 1]
     notices = [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
-    rows = spark.createDataFrame([*texts, *notices], "known string, text string")
+    rows = spark.createDataFrame([*texts, *titles, *notices], "known string, text string")
     return rows.select(_whole(canonical(F.col("text"))).alias("digest"), "known").dropDuplicates(["digest"])
 
 
