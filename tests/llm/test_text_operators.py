@@ -254,6 +254,27 @@ def test_licence_files_with_a_title(spark):
                      5: (None, ["MIT"])}
 
 
+def test_long_licences_and_file_headers(spark):
+    long = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    gnu = ("# it under the terms of the GNU {}General Public License as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    headers = {
+        "Apache-2.0": '// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this file',
+        "GPL-2.0": gnu.format("", 2), "GPL-3.0": gnu.format("", 3), "AGPL-3.0": gnu.format("Affero ", 3), "LGPL-3.0": gnu.format("Lesser ", 3),
+        "LGPL-2.1": " * modify it under the terms of the GNU Lesser General Public\n * License as published by the Free Software\n"
+                    " * Foundation; either\n * version 2.1 of the License, or (at your option) any later version.",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+    }
+    rows = [*((name, LICENCES[name].replace("\n", "\r\n")) for name in long), *((f"header {name}", text) for name, text in headers.items()),
+            ("terms", LICENCES["Apache-2.0"].split("   APPENDIX")[0])]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id bigint, text string")
+    found = {rows[r.doc_id][0]: r for r in licences.scan_licences(docs).collect()}
+    assert {name: found[name].licence for name in long} == {name: name for name in long}
+    assert found["terms"].licence == "Apache-2.0"
+    assert {name: (found[f"header {name}"].licence, found[f"header {name}"].notices) for name in headers} == {
+        name: (None, [name]) for name in headers}
+
+
 def test_empty_tables(docs, labels):
     none = docs.limit(0)
     for result in (quality.score_quality(none, labels), languages.identify_language(none), language_model.score_texts(none),

@@ -1,4 +1,9 @@
-"""Texts of short public licences by SPDX id, and the wording of notices that name one."""
+"""Texts of public licences by SPDX id, and the wording of notices that name one.
+
+Short texts stand here; long ones are the files of the folder ``licence_files``.
+"""
+
+from importlib.resources import files
 
 _PROVIDED = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -68,7 +73,13 @@ specific prior written permission.
 """ + _HOLDERS,
 }
 
-# Headings that copies of a text start with; the texts above begin below them.
+for _file in files(__package__).joinpath("licence_files").iterdir():
+    LICENCES[_file.name.removesuffix(".txt")] = _file.read_text("utf-8")
+
+# Long texts may stop here, without the advice on how to apply them.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# Headings that copies of a text start with; the short texts above begin below them.
 TITLES = {
     "MIT": ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "MIT License (Expat)", "Expat License"],
     "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC License (ISCL)", "The ISC License (ISC)"],
@@ -84,13 +95,27 @@ TITLES = {
 NOTICES = [
     "Licensed under {}.", "Released under {}.", "Distributed under {}.", "Available under {}.",
     "This work is licensed under {}.", "This file is licensed under {}.", "This software is released under {}.",
+    'Licensed under {} (the "License");', 'Licensed under {} (the "License")', 'Licensed under {} (the "License"); you may not',
 ]
 
+# What the standard file headers say of their licence, in canonical form. Line breaks may fall anywhere in it.
+_PUBLISHED = "general public license as published by the free software foundation either version"
+HEADERS = {
+    "gnu " + _PUBLISHED + " 2": "GPL-2.0",
+    "gnu " + _PUBLISHED + " 3": "GPL-3.0",
+    "gnu lesser " + _PUBLISHED + " 2 1": "LGPL-2.1",
+    "gnu lesser " + _PUBLISHED + " 3": "LGPL-3.0",
+    "gnu affero " + _PUBLISHED + " 3": "AGPL-3.0",
+    "subject to the terms of the mozilla public license v 2 0": "MPL-2.0",
+    "cc0 public domain dedication along with this software": "CC0-1.0",
+}
+
 NAMES = {
     "MIT": ["the MIT License", "the MIT licence terms"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2", "GPL-2.0"],
     "GPL-3.0": ["the GNU General Public License, version 3", "GPL-3.0"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],

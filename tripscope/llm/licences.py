@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.licence_texts import LICENCES, NAMES, NOTICES, TITLES
+from tripscope.llm.licence_texts import END_OF_TERMS, HEADERS, LICENCES, NAMES, NOTICES, TITLES
 from tripscope.sources.tables import load_table
 
 # Spellings that licence readers treat as equal.
@@ -32,21 +32,28 @@ def canonical(text: Column) -> Column:
     return F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
 
 
+def _with_header_lines(canonical_text: Column) -> Column:
+    """Put what a standard file header says of its licence on a line of its own."""
+    return reduce(lambda t, words: F.regexp_replace(t, words.replace(" ", r"\s+") + r"\b", f"\n{words}\n"), HEADERS, canonical_text)
+
+
 def _whole(canonical_text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(canonical_text, r"\s+", " ")), 256)
 
 
 def known_licences(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:
-    """``digest, known`` of licence texts, with and without a title, and of notices such as "Released under the ... License".
+    """``digest, known`` of licence texts, with and without a title, of notices such as "Released under the ... License", and of file headers.
 
     A title on its own is a notice too, unless several licences go by it.
     """
     texts = list((texts or LICENCES).items())
+    texts += [(licence, text[:text.index(END_OF_TERMS) + len(END_OF_TERMS)]) for licence, text in texts if END_OF_TERMS in text]
     texts += [(licence, f"{title}\n{text}") for licence, text in texts for title in TITLES.get(licence, [])]
     uses = Counter(title for titles in TITLES.values() for title in titles)
     titles = [(licence, title) for licence, titles in TITLES.items() for title in titles if uses[title] == 1]
     notices = [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
-    rows = spark.createDataFrame([*texts, *titles, *notices], "known string, text string")
+    headers = [(licence, words) for words, licence in HEADERS.items()]
+    rows = spark.createDataFrame([*texts, *titles, *notices, *headers], "known string, text string")
     return rows.select(_whole(canonical(F.col("text"))).alias("digest"), "known").dropDuplicates(["digest"])
 
 
@@ -59,7 +66,7 @@ def scan_licences(docs: DataFrame, texts: dict[str, str] | None = None) -> DataF
     """
     known = F.broadcast(known_licences(docs.sparkSession, texts))  # a row for each known text
     plain = docs.select("doc_id", canonical(F.coalesce("text", F.lit(""))).alias("plain"))
-    lines = (plain.select("doc_id", F.explode(F.array_distinct(F.split("plain", "\n"))).alias("line"))
+    lines = (plain.select("doc_id", F.explode(F.array_distinct(F.split(_with_header_lines(F.col("plain")), "\n"))).alias("line"))
              .where("trim(line) <> ''").select("doc_id", F.sha2(F.trim("line"), 256).alias("digest")))
     named = (lines.join(known, "digest").groupBy(F.col("doc_id").alias("named_id"))
              .agg(F.array_sort(F.collect_set("known")).alias("notices")))
