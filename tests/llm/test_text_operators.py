@@ -150,6 +150,13 @@ def test_near_duplicates_equal_brute_force(spark, corpus):
     assert len(kept) == len(set(label))
 
 
+def test_different_texts_stay_without_an_id_or_with_the_same(spark):
+    texts = [f"{word} " * 3 + "and some more words of its own " + word for word in ("red", "green", "blue", "white")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    kept = jaccard.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])])
+
+
 def test_mix_meets_every_target(docs, corpus):
     found = mixing.mix_shares(docs, bin_rows=7).collect()
     again = mixing.mix_shares(docs.repartition(5), bin_rows=7).collect()

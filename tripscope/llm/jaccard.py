@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm import textblocks as tb
@@ -57,8 +57,17 @@ def set_digests(sets: list[np.ndarray]) -> pa.Array:
     return pa.array(digest, mask=size == 0)
 
 
+def _id() -> Column:
+    return F.coalesce("doc_id", F.lit(-1))
+
+
+def _text_key() -> Column:
+    """Tells apart texts that share an id or have none."""
+    return F.xxhash64("text")
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, a digest of the document's shingle set (null if it has none) and the set's sketch."""
+    """``doc_id, text_key``, a digest of the document's shingle set (null if it has none) and the set's sketch."""
     def sketch(batches):
         for block in tb.blocks(batches):
             sets = shingle_sets(block.column("text"), words)
@@ -71,11 +80,12 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                     least[full, k] = np.minimum.reduceat(flat * order, heads) >> np.uint64(32)
             values = pa.array(least.view(np.int32).ravel())
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), set_digests(sets),
+                [block.column("doc_id"), block.column("text_key"), set_digests(sets),
                  pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH, values)],
-                ["doc_id", "node", "sketch"])
+                ["doc_id", "text_key", "node", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id bigint, node bigint, sketch array<int>")
+    return docs.select("doc_id", "text", _text_key().alias("text_key")).mapInArrow(
+        sketch, "doc_id bigint, text_key bigint, node bigint, sketch array<int>")
 
 
 def _buckets(classes: DataFrame, runs: int, small: int) -> DataFrame:
@@ -162,13 +172,9 @@ def _with_node(docs: DataFrame, words: int, shingles: bool = False) -> DataFrame
     return docs.mapInArrow(add, schema)
 
 
-def _id():
-    return F.coalesce("doc_id", F.lit(-1))
-
-
 def _join(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.999, small: int = 128,
           block_rows: int = 512) -> tuple[DataFrame, DataFrame]:
-    """``doc_id, node`` of every document, and ``node, least_id, class_id, n_links`` of every distinct shingle set."""
+    """``doc_id, node`` of every document, and ``node, component, least_id, class_id, n_links`` of every distinct shingle set."""
     folder = run_folder(docs.sparkSession, "near-duplicates")
     sketched = write_parquet(_sketches(docs, words), f"{folder}/sketches")
     filled = sketched.where("node IS NOT NULL")
@@ -186,9 +192,10 @@ def _join(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall: float
     chosen = groups.join(sizes, "component").join(classes.drop("sketch"), "node")
     # One document stands for each class; its text is read again for its set.
     first = filled.join(chosen, "node").where(F.col("doc_id").eqNullSafe(F.col("least_id"))).select(
-        "doc_id", "node", "component", "size", "copies").dropDuplicates(["node"])
-    texts = docs.select(_id().alias("id"), "text").join(first.withColumn("id", _id()).drop("doc_id"), "id")
-    texts = _with_node(texts, words, shingles=True).where("text_node = node")  # ids may repeat with other texts
+        "doc_id", "text_key", "node", "component", "size", "copies").dropDuplicates(["node"])
+    texts = docs.select(_id().alias("id"), _text_key().alias("text_key"), "text").join(
+        first.withColumn("id", _id()).drop("doc_id"), ["id", "text_key"])
+    texts = _with_node(texts, words, shingles=True).where("text_node = node")
     members = block_pairs(texts, "component", "size", "node", block_rows)
     links = write_parquet(_verify(members, words, threshold), f"{folder}/links")
 
@@ -198,7 +205,7 @@ def _join(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall: float
         "component", F.coalesce("component", "node"))
     ids = found.groupBy("component").agg(F.min("least_id").alias("class_id"))
     return sketched.select("doc_id", "node"), found.join(ids, "component").select(
-        "node", "least_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "node", "component", "least_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, **options) -> DataFrame:
@@ -221,10 +228,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, **options) -> DataFrame:
 def one_of_each(docs: DataFrame, words: int = 5, **options) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each class the document with the smallest id stays.
 
-    Texts without words all stay.
+    Different texts stay even if they share an id or have none. Texts without words all stay.
     """
     _, sets = _join(docs, words, **options)
-    first = sets.where(F.col("least_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("node").alias("text_node"))
+    first = sets.where(F.col("least_id").eqNullSafe(F.col("class_id"))).groupBy("component", "class_id").agg(
+        F.min("node").alias("text_node"))
     first = first.select(F.coalesce("class_id", F.lit(-1)).alias("id"), "text_node")
     rows = _with_node(docs.select(_id().alias("id"), "text", F.struct(*docs.columns).alias("document")), words)
     stay = rows.join(first, ["id", "text_node"]).dropDuplicates(["id", "text_node"])
