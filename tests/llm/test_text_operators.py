@@ -184,6 +184,15 @@ def test_mix_meets_every_target(docs, corpus):
     assert all(abs(mixed[r.doc_id] * r["size"] - r.taken) <= r["size"] / 2 for r in found if r.doc_id not in (None, 902))
 
 
+@pytest.mark.parametrize("copies, room", [(3, 13), (40, 217)])
+def test_mix_cut_at_a_repeated_row(spark, copies, room):
+    docs = spark.createDataFrame([(1, "ten words " * 5, "a")] * copies, "doc_id bigint, text string, source string").repartition(4)
+    options = {"weights": (1,), "share": room / (10 * copies)}
+    taken = sorted((r.taken for r in mixing.mix_shares(docs, **options).collect()), reverse=True)
+    assert taken == [10] * (room // 10) + [room % 10] + [0] * (copies - room // 10 - 1)
+    assert mixing.mixed_documents(docs, **options).count() == round(room / 10)
+
+
 def test_pieces_decode_to_the_text(docs, corpus):
     encoded = pieces.encode_documents(docs).collect()
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))

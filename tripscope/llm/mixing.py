@@ -58,16 +58,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``size`` in words and its hash-random ``key``."""
+    """Add each document's ``size`` in words and its hash-random ``key``; a text without an id is its own id."""
     sized = docs.withColumn("size", word_count())
-    return sized.withColumn("key", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 1))
+    return sized.withColumn("key", F.shiftrightunsigned(F.xxhash64(
+        F.lit(seed), F.coalesce("doc_id", F.xxhash64("text")), "size"), 1))
 
 
 def source_cuts(sized: DataFrame, bin_rows: int = 20_000, **options) -> DataFrame:
     """Where the mix cuts each source, from rows ``source, size, key``.
 
     ``epochs`` whole passes go into the mix, then all documents with keys below
-    ``cut``, and ``part`` words of the document at the cut.
+    ``cut``, and ``part`` words of the document at the cut, or of all its ``copies``.
     """
     bins = max(1, sized.count() // bin_rows)
     sized = sized.withColumn("bin", F.shiftright(F.shiftright("key", 63 - _BIN_BITS) * bins, _BIN_BITS))
@@ -86,20 +87,41 @@ def source_cuts(sized: DataFrame, bin_rows: int = 20_000, **options) -> DataFram
     running = Window.partitionBy("source", "bin").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     cuts = (sized.select("source", "bin", "key", "size")
             .join(ends, F.col("source").eqNullSafe(F.col("bin_source")) & (F.col("bin") == F.col("bin_no")))
+            .groupBy("source", "bin", "key", "bin_source", "room").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
             .withColumn("upto", F.sum("size").over(running)).where("upto > room")
-            .groupBy("bin_source").agg(F.min(F.struct("key", (F.col("room") - F.col("upto") + F.col("size")).alias("part"))).alias("cut")))
+            .groupBy("bin_source").agg(F.min(F.struct(
+                "key", (F.col("room") - F.col("upto") + F.col("size")).alias("part"), "copies")).alias("cut")))
     return targets.join(cuts, F.col("source").eqNullSafe(F.col("bin_source")), "left").select(
         F.col("source").alias("cut_source"), "source_size", "target", "epochs",
-        F.coalesce("cut.key", F.lit(0)).alias("cut"), F.coalesce("cut.part", F.lit(0)).alias("part"))
+        F.coalesce("cut.key", F.lit(0)).alias("cut"), F.coalesce("cut.part", F.lit(0)).alias("part"),
+        F.coalesce("cut.copies", F.lit(0)).alias("copies"))
 
 
 def _cut(sized: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Give every document its source's cut, and the words of it that the last, partial pass takes."""
+    """Give every document its source's cut, and the words of it that the last, partial pass takes.
+
+    Copies of the document at the cut are taken one after the other.
+    """
+    repeated = not cuts.where("copies > 1").isEmpty()
     if row_count_at_most(cuts, BROADCAST_SOURCES):
         cuts = F.broadcast(cuts)
-    return sized.join(cuts, F.col("source").eqNullSafe(F.col("cut_source"))).withColumn(
+    found = sized.join(cuts, F.col("source").eqNullSafe(F.col("cut_source"))).withColumn(
         "last", F.when(F.col("key") < F.col("cut"), F.col("size"))
         .when(F.col("key") == F.col("cut"), F.least("part", "size")).otherwise(0)).drop("cut_source")
+    if not repeated:
+        return found
+    at_cut = (F.col("key") == F.col("cut")) & (F.col("copies") > 1)
+    # Stored copies keep their places. They are numbered slice by slice, so that any number of them spreads over tasks.
+    folder = run_folder(sized.sparkSession, "mixing-copies")
+    copies = write_parquet(found.where(at_cut).withColumn("place", F.monotonically_increasing_id()), folder + "/copies")
+    copies = copies.withColumn("slice", F.shiftright("place", 33))
+    before = Window.partitionBy("of").orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (copies.groupBy(F.col("source").alias("of"), F.col("slice").alias("part_no")).agg(F.count("*").alias("n"))
+              .withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"))
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy("source", "slice").orderBy("place")) - 1
+    numbered = copies.join(slices, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part_no"))).withColumn(
+        "last", F.greatest(F.lit(0), F.least("size", F.col("part") - number * F.col("size"))))
+    return found.where(~at_cut).unionByName(numbered.select(found.columns))
 
 
 def _plan(docs: DataFrame, seed: int, options: dict) -> tuple[DataFrame, DataFrame]:
@@ -112,8 +134,9 @@ def mix_shares(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """How many words of every document the mix takes: ``doc_id, size, source_size, target, taken``.
 
     Null texts and texts without words have size 0 and are never taken. A null
-    source is a source of its own. The mix depends on ids, sizes and sources alone:
-    reruns agree, and repeated rows are treated alike.
+    source is a source of its own. The mix depends on ids, sizes and sources alone, and
+    on texts without an id: reruns agree. If a source's cut falls on a repeated row, its
+    copies are taken one after the other, up to the cut.
     """
     return _cut(*_plan(docs, seed, options)).select(
         "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("last")).alias("taken"))
@@ -128,7 +151,7 @@ def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("document"))
     _, cuts = _plan(docs, seed, options)
     copies = F.col("epochs") + ((F.col("size") > 0) & (F.col("last") * 2 >= F.col("size"))).cast("long")
-    return (_cut(_sized(rows, seed), cuts).where("size > 0")
+    return (_cut(_sized(rows, seed).drop("text"), cuts).where("size > 0")
             .select("document", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("copy"))
             .select("document.*"))
 
