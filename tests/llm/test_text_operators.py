@@ -78,6 +78,13 @@ def test_languages_of_held_out_documents(docs, corpus):
             assert row.lang_pred == truth[doc_id] and 0 < row.score <= 1
 
 
+def test_every_label_is_learned(spark):
+    rows = [(i, chr(0x4E00 + i) * 20, f"label {i}") for i in range(1400)]  # made-up languages of one letter each
+    found = languages.identify_language(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    learned = [r for r in found if not r.held_out]
+    assert len(learned) > 1000 and all(r.lang_pred == f"label {r.doc_id}" for r in learned)
+
+
 def test_identified_documents_keep_other_columns(docs):
     kept = languages.identified_documents(docs.selectExpr("*", "'x' AS letters", "1 AS score"))
     assert kept.columns == [*docs.columns, "letters", "score"]

@@ -77,20 +77,16 @@ def held_out(folds: int = 5, fold: int = 0) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def train(docs: DataFrame, docs_per_language: int = 4000, languages: int = 1000) -> dict[str, tuple[np.ndarray, float]]:
+def train(docs: DataFrame, docs_per_language: int = 4000) -> dict[str, tuple[np.ndarray, float]]:
     """Unit prototypes by language, from labelled documents outside the held-out fold.
 
     With each comes its affinity: the mean product of a training text's trigrams with it.
 
     At most about ``docs_per_language`` documents, chosen by a hash of their id,
-    teach each of the ``languages`` most frequent labels, so the model's size and
-    the work of training have a bound.
+    teach each label, so the work of training has a bound for each.
     """
     known = docs.where(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "text", "lang")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
-    if not counts:
-        return {}
-    share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], min(1.0, docs_per_language / row["count"]))))
+    counts = F.broadcast(known.groupBy("lang").count())  # far smaller than the prototypes, which every task holds
     chance = F.pmod(F.xxhash64(F.lit("language"), F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
 
     def bundle(batches):
@@ -103,7 +99,7 @@ def train(docs: DataFrame, docs_per_language: int = 4000, languages: int = 1000)
             np.add.at(sums, which, vectors)
             yield pa.RecordBatch.from_pydict({"lang": names.tolist(), "vector": list(sums)})
 
-    sums = (known.where(chance < F.try_element_at(share, F.col("lang")))
+    sums = (known.join(counts, "lang").where(chance < docs_per_language / F.col("count")).select("doc_id", "text", "lang")
             .mapInArrow(bundle, "lang string, vector array<double>")
             .groupBy("lang").agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector")))
     found = {r["lang"]: np.array(r["vector"]) for r in sums.collect()}
