@@ -165,7 +165,7 @@ def _aligned(rows):
 
 
 def test_alignment_equals_loops_over_bytes(docs, rows, monkeypatch):
-    monkeypatch.setattr(alignment.tb, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(alignment, "_BLOCK_BYTES", 3000)
     assert Counter(map(tuple, alignment.align_tokens(docs).collect())) == _aligned(rows)
 
 

@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -30,10 +31,10 @@ from tripscope.session import run_folder
 from tripscope.sources.sinks import write_parquet
 from tripscope.sources.tables import load_table
 
-_DOC = "doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string"
-_BLOCK = f"block bigint, docs array<struct<{_DOC}>>, links array<int>, pairs array<struct<a: int, b: int, docs: bigint>>"
-_RESULT = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
-           "groups_sha256 string")
+_BLOCK_BYTES = 1 << 19
+_DOC = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
+_BLOCK = f"block bigint, {_DOC}, links array<int>, pairs array<struct<a: int, b: int, docs: bigint>>"
+_RESULT = _DOC.replace("groups_sha256", "n_best bigint, count_sum bigint, groups_sha256")
 # How byte-level BPEs split a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MARKS = [",", "|", ";", ""]  # within a group, after its first tokenizer's tokens, after the group, at the end
@@ -123,7 +124,8 @@ def _written_groups(ends: pa.Table, doc: np.ndarray, group: np.ndarray, texts: i
     return [hashlib.sha256(text.as_buffer()).hexdigest() if text.as_py() else "" for text in written]
 
 
-def _align(block: pa.RecordBatch, first, second, marks: pa.Array, number: int) -> pa.RecordBatch:
+def _align(block: pa.RecordBatch, first, second, marks: pa.Array, number: int) -> Iterator[pa.RecordBatch]:
+    """A row for each document, whose links are places in the block's list of pairs; and a row with that list."""
     texts = pc.fill_null(block.column("text"), "").to_pylist()
     tokens = [tokenizer.encode(texts) for tokenizer in (first, second)]
     spaced = pa.array([b" " + text.encode() for text in texts], pa.binary())
@@ -143,31 +145,37 @@ def _align(block: pa.RecordBatch, first, second, marks: pa.Array, number: int) -
                                                  pc.fill_null_backward(ends.column("b")).cast("int64"))})
     held = links.group_by(["doc", "pair"], use_threads=False).aggregate([]).group_by("pair", use_threads=False).aggregate([("pair", "count")])
     pair = held.column("pair").combine_chunks()
-    counts = [pc.list_value_length(x).to_numpy().astype(np.int64) for x in (a, b)]
-    docs = pa.StructArray.from_arrays(
-        [block.column("doc_id"), *map(pa.array, counts), pa.array(np.bincount(doc, cut, len(texts)).astype(np.int64)),
-         pa.array(np.bincount(doc, minlength=len(texts))), pa.array(digests, pa.string())],
-        ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
+    places = pc.index_in(links.column("pair").combine_chunks(), value_set=pair)
+    n_links = np.bincount(doc, minlength=len(texts))
     pairs = pa.StructArray.from_arrays(
         [pc.shift_right(pair, 32).cast("int32"), pc.bit_wise_and(pair, 2**32 - 1).cast("int32"), held.column("pair_count").combine_chunks()],
         ["a", "b", "docs"])
-    places = pc.index_in(links.column("pair").combine_chunks(), value_set=pair)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (docs, places, pairs))],
-        ["block", "docs", "links", "pairs"])
+    schema = pa.schema([(name, pa.string() if name == "groups_sha256" else pa.int64()) for name in ("block", *_names(_DOC))]
+                       + [("links", pa.list_(pa.int32())), ("pairs", pa.list_(pairs.type))])
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(texts), number)), block.column("doc_id"), *(pc.list_value_length(x).cast("int64") for x in (a, b)),
+         pa.array(np.bincount(doc, cut, len(texts)).astype(np.int64)), pa.array(n_links), pa.array(digests, pa.string()),
+         pa.ListArray.from_arrays(pa.array(np.cumsum(np.r_[0, n_links]), pa.int32()), places), pa.nulls(len(texts), schema.field("pairs").type)],
+        schema=schema)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([number]), *(pa.nulls(1, field.type) for field in list(schema)[1:-1]), pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), pairs)],
+        schema=schema)
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
 def _sum_up(block: pa.Table, counts: pa.Table) -> pa.Table:
     """Look up the corpus-wide counts of a block's links and add them up for each document."""
-    docs = block.column("docs").combine_chunks().flatten()
-    links = block.column("links").combine_chunks().flatten().to_numpy()
+    links = pc.list_flatten(block.column("links")).to_numpy()
     place = counts.column("place").to_numpy()
     known, best = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
     known[place], best[place] = counts.column("known").to_numpy(), counts.column("best").to_numpy()
-    ends = np.cumsum(np.r_[0, docs.field("n_links").to_numpy()])
-    totals = {name: pa.array(np.diff(np.r_[0, np.cumsum(values[links])][ends])) for name, values in (("n_best", best), ("count_sum", known))}
-    fields = {name: docs.field(name) for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")} | totals
-    return pa.table({column.split()[0]: fields[column.split()[0]] for column in _RESULT.split(", ")})
+    ends = np.cumsum(np.r_[0, block.column("n_links").to_numpy()])
+    for name, values in (("n_best", best), ("count_sum", known)):
+        block = block.append_column(name, pa.array(np.diff(np.r_[0, np.cumsum(values[links])][ends])))
+    return block.select(_names(_RESULT))
 
 
 def align_tokens(docs: DataFrame, first_path: str | None = None, second_path: str | None = None) -> DataFrame:
@@ -193,17 +201,18 @@ def align_tokens(docs: DataFrame, first_path: str | None = None, second_path: st
         first, second = ByteTokens(files.value[0]), PieceTokens(files.value[1])
         marks = pa.array([f"{i}{mark}" for i in range(max(len(first.token_bytes), len(second.token_bytes))) for mark in _MARKS])
         task = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(tb.blocks(batches, target=tb.BLOCK_BYTES)):
-            yield _align(block, first, second, marks, task + number)
+        for number, block in enumerate(tb.blocks(batches, target=_BLOCK_BYTES)):
+            yield from _align(block, first, second, marks, task + number)
+            pa.default_memory_pool().release_unused()
 
     blocks = write_parquet(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _BLOCK), f"{folder}/blocks")
-    met = blocks.select("block", F.posexplode("pairs").alias("place", "pair")).select(F.col("block").alias("owner"), "place", "pair.*")
+    met = blocks.where("pairs IS NOT NULL").select("block", F.posexplode("pairs").alias("place", "pair")).select(F.col("block").alias("owner"), "place", "pair.*")
     pairs = met.groupBy("a", "b").agg(F.sum("docs").alias("known"))
     # A token meets at most as many others as the second vocabulary has.
     most = F.max("known").over(Window.partitionBy("a"))
     pairs = write_parquet(pairs.withColumn("best", (F.col("known") == most).cast("int")), f"{folder}/pairs")
     counts = met.join(pairs, ["a", "b"]).select("owner", "place", "known", "best")
-    return (blocks.select("block", "docs", "links").groupBy("block").cogroup(counts.groupBy("owner"))
+    return (blocks.where("pairs IS NULL").drop("pairs").groupBy("block").cogroup(counts.groupBy("owner"))
             .applyInArrow(_sum_up, _RESULT))
 
 
