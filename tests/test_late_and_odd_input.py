@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.temporal import parse_trip_time
 from tripscope.operators import catalogue as cat
-from tripscope.operators import fares, hotspots, ingest
+from tripscope.operators import deliveries, fares, hotspots, ingest
 from tripscope.operators.cleaning import clean_trips
 from tripscope.plans import fares as fare_jobs
 from tripscope.plans import incremental
@@ -101,6 +101,23 @@ def test_upsert_takes_backfilled_and_changed_years(spark, sf001, tmp_path):
     assert resumed.select(*fresh.columns).exceptAll(fresh).count() == 0
 
 
+def test_undated_inspections_come_last(spark, sf001, tmp_path):
+    dated = load_table(spark, sf001, "inspections").filter("grade IS NOT NULL AND phone IS NOT NULL AND cuisine IS NOT NULL").limit(50)
+    undated = dated.withColumn("inspection_date", F.lit(None).cast("date")).withColumn("name", F.lit("undated"))
+    alone = undated.limit(1).withColumn("restaurant_id", F.lit("new"))
+    rows = dated.union(undated).union(alone)
+    found = incremental.upsert_by_year(spark, rows, f"{tmp_path}/state").select("restaurant_id", "best.name").collect()
+    assert {r.restaurant_id for r in found if r.name == "undated"} == {"new"} and len(found) > 1
+    assert sorted(found) == sorted(cat.current_records(rows).select("restaurant_id", "best.name").collect())
+
+
+def test_a_file_of_resent_trips_has_a_row(spark, sf001):
+    trips = load_table(spark, sf001, "taxi_trips").limit(20)
+    resent = trips.withColumn("source_file", F.lit("yellow_2099_01.csv"))
+    found = {r.source_file: r.trips for r in deliveries.late_arrivals(trips.union(resent)).collect()}
+    assert found.pop("yellow_2099_01.csv") == 0 and sum(found.values()) == trips.select("trip_id").distinct().count()
+
+
 def test_similar_file_names_stay_apart():
     assert len({incremental._safe(n) for n in ("trips 1.csv", "trips_1.csv", "trips_20_1.csv", "trips/1.csv")}) == 4
 

@@ -36,11 +36,12 @@ def preference_key() -> F.Column:
     """Smaller is preferred: graded rows, then the latest date, then the fields.
 
     Struct ordering compares field by field, NULL first and text by code
-    point, which is exactly the tie-break the catalogue promises.
+    point, which is exactly the tie-break the catalogue promises. Undated
+    rows come after all dated ones.
     """
     return F.struct(
         F.when(is_blank("grade"), F.lit(1)).otherwise(F.lit(0)).alias("ungraded"),
-        (-F.unix_date("inspection_date")).alias("newest"),
+        F.coalesce(-F.unix_date("inspection_date"), F.lit(2**31 - 1)).alias("newest"),
         *[F.col(c) for c in RECORD_FIELDS],
     )
 

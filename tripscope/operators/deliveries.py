@@ -41,10 +41,10 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 
     Each distinct trip counts once, under the first file by name that holds it.
     """
-    files = delivery_files(raw)
-    t = first_deliveries(raw, files, "pickup_ts").join(
-        F.broadcast(files.withColumn("month_start", file_month_start())), "file_no"
-    ).withColumn("next_month", F.col("month_start") + F.expr("INTERVAL 1 MONTH"))
+    files = delivery_files(raw).withColumn("month_start", file_month_start()).withColumn(
+        "next_month", F.col("month_start") + F.expr("INTERVAL 1 MONTH"))
+    # From the left, so that a file of resent trips only has a row too.
+    t = files.join(first_deliveries(raw, files.select("source_file", "file_no"), "pickup_ts"), "file_no", "left")
     late = F.col("pickup_ts") < F.col("month_start")
     early = F.col("pickup_ts") >= F.col("next_month")
     seconds_late = wall_clock_seconds("month_start") - wall_clock_seconds("pickup_ts")
@@ -52,7 +52,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     return (
         t.groupBy("source_file")
         .agg(
-            F.count(F.lit(1)).alias("trips"),
+            F.count("trip_id").alias("trips"),
             F.count(F.when(late, 1)).alias("late"),
             F.count(F.when(early, 1)).alias("early"),
             F.max(F.when(late, late_days)).alias("max_late_days"),
@@ -100,9 +100,9 @@ WITH t AS (
   SELECT *, make_timestamp(CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 1) AS INTEGER),
                            CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 2) AS INTEGER),
                            1, 0, 0, 0) AS month_start
-  FROM t
+  FROM (SELECT DISTINCT source_file FROM taxi_trips) LEFT JOIN t USING (source_file)
 )
-SELECT source_file, CAST(count(*) AS BIGINT) AS trips,
+SELECT source_file, CAST(count(trip_id) AS BIGINT) AS trips,
        CAST(count(*) FILTER (WHERE pickup_ts < month_start) AS BIGINT) AS late,
        CAST(count(*) FILTER (WHERE pickup_ts >= month_start + INTERVAL 1 MONTH) AS BIGINT) AS early,
        CAST(max(CASE WHEN pickup_ts < month_start

@@ -122,6 +122,30 @@ def centre_heat_grid(centres: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) ->
     )
 
 
+def smoothed_heat_map(endpoints: DataFrame, cell_deg: float = 0.001, reach: int = 3, levels: int = 5) -> DataFrame:
+    """Intensity per cell and zoom level, each endpoint spread over its surroundings.
+
+    An endpoint gives the cells around its own up to ``reach`` away a share that falls
+    with the distance in rows and in columns. Cells are counted first and then spread
+    along columns and rows in turn, so a cell sends two short lists rather than a square.
+    Whole numbers are added up until the last step, so the order of rows changes nothing.
+    On each further level a cell covers two by two cells of the one before.
+    """
+    offsets = F.array(*[F.struct(F.lit(i).alias("by"), F.lit(reach + 1 - abs(i)).alias("weight")) for i in range(-reach, reach + 1)])
+
+    def spread(cells: DataFrame, axis: str) -> DataFrame:
+        other = "cell_lon" if axis == "cell_lat" else "cell_lat"
+        return (cells.select(other, axis, "n", F.inline(offsets))
+                .groupBy((F.col(axis) + F.col("by")).alias(axis), other).agg(F.sum(F.col("n") * F.col("weight")).alias("n")))
+
+    counted = endpoints.groupBy(grid_cell("lat", cell_deg).alias("cell_lat"), grid_cell("lon", cell_deg).alias("cell_lon")).agg(
+        F.count(F.lit(1)).alias("n"))
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
+    zoomed = spread(spread(counted, "cell_lat"), "cell_lon").select(level, "cell_lat", "cell_lon", "n")
+    halved = [F.expr(f"shiftright({c}, level)").alias(c) for c in ("cell_lat", "cell_lon")]
+    return zoomed.groupBy("level", *halved).agg((F.sum("n") / float((reach + 1) ** 4)).alias("intensity"))
+
+
 # Reference SQL (DuckDB) for trip endpoints, given a CTE named clean.
 _TRIP_ENDPOINTS_BODY = """
 SELECT trip_id, kind, ts, upper(dayname(ts)) AS weekday,
@@ -171,6 +195,19 @@ SELECT hour, CAST(floor(lat / 0.005e0) AS BIGINT) AS cell_lat, CAST(floor(lon /
 FROM endpoints GROUP BY 1, 2, 3
 """
 
+# Reference SQL (DuckDB) for the smoothed heat map (cells of 0.001 degrees, levels 0 to 5), given endpoints.
+_SMOOTHED_HEAT_MAP_BODY = """
+WITH RECURSIVE maps AS (
+  SELECT 0 AS level, CAST(floor(lat / 0.001e0) AS BIGINT) + i AS cell_lat, CAST(floor(lon / 0.001e0) AS BIGINT) + j AS cell_lon,
+         sum((4 - abs(i)) * (4 - abs(j)) / 256e0) AS intensity
+  FROM endpoints, range(-3, 4) a(i), range(-3, 4) b(j) GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT level + 1, CAST(floor(cell_lat / 2e0) AS BIGINT), CAST(floor(cell_lon / 2e0) AS BIGINT), sum(intensity)
+  FROM maps WHERE level < 5 GROUP BY 1, 2, 3
+)
+SELECT level, cell_lat, cell_lon, intensity FROM maps
+"""
+
 # Reference SQL (DuckDB) for the hotspot centre grid (cell 0.005).
 CENTRE_HEAT_GRID_SQL = """
 SELECT CAST(floor(lat / 0.005e0) AS BIGINT) AS cell_lat, CAST(floor(lon / 0.005e0) AS BIGINT) AS cell_lon,
@@ -186,3 +223,4 @@ ENDPOINT_GROUPS_SQL = with_views(_ENDPOINT_GROUPS_BODY, **_ENDPOINT_VIEWS)
 DROPOFFS_BY_HOUR_SQL = with_views(_DROPOFFS_BY_HOUR_BODY, clean=CLEAN_TRIPS_SQL)
 ENDPOINT_HEAT_GRID_SQL = with_views(_ENDPOINT_HEAT_GRID_BODY, **_ENDPOINT_VIEWS)
 HOURLY_HEAT_GRID_SQL = with_views(_HOURLY_HEAT_GRID_BODY, **_ENDPOINT_VIEWS)
+SMOOTHED_HEAT_MAP_SQL = with_views(_SMOOTHED_HEAT_MAP_BODY, **_ENDPOINT_VIEWS)

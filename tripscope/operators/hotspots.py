@@ -21,19 +21,20 @@ from __future__ import annotations
 
 from functools import reduce
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripscope.functions.temporal import wall_clock_seconds
 from tripscope.operators.cleaning import CLEAN_TRIPS_SQL
+from tripscope.operators.nearest_centre import with_nearest_centres
 from tripscope.sqltext import with_views
 
 # Points assigned per numpy block; bounds the distance matrix to block x k doubles.
@@ -75,34 +76,14 @@ def pooled_kmeans(points: DataFrame, k: int, max_iter: int, seed: int,
         assembled.unpersist()
 
 
-def nearest_centre(centres: DataFrame) -> Callable[[str, str], Column]:
-    """A function of a point's lon and lat that gives the cluster_id of its nearest centre.
-
-    Distance is that of the clustering, in raw degrees; ties go to the smaller
-    cluster_id. The centres, k rows of a fit, go to every task.
-    """
-    table = centres.select("cluster_id", "lon", "lat").dropna().toPandas().sort_values("cluster_id")
-    shared = centres.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("cluster_id", "lon", "lat")))
-
-    def nearest(lon: pd.Series, lat: pd.Series) -> pd.Series:
-        ids, x, y = shared.value
-        if not len(ids):
-            return pd.Series([None] * len(lon), dtype="Int32")
-        lons, lats = lon.to_numpy()[:, None], lat.to_numpy()[:, None]
-        found = [((lons[i:i + _BLOCK] - x) ** 2 + (lats[i:i + _BLOCK] - y) ** 2).argmin(1) for i in range(0, len(lon), _BLOCK)]
-        return pd.Series(ids[np.concatenate(found)] if found else [], dtype="Int32")
-
-    return F.pandas_udf(nearest, "int")
-
-
 def hotspot_flows(clean: DataFrame, centres: DataFrame) -> DataFrame:
     """Trips, mean fare and mean duration from each centre to each other; no centres, no flows."""
-    nearest = nearest_centre(centres)
+    ends = {"pickup_cluster": ("pickup_lon", "pickup_lat"), "dropoff_cluster": ("dropoff_lon", "dropoff_lat")}
+    trips = clean.select(
+        *[c for pair in ends.values() for c in pair], "fare",
+        (wall_clock_seconds("dropoff_ts") - wall_clock_seconds("pickup_ts")).alias("seconds"))
     return (
-        clean.select(nearest("pickup_lon", "pickup_lat").alias("pickup_cluster"),
-                     nearest("dropoff_lon", "dropoff_lat").alias("dropoff_cluster"),
-                     "fare", (wall_clock_seconds("dropoff_ts") - wall_clock_seconds("pickup_ts")).alias("seconds"))
-        .filter(F.col("pickup_cluster").isNotNull())
+        with_nearest_centres(trips, centres, ends)
         .groupBy("pickup_cluster", "dropoff_cluster")
         .agg(F.count(F.lit(1)).alias("trip_count"), F.avg("fare").alias("avg_fare"),
              (F.avg("seconds") / 3600).alias("avg_duration_h"))

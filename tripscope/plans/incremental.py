@@ -114,12 +114,12 @@ def upsert_by_year(spark: SparkSession, inspections: DataFrame, state_dir: str,
 
     After each batch a full snapshot of current records is committed, named by its
     place, the year and a digest of the year's rows. A year that is new, or that has
-    other rows than when it was merged, is merged into the latest snapshot. Merging is
-    a min over one preference order, so it is idempotent and independent of the order
-    of batches.
+    other rows than when it was merged, is merged into the latest snapshot. Rows without
+    a date are a batch of their own. Merging is a min over one preference order, so it is
+    idempotent and independent of the order of batches.
     """
     row = F.xxhash64(*inspections.columns).cast("decimal(38,0)")
-    years = (inspections.filter(F.col("inspection_date").isNotNull()).groupBy(F.year("inspection_date").alias("y"))
+    years = (inspections.groupBy(F.year("inspection_date").alias("y"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("digest")).orderBy("y").collect())
     snaps = f"{state_dir}/snapshots"
     done = committed_snapshots(spark, snaps)
@@ -128,13 +128,19 @@ def upsert_by_year(spark: SparkSession, inspections: DataFrame, state_dir: str,
     place = int(done[-1][0].split("-", 1)[0]) if done else 0
     processed = 0
     for year in years:
-        unit = f"{year['y']:04d}.{year['n']}.{int(year['digest']) % 2**64:x}"
+        name = "undated" if year["y"] is None else f"{year['y']:04d}"
+        unit = f"{name}.{year['n']}.{int(year['digest']) % 2**64:x}"
         if unit in merged_before:
             continue
         if stop_after is not None and processed >= stop_after:
             break
-        start, end = (F.lit(f"{y:04d}-01-01").cast("date") for y in (year["y"], year["y"] + 1))
-        batch = cat.current_records(inspections.filter((F.col("inspection_date") >= start) & (F.col("inspection_date") < end)))
+        date = F.col("inspection_date")
+        if year["y"] is None:
+            chosen = date.isNull()
+        else:
+            start, end = (F.lit(f"{y:04d}-01-01").cast("date") for y in (year["y"], year["y"] + 1))
+            chosen = (date >= start) & (date < end)
+        batch = cat.current_records(inspections.filter(chosen))
         merged = batch if current is None else cat.merge_current_records(current, batch)
         place += 1
         attempt = f"{snaps}/unit={place:08d}-{unit}/attempt={uuid.uuid4().hex[:12]}"

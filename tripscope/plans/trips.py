@@ -133,6 +133,11 @@ def run_hourly_heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("hour", "cell_lat", "cell_lon", "endpoints", "passengers")
 
 
+def run_smoothed_heat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heat map of trip endpoints for zoom levels 0 to 5, spread over neighbouring cells."""
+    return endpoints.smoothed_heat_map(load_trip_endpoints(spark, tables_dir))
+
+
 def run_centre_heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return endpoints.centre_heat_grid(load_table(spark, tables_dir, HOTSPOT_CENTRES))
 

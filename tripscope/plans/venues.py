@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.operators import address_match
 from tripscope.operators import catalogue as cat
 from tripscope.operators import recommend as rec
 from tripscope.session import run_folder
@@ -73,6 +74,15 @@ def run_geocode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched
 
 
+def run_locate_unmatched_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest known address of every restaurant without a geocode; write those still without for another round."""
+    out = run_folder(spark, "locate_unmatched_restaurants")
+    located = write_parquet(address_match.locate_unmatched(
+        cat.current_records(load_table(spark, tables_dir, INSPECTIONS)), load_table(spark, tables_dir, GEOCODES)), f"{out}/located")
+    text.write_address_text(located.filter(F.col("lat").isNull()), f"{out}/still_unlocated")
+    return located
+
+
 def run_cuisine_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cuisine members; also written as one text line per cuisine."""
     out = run_folder(spark, "cuisine_index")
