@@ -1,25 +1,27 @@
 """Exact top-k search by inner product: a Voronoi kNN join.
 
 With one more component that makes all candidates equally long, the highest inner
-product is the smallest distance. Candidates are grouped by their nearest pivot.
-From each group's size and its range of distances to the pivot follow bounds on
-the distances from a query, which tell the groups that can hold one of its k best.
-Only these are searched, and every group is searched on its own.
+product is the smallest distance. Queries and candidates are grouped by their nearest
+pivot. From the size and width of the groups follows how far the k best of any query
+of a group can be, so a candidate is copied only to the groups of queries that it may
+matter to. Every group of queries is then solved on its own, split into blocks.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.llm.vectors import cell_visits, matrix, pivots, usable_vectors
+from tripscope.llm.vectors import cell_visits, lengths, matrix, pivots, usable
 from tripscope.session import run_folder
 from tripscope.sources.sinks import write_parquet
 from tripscope.sources.tables import load_table
 
-_ROW = "vec_id bigint, vector array<bigint>"
+_ROW = "vec_id bigint, vector array<bigint>, copies bigint"
 
 
 def _distances(vectors: np.ndarray, centres: np.ndarray, reach: float, queries: bool) -> np.ndarray:
@@ -32,100 +34,128 @@ def _distances(vectors: np.ndarray, centres: np.ndarray, reach: float, queries:
     return np.sqrt(np.maximum(square, 0))
 
 
-def _visited(distance: np.ndarray, size: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> np.ndarray:
-    """Which groups can hold one of a query's k nearest, from its distances to the pivots."""
-    farthest, nearest = distance + high, np.maximum(np.maximum(distance - high, low - distance), 0)
-    order = np.argsort(farthest, axis=1)
-    enough = (np.cumsum(size[order], axis=1) >= k).argmax(1)
-    within = np.take_along_axis(farthest, order[np.arange(len(order)), enough][:, None], 1)
-    if size.sum() < k:
-        return np.ones(distance.shape, bool)
-    return nearest <= within * (1 + 1e-9) + 1e-6
-
-
-def _best(own: np.ndarray, ids: np.ndarray, queries: np.ndarray, own_ids: np.ndarray, k: int):
-    """Query number, candidate id and score of each query's k best among ``own``."""
-    whole = max((own**2).sum(1).max(), (queries**2).sum(1).max()) < 2**53  # then doubles are exact
-    scores = queries @ own.T if whole else queries.astype(np.int64) @ own.astype(np.int64).T
-    scores = scores.astype(np.int64)
-    scores[own_ids[:, None] == ids] = np.iinfo(np.int64).min
-    bar = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(scores), np.iinfo(np.int64).min + 1)
-    query, found = np.nonzero(scores >= np.maximum(bar, np.iinfo(np.int64).min + 1)[:, None])
-    order = np.lexsort((ids[found], -scores[query, found], query))
-    query, found = query[order], found[order]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    query, found = query[rank < k], found[rank < k]
-    return query, ids[found], scores[query, found]
+def _grouped(rows: DataFrame, centres: np.ndarray, reach: float, queries: bool) -> DataFrame:
+    """Rows with the number of their nearest pivot and the distance to it."""
+    def assign(batches):
+        for batch in batches:
+            distance = _distances(matrix(batch.column("vector")), centres, reach, queries)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(distance.argmin(1)), pa.array(distance.min(1))],
+                                             [*batch.schema.names, "pivot", "distance"])
 
+    return rows.mapInArrow(assign, f"{_ROW}, pivot bigint, distance double")
 
-def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
-                       block_rows: int = 4096) -> DataFrame:
-    """The k candidates with the highest inner product for each query: ``query_id, rank, vec_id, score``.
 
-    Both tables hold ``vec_id, embedding``. Components become floor(scale x component),
-    so scores are whole numbers and exact. Equal scores rank by smaller id. Candidates
-    with the query's own id are left out; other repeated rows count as often as they
-    occur, and repeated queries are answered once. Vectors that are null, hold null or
-    non-finite components, or differ in length from most, take no part.
-    """
-    spark = candidates.sparkSession
-    folder = run_folder(spark, "nearest")
-
-    def whole(rows: DataFrame) -> DataFrame:
-        return usable_vectors(rows.select("vec_id", "embedding")).where("vec_id IS NOT NULL").select(
-            "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
-
-    data = write_parquet(whole(candidates), f"{folder}/candidates")
-    asked = whole(queries).distinct()
-    centres = pivots(data, "vec_id", "vector")
-    if not len(centres):
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    reach = float(np.sqrt(data.agg(F.max(square)).first()[0]))
+def _farthest(asked: list, groups: list, centres: np.ndarray, reach: float, k: int) -> np.ndarray:
+    """For each group of queries, how far from its pivot a candidate can be and still be one of a query's k best.
 
-    def assign(batches):
-        for batch in batches:
-            distance = _distances(matrix(batch.column("vector")), centres, reach, queries=False)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(distance.argmin(1)), pa.array(distance.min(1))],
-                ["vec_id", "vector", "pivot", "distance"])
+    A group of candidates counts one id less than it has, as one may be the query's own.
+    """
+    others = np.array([group["pivot"] for group in groups])
+    high, size = (np.array([group[c] for group in groups]) for c in ("widest", "ids"))
+    apart = _distances(centres, centres, reach, queries=False)
+    bounds = []
+    for group in asked:
+        within = group["widest"] + apart[group["pivot"], others] + high
+        order = np.argsort(within)
+        enough = np.flatnonzero(np.cumsum(size[order] - 1) >= k)
+        bounds.append(group["widest"] + within[order[enough[0]]] if len(enough) else np.inf)
+    return np.array(bounds) * (1 + 1e-9) + 1e-6 * (reach + 1)
+
+
+def _best(asking: np.ndarray, vectors: np.ndarray, asking_ids: np.ndarray, ids: np.ndarray, copies: np.ndarray, k: int):
+    """Number of the query, number of the candidate, and score of all candidates that may be among a query's k best."""
+    whole = max((vectors**2).sum(1).max(), (asking**2).sum(1).max()) < 2**53  # then doubles are exact
+    scores = (asking @ vectors.T if whole else asking.astype(np.int64) @ vectors.astype(np.int64).T).astype(np.int64)
+    none = np.iinfo(np.int64).min
+    scores[asking_ids[:, None] == ids] = none
+    bar = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(scores), none)
+    query, found = np.nonzero(scores >= np.maximum(bar, none + 1)[:, None])
+    order = np.lexsort((ids[found], -scores[query, found], query))
+    query, found = query[order], found[order]
+    top = np.arange(len(query)) - np.searchsorted(query, query) < k
+    query, found = query[top], found[top]
+    return query, found, scores[query, found]
 
-    grouped = write_parquet(data.mapInArrow(assign, f"{_ROW}, pivot bigint, distance double"), f"{folder}/groups")
-    summary = grouped.groupBy("pivot").agg(F.count("*"), F.min("distance"), F.max("distance")).orderBy("pivot").collect()
-    pivot, size, low, high = (np.array(x) for x in zip(*summary))
-    blocks = -(-size // block_rows)
 
-    def visit(batches):
+def _search(data: DataFrame, asked: DataFrame, k: int, block_rows: int, folder: str) -> DataFrame:
+    """``query, query_id, vec_id, score, copies``: each query's best candidates, all vectors being equally long."""
+    centres = pivots(data, "vector")
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    number, reach = data.agg(F.count("*"), F.sqrt(F.max(square))).first()
+    queries = asked.count()
+    summary = F.max("distance").alias("widest")
+    groups = (_grouped(data, centres, reach, queries=False).groupBy("pivot")
+              .agg(summary, F.count_distinct("vec_id").alias("ids")).orderBy("pivot").collect())
+    # Few groups of many queries each: every group gets copies of the candidates that matter to it.
+    leads = centres[:math.ceil(queries / block_rows)]
+    grouped = write_parquet(_grouped(asked, leads, reach, queries=True), f"{folder}/queries")
+    asking = grouped.groupBy("pivot").agg(summary, F.count("*").alias("size")).orderBy("pivot").collect()
+    bounds = _farthest(asking, groups, centres, reach, k)
+    pivot, parts = np.array([g["pivot"] for g in asking]), np.array([-(-g["size"] // block_rows) for g in asking])
+    blocks = -(-number // block_rows)
+
+    def replicate(batches):
+        """Each candidate once for every part of every group of queries that it may matter to."""
         for batch in batches:
-            distance = _distances(matrix(batch.column("vector")), centres[pivot], reach, queries=True)
-            query, group = np.nonzero(_visited(distance, size, low, high, k + 1))
-            rows = np.repeat(query, blocks[group])
-            block = np.arange(len(rows)) - np.repeat(np.cumsum(blocks[group]) - blocks[group], blocks[group])
+            distance = _distances(matrix(batch.column("vector")), leads[pivot], reach, queries=False)
+            row, group = np.nonzero(distance <= bounds)
+            times = parts[group]
+            take = np.repeat(row, times)
+            part = np.arange(len(take)) - np.repeat(np.cumsum(times) - times, times)
             yield pa.RecordBatch.from_arrays(
-                [*batch.take(pa.array(rows)).columns, pa.array(np.repeat(pivot[group], blocks[group])), pa.array(block)],
-                ["vec_id", "vector", "pivot", "block"])
+                [*batch.take(pa.array(take)).columns, pa.array(np.repeat(pivot[group], times)), pa.array(part)],
+                [*batch.schema.names, "pivot", "part"])
 
     def solve(batches):
         for own, visitors in cell_visits(batches):
             if visitors is None:
                 vectors, ids = matrix(own.column("vector").combine_chunks()), own.column("vec_id").to_numpy()
                 continue
-            asking = visitors.column("vec_id").to_numpy()
-            query, found, score = _best(vectors, ids, matrix(visitors.column("vector")), asking, k)
+            found_ids, copies = visitors.column("vec_id").to_numpy(), visitors.column("copies").to_numpy()
+            query, found, score = _best(vectors, matrix(visitors.column("vector")), ids, found_ids, copies, k)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(asking[query]), visitors.column("query").take(pa.array(query)), pa.array(found), pa.array(score)],
-                ["query_id", "query", "vec_id", "score"])
-
-    in_blocks = F.element_at(F.create_map(*(F.lit(int(x)) for pair in zip(pivot, blocks) for x in pair)),
-                             F.col("pivot").cast("int"))
-    homes = grouped.withColumn("block", F.pmod(F.xxhash64(F.lit(9), "vec_id"), in_blocks)).drop("distance")
-    guests = asked.mapInArrow(visit, f"{_ROW}, pivot bigint, block bigint")
+                [own.column("query").take(pa.array(query)).combine_chunks(), pa.array(ids[query]), pa.array(found_ids[found]),
+                 pa.array(score), pa.array(copies[found])], ["query", "query_id", "vec_id", "score", "copies"])
+
+    part = F.element_at(F.lit([int(n) for n in np.bincount(pivot, parts, len(leads))]), F.col("pivot").cast("int") + 1)
+    homes = (grouped.drop("distance").withColumn("part", F.pmod(F.xxhash64(F.lit(9), "vec_id", "vector"), part))
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    guests = data.mapInArrow(replicate, f"{_ROW}, pivot bigint, part bigint").withColumn(
+        "block", F.pmod(F.xxhash64(F.lit(7), "vec_id", "vector"), F.lit(blocks)).cast("int"))
     cells = (homes.withColumn("visits", F.lit(False)).union(guests.withColumn("visits", F.lit(True)))
-             .withColumn("cell", F.xxhash64("pivot", "block")).withColumn("query", F.xxhash64("vec_id", "vector"))
-             .drop("pivot", "block").repartition("cell").sortWithinPartitions("cell", "visits"))
+             .withColumn("cell", F.xxhash64("pivot", "part", "block")).withColumn("query", F.xxhash64("vec_id", "vector"))
+             .drop("pivot", "part", "block").repartition("cell").sortWithinPartitions("cell", "visits"))
+    return cells.mapInArrow(solve, "query bigint, query_id bigint, vec_id bigint, score bigint, copies bigint")
+
+
+def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
+                       block_rows: int = 4096) -> DataFrame:
+    """The k candidates with the highest inner product for each query: ``query_id, rank, vec_id, score``.
+
+    Both tables hold ``vec_id, embedding``; other columns are ignored. Components become
+    floor(scale x component), so scores are whole numbers and exact. Equal scores rank by
+    smaller id. Rows with the query's own id are left out, as they are the query itself;
+    other repeated rows count as often as they occur, and repeated queries are answered
+    once. Vectors that are null, or hold null or non-finite components, and rows without
+    an id take no part. A query is compared with the candidates of its own length.
+    """
+    spark = candidates.sparkSession
+    folder = run_folder(spark, "nearest")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        """Different rows and their number."""
+        return rows.where(usable() & F.col("vec_id").isNotNull()).select(
+            "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")).groupBy(
+            "vec_id", "vector").agg(F.count("*").alias("copies"))
+
+    data, asked = write_parquet(whole(candidates), f"{folder}/candidates"), write_parquet(whole(queries), f"{folder}/asked")
+    found = spark.createDataFrame([], "query bigint, query_id bigint, vec_id bigint, score bigint, copies bigint")
+    for length in sorted(set(lengths(data, "vector")) & set(lengths(asked, "vector"))):
+        alike = F.size("vector") == length
+        found = found.union(_search(data.where(alike), asked.where(alike), k, block_rows, f"{folder}/length-{length}"))
     ranked = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return (cells.mapInArrow(solve, "query_id bigint, query bigint, vec_id bigint, score bigint")
-            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    every = found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)))))
+    return (every.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm.links import components
-from tripscope.llm.vectors import cell_visits, matrix, pivots, usable_vectors
+from tripscope.llm.vectors import cell_visits, lengths, matrix, pivots, usable
 from tripscope.session import run_folder
 from tripscope.sources.sinks import write_parquet
 from tripscope.sources.tables import load_table
@@ -61,23 +61,9 @@ def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         column = lower
 
 
-def similar_vectors(rows: DataFrame, cosine: float = 0.9, block_rows: int = 4096) -> DataFrame:
-    """Components of vectors linked by a cosine of at least ``cosine``.
-
-    Returns one row per row of ``vec_id, embedding``: ``vec_id, n_links, component_id,
-    kept``. Repeated rows count as vectors of their own. Vectors that are null, zero,
-    hold null or non-finite components, or differ in length from most, link with nothing.
-    """
-    folder = run_folder(rows.sparkSession, "similar")
-    nodes = usable_vectors(rows.select("vec_id", "embedding")).where(F.exists("embedding", lambda x: x != 0)).select(
-        "vec_id", F.xxhash64("embedding").alias("node"), F.col("embedding").alias("vector"))
-    classes = write_parquet(nodes.groupBy("node").agg(
-        F.count("*").alias("copies"), F.min("vec_id").alias("least_id"), F.any_value("vector").alias("vector")), f"{folder}/classes")
-    centres = pivots(classes, "node", "vector")
-    if not len(centres):
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    centres = _unit(centres)
+def _linked(classes: DataFrame, cosine: float, block_rows: int, folder: str) -> DataFrame:
+    """Links ``a, b, links`` between classes of vectors of one length."""
+    centres = _unit(pivots(classes, "vector"))
 
     def assign(batches):
         for batch in batches:
@@ -129,15 +115,31 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.9, block_rows: int = 4096
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "links"])
 
     cells = homes.mapInArrow(deal, f"{_ROW}, cell bigint, visits boolean").repartition("cell").sortWithinPartitions("cell", "visits")
-    links = write_parquet(cells.mapInArrow(join, "a bigint, b bigint, links bigint"), f"{folder}/links")
+    return write_parquet(cells.mapInArrow(join, "a bigint, b bigint, links bigint"), f"{folder}/links")
+
+def similar_vectors(rows: DataFrame, cosine: float = 0.9, block_rows: int = 4096) -> DataFrame:
+    """Components of vectors linked by a cosine of at least ``cosine``.
+
+    Returns one row per row of ``vec_id, embedding``: ``vec_id, n_links, component_id,
+    kept``. Repeated rows count as vectors of their own. Vectors link within their
+    length. Those that are null, zero, or hold null or non-finite components link with
+    nothing. Other columns are ignored.
+    """
+    spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "similar")
+    node = F.when(usable() & F.exists("embedding", lambda x: x != 0), F.xxhash64(F.size("embedding"), "embedding"))
+    nodes = rows.select("vec_id", node.alias("node"), F.col("embedding").alias("vector"))
+    classes = write_parquet(nodes.where("node IS NOT NULL").groupBy("node").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("least_id"), F.any_value("vector").alias("vector")), f"{folder}/classes")
+    links = spark.createDataFrame([], "a bigint, b bigint, links bigint")
+    for length in lengths(classes, "vector"):
+        links = links.union(_linked(classes.where(F.size("vector") == length), cosine, block_rows, f"{folder}/length-{length}"))
     found = components(links.select("a", "b"), f"{folder}/linked").join(
         links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
     found = classes.drop("vector").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = found.groupBy("component").agg(F.min("least_id").alias("component_id"))
     answer = found.join(least, "component").select(
         "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    alone = rows.select("vec_id", F.xxhash64("embedding").alias("node"))
-    return alone.join(answer, "node", "left").select(
+    return nodes.select("vec_id", "node").join(answer, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
         "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.llm.links import sorted_slices
@@ -16,12 +16,14 @@ MOST_PIVOTS = 1024
 _CHUNK = 2048
 
 
-def usable_vectors(rows: DataFrame) -> DataFrame:
-    """Rows with a vector of the most common length that holds no null, NaN or infinite component."""
-    sizes = (rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count()
-             .orderBy(F.desc("count"), "n").first())
-    return rows.where((F.size("embedding") == (sizes["n"] if sizes else -1)) & F.forall(
-        "embedding", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf")))))
+def usable(vector: str = "embedding") -> Column:
+    """Whether a vector has components, none of them null, NaN or infinite."""
+    return F.coalesce((F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf")))), F.lit(False))
+
+
+def lengths(rows: DataFrame, vector: str) -> list[int]:
+    """The lengths that vectors have; only vectors of one length can be compared."""
+    return sorted(row[0] for row in rows.select(F.size(vector)).distinct().collect())
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -29,11 +31,14 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
 
 
-def pivots(rows: DataFrame, key: str, column: str) -> np.ndarray:
-    """Vectors drawn by a hash of their key; their number grows with the root of the rows', up to a bound."""
-    number = min(MOST_PIVOTS, math.ceil(math.sqrt(rows.count()) / 16))
-    drawn = rows.select(F.xxhash64(F.lit(3), key).alias("draw"), column).orderBy("draw", column).limit(number).collect()
-    return np.array([row[column] for row in drawn], np.float64)
+def pivots(rows: DataFrame, vector: str) -> np.ndarray:
+    """Different vectors drawn by their hash; their number grows with the root of the rows', up to a bound."""
+    total = rows.count()
+    number = min(MOST_PIVOTS, math.ceil(math.sqrt(total) / 16))
+    drawn = rows.select(F.xxhash64(F.lit(3), vector).alias("draw"), vector)
+    some = drawn.where(F.pmod(F.xxhash64("draw"), F.lit(1 << 30)) < math.ceil(16 * number / max(total, 1) * (1 << 30)))
+    found = some.union(drawn.orderBy("draw").limit(1)).dropDuplicates(["draw"]).orderBy("draw").limit(number).collect()
+    return np.array([row[vector] for row in found], np.float64)
 
 
 def cell_visits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.RecordBatch | None]]:
