@@ -277,6 +277,23 @@ def test_licence_files_with_a_title(spark):
                      5: (None, ["MIT"])}
 
 
+def test_bullets_and_named_holders_are_the_same_licence(spark):
+    bsd = LICENCES["BSD-3-Clause"]
+    bullets = re.sub(r"(?m)^\d\. ", "* ", bsd)
+    letters = re.sub(r"(?m)^(\d)\. ", lambda m: f"  ({'abc'[int(m[1]) - 1]}) ", bsd)
+    named = bsd.replace("the copyright holder nor", "Example Maps, Inc. nor").replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE MAPS, INC. AND")
+    rows = [(1, bsd), (2, bullets), (3, letters), (4, named), (5, LICENCES["BSD-2-Clause"]), (6, named.replace("endorse", "praise"))]
+    found = {r.doc_id: r.licence for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {**dict.fromkeys([1, 2, 3, 4], "BSD-3-Clause"), 5: "BSD-2-Clause", 6: None}
+
+
+def test_notices_stay_with_their_own_text(spark):
+    rows = [(None, "Released under the MIT licence."), (None, "no licence"), (7, "Licensed under CC0 1.0."), (7, "another text")]
+    docs = spark.createDataFrame([(*row, "d", ["n"], "k") for row in rows], "doc_id bigint, text string, digest string, notices array<string>, known string")
+    found = sorted((r.doc_id or 0, r.notices) for r in licences.scan_licences(docs).collect())
+    assert found == [(0, []), (0, ["MIT"]), (7, []), (7, ["CC0-1.0"])]
+
+
 def test_long_licences_and_file_headers(spark):
     long = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
     gnu = ("# it under the terms of the GNU {}General Public License as published by\n"

@@ -22,14 +22,25 @@ SAME_WORDS = {
     "judgement": "judgment", "non-commercial": "noncommercial", "copyright owner": "copyright holder",
     "per cent": "percent", "favour": "favor", "analogue": "analog", "https://": "http://",
 }
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright[ \t:]*(?=\(c\)|©|\d{4}|[<\[])|\(c\)|©)[^\n]*$|^\W*all rights reserved\W*$"
+# Lines with a copyright, and numbers of list items; bullets go with the punctuation.
+_NOT_TERMS = (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright[ \t:]*(?=\(c\)|©|\d{4}|[<\[])|\(c\)(?!\s+neither the name)|©)[^\n]*$|^\W*all rights reserved\W*$"
+              r"|^[ \t]*\(?(?:\d{1,2}|[a-z])[.)][ \t]+")
+# Where terms name their copyright holder, before and after the name; most texts say "the copyright holder(s)".
+HOLDERS = [("neither the name of", "nor the names of its contributors"), ("is provided by", "and contributors as is"),
+           ("in no event shall", "or contributors be liable")]
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, with one spelling of each word; line feeds stay."""
-    plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    """Lower case, without copyright lines, list markers, punctuation and holders' names, with one spelling of each word.
+
+    Line feeds stay.
+    """
+    plain = F.regexp_replace(F.lower(text), _NOT_TERMS, "")
     plain = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SAME_WORDS.items(), plain)
-    return F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
+    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
+    spaced = [tuple(words.replace(" ", r"\s+") for words in pair) for pair in HOLDERS]
+    unnamed = reduce(lambda t, pair: F.regexp_replace(t, rf"({pair[0]})\s[\p{{L}}\p{{N}}\s]{{1,200}}?\s({pair[1]})", "$1 $2"), spaced, plain)
+    return F.when(plain.contains("contributors"), unnamed).otherwise(plain)
 
 
 def _with_header_lines(canonical_text: Column) -> Column:
@@ -62,18 +73,19 @@ def scan_licences(docs: DataFrame, texts: dict[str, str] | None = None) -> DataF
 
     ``licence`` is the known licence that the entire text is, or null. ``notices``
     lists the licences that single lines name, each once, in order of their ids.
-    Null and empty texts match nothing. Rows that share a ``doc_id`` share its notices.
+    Null and empty texts match nothing. Texts of any length are read whole; every row is
+    judged by its own text, whatever its id, and other columns are ignored.
     """
-    known = F.broadcast(known_licences(docs.sparkSession, texts))  # a row for each known text
-    plain = docs.select("doc_id", canonical(F.coalesce("text", F.lit(""))).alias("plain"))
-    lines = (plain.select("doc_id", F.explode(F.array_distinct(F.split(_with_header_lines(F.col("plain")), "\n"))).alias("line"))
-             .where("trim(line) <> ''").select("doc_id", F.sha2(F.trim("line"), 256).alias("digest")))
-    named = (lines.join(known, "digest").groupBy(F.col("doc_id").alias("named_id"))
-             .agg(F.array_sort(F.collect_set("known")).alias("notices")))
-    return (plain.select("doc_id", _whole(F.col("plain")).alias("digest")).join(known, "digest", "left")
-            .join(named, F.col("doc_id").eqNullSafe(F.col("named_id")), "left")
+    known = known_licences(docs.sparkSession, texts)  # a row for each known text
+    of_line = {row["digest"]: row["known"] for row in known.collect()}
+    lines = F.array_distinct(F.split(_with_header_lines(F.col("plain")), "\n"))
+    named = F.filter(F.transform(lines, lambda line: F.sha2(F.trim(line), 256)), lambda digest: digest.isin(list(of_line)))
+    names = F.create_map(*(F.lit(x) for pair in of_line.items() for x in pair))
+    return (docs.select("doc_id", canonical(F.coalesce("text", F.lit(""))).alias("plain"))
+            .select("doc_id", _whole(F.col("plain")).alias("digest"), named.alias("named"))
+            .join(F.broadcast(known), "digest", "left")
             .select("doc_id", F.col("known").alias("licence"),
-                    F.coalesce("notices", F.array().cast("array<string>")).alias("notices"), "digest"))
+                    F.array_sort(F.array_distinct(F.transform("named", lambda digest: names[digest]))).alias("notices"), "digest"))
 
 
 def run_licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
