@@ -85,6 +85,14 @@ def test_pooled_kmeans_recovers_planted_clusters(spark):
         assert np.hypot(got.lon - cx, got.lat - cy).min() < 0.005
 
 
+def test_pooled_kmeans_ignores_the_order_of_points(spark):
+    df = spark.createDataFrame(_planted(), "g string, lon double, lat double, w int")
+    found = [hs.pooled_kmeans(points, 12, 3, seed=5).toPandas().sort_values("cluster_id")
+             for points in (df, df.repartition(7, "w"), df.orderBy("lat").coalesce(1))]
+    for other in found[1:]:
+        np.testing.assert_allclose(other[["lon", "lat", "size"]], found[0][["lon", "lat", "size"]], atol=1e-9)
+
+
 def test_hotspot_jobs_keep_their_laws(spark):
     from pyspark.sql import functions as F
 

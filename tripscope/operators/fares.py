@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,14 +170,42 @@ def model_pipeline(layout: FeatureLayout, kind: str, reg: float = 0.01) -> Pipel
 
 
 def fit_model(train: DataFrame, layout: FeatureLayout, kind: str, reg: float = 0.01) -> PipelineModel:
-    """Fit one fare pipeline on cached training rows."""
-    cached = train.persist()
+    """Fit one fare pipeline on cached training rows.
+
+    Rows are put in one order by trip, since forests draw their samples by place; so the
+    same trips give the same model however they arrive.
+    """
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = train.repartition(parts, "trip_id").sortWithinPartitions("trip_id").persist()
     try:
         return model_pipeline(layout, kind, reg).fit(cached)
     finally:
         cached.unpersist()
 
 
+def fare_ranges(train: DataFrame, examples: DataFrame, layout: FeatureLayout, outside: float = 0.1) -> DataFrame:
+    """``low`` and ``high`` for each example: fares fall below, and above, with a chance of ``outside`` each.
+
+    A tree sorts trips into leaves of similar fares. It grows on one half of the training
+    trips, and each leaf's quantiles come from the other half, so they are not narrowed by
+    the fares that the tree was fitted to.
+    """
+    grows = F.pmod(F.xxhash64(F.lit("grows"), "trip_id"), F.lit(2)) == 0
+    tree = DecisionTreeRegressor(featuresCol="indexed", labelCol="label", predictionCol="leaf_mean", leafCol="leaf",
+                                 maxDepth=8, maxBins=MAX_CATEGORIES, minInstancesPerNode=100, seed=FARE_SPLIT_SEED)
+    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=MAX_CATEGORIES, handleInvalid="keep")
+    growing = train.filter(grows).persist()
+    try:
+        model = Pipeline(stages=[*encoding_stages(layout), indexer, tree]).fit(growing)
+    finally:
+        growing.unpersist()
+    bounds = F.percentile_approx("label", [outside, 1 - outside], 10_000)
+    others = model.transform(train.filter(~grows)).select("leaf", "label")
+    every = train.agg(bounds.alias("b")).scalar()  # for a leaf that none of the other half falls into
+    return model.transform(examples).join(others.groupBy("leaf").agg(bounds.alias("b")), "leaf", "left").withColumn(
+        "b", F.coalesce("b", every)).select("trip_id", "label", F.col("b")[0].alias("low"), F.col("b")[1].alias("high"))
+
+
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df).withColumnRenamed("prediction", "predicted_fare")
 

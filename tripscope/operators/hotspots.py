@@ -49,10 +49,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def pooled_kmeans(points: DataFrame, k: int, max_iter: int, seed: int,
                   weight_col: str | None = None) -> DataFrame:
-    """One Spark ML k-means over (lon, lat); returns cluster_id, lon, lat, size, weight."""
-    assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(
-        points.select("lon", "lat", *([weight_col] if weight_col else []))
-    ).persist()
+    """One Spark ML k-means over (lon, lat); returns cluster_id, lon, lat, size, weight.
+
+    The first centres are drawn by the place of a row, so rows are put in one order first:
+    the same points give the same centres however they arrive.
+    """
+    columns = ["lon", "lat", *([weight_col] if weight_col else [])]
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = points.select(*columns).repartition(parts, *columns).sortWithinPartitions(*columns)
+    assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(ordered).persist()
     try:
         km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster_id")
         if weight_col:

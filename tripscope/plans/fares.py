@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripscope.config import FARE_SPLIT_SEED, FARE_TRAIN_FRACTION, TRIAL_TRAIN_FRACTION
 from tripscope.operators import deliveries, fares
 from tripscope.operators import recommend as rec
+from tripscope.operators import tradeoffs
 from tripscope.operators.cleaning import clean_trips
 from tripscope.plans.trips import load_clean_trips
 from tripscope.plans.venues import alternatives_with_user
@@ -164,6 +165,13 @@ def run_train_fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics_row(spark, train_main_model(spark, tables_dir, out))
 
 
+def run_fare_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every test trip, the range that four out of five fares of such trips fall into."""
+    ex = stored_examples(spark, tables_dir, run_folder(spark, "fare_intervals"), FARE_TRAIN_FRACTION)
+    ranges = fares.fare_ranges(ex.filter("side = 'train'"), ex.filter("side = 'test'"), fares.learn_layout(ex))
+    return ranges.withColumnRenamed("label", "fare")
+
+
 def _trial(spark: SparkSession, tables_dir: str, name: str, fraction: float,
            save: bool = False) -> FittedModel:
     out = run_folder(spark, f"fare_{name}")
@@ -260,20 +268,14 @@ def run_fare_model_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backtest_file(examples: DataFrame, file_no: int) -> tuple[int, int, float | None, float | None]:
-    """(train rows, test rows, RMSE, RMSE of the mean) of a model that knows only the files before ``file_no``.
-
-    Training rows are put in one order by trip, since the forest draws its samples by
-    place; so files delivered later change nothing.
-    """
+    """(train rows, test rows, RMSE, RMSE of the mean) of a model that knows only the files before ``file_no``."""
     train = examples.filter(F.col("file_no") < file_no)
     test = examples.filter(F.col("file_no") == file_no)
     known = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
     tests = test.count()
     if not known["n"] or not tests:
         return known["n"], tests, None, None
-    parts = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = train.repartition(parts, "trip_id").sortWithinPartitions("trip_id")
-    model = fares.fit_model(ordered, fares.learn_layout(train), "random_forest")
+    model = fares.fit_model(train, fares.learn_layout(train), "random_forest")
     errors = fares.error_summary(fares.predict(model, test), known["mean"])
     return known["n"], tests, errors["rmse"], errors["baseline_rmse"]
 
@@ -324,3 +326,12 @@ def run_rank_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     alternatives, scored = scored_candidates(spark, tables_dir, out)
     ranked = rec.rank_alternatives(alternatives, write_parquet(scored, f"{out}/scored"))
     return write_parquet(ranked, f"{out}/ranked")
+
+
+def run_best_tradeoff_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's alternatives that no other beats in predicted fare, distance and density together."""
+    out = run_folder(spark, "best_tradeoff_alternatives")
+    alternatives, scored = scored_candidates(spark, tables_dir, out)
+    joined = alternatives.filter(F.col("distance_km") > 0).join(scored, ["request_id", "restaurant_id"])
+    columns = ["request_id", "restaurant_id", "name", "predicted_fare", "distance_km", "density"]
+    return tradeoffs.best_tradeoffs(write_parquet(joined.select(*columns), f"{out}/scored")).select(*columns)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripscope.config import CleaningRules
 from tripscope.operators import catalogue as cat
 from tripscope.operators import cleaning, ingest
+from tripscope.operators.grades import grade_history
 from tripscope.session import run_folder
 from tripscope.sources import text
 from tripscope.sources.sinks import write_parquet
-from tripscope.sources.tables import INSPECTION_LINES, TRIP_LINES, load_table
+from tripscope.sources.tables import INSPECTION_LINES, INSPECTIONS, TRIP_LINES, load_table
 from tripscope.sqltext import with_views
 
 
@@ -49,6 +50,18 @@ def run_repair_ragged_inspections(spark: SparkSession, tables_dir: str) -> DataF
     return ingest.accepted_inspection_rows(judged)
 
 
+def run_restaurant_grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grades of every restaurant over time from the current and the older register, with a quarantine of bad lines."""
+    out = run_folder(spark, "restaurant_grade_history")
+    lines = load_table(spark, tables_dir, INSPECTION_LINES)
+    judged = write_parquet(ingest.classify_inspection_tsv(lines).unionByName(ingest.classify_ragged_csv(lines)), f"{out}/judged")
+    write_parquet(ingest.rejected_inspection_lines(judged), f"{out}/quarantine")
+    columns = ["restaurant_id", "inspection_date", "grade"]
+    pooled = load_table(spark, tables_dir, INSPECTIONS).select(*columns).unionByName(
+        ingest.accepted_inspection_rows(judged).select(*columns))
+    return grade_history(pooled)
+
+
 def clean_trip_files(spark: SparkSession, files_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Clean trips from CSV deliveries, keyed by file and line; also written as headerless CSV.
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.config import CleaningRules
-from tripscope.operators import cleaning, deliveries, endpoints, profiles
+from tripscope.operators import cleaning, deliveries, endpoints, forecast, profiles, recent_demand
 from tripscope.session import run_folder
 from tripscope.sqltext import with_views
-from tripscope.sources import text
+from tripscope.sources import places, text
 from tripscope.sources.sinks import write_csv, write_parquet
-from tripscope.sources.tables import HOTSPOT_CENTRES, TAXI_TRIPS, load_table
+from tripscope.sources.tables import HOTSPOT_CENTRES, TAXI_TRIPS, USER_REQUESTS, load_table
 
 
 def load_clean_trips(spark: SparkSession, tables_dir: str,
@@ -31,6 +31,18 @@ def run_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_parquet(load_clean_trips(spark, tables_dir), f"{out}/clean_trips")
 
 
+def run_clean_trips_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean trips laid out by pickup place, and tell which file holds each; see ``places.read_area``."""
+    stored = places.write_by_place(load_clean_trips(spark, tables_dir), run_folder(spark, "clean_trips_by_place"),
+                                   "pickup_lon", "pickup_lat", "trip_id")
+    return stored.select("trip_id", "pickup_lon", "pickup_lat", F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"))
+
+
+def run_pickups_before_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups around each user in the latest quarter-hour before the request that had any."""
+    return recent_demand.pickups_before(load_table(spark, tables_dir, USER_REQUESTS), load_clean_trips(spark, tables_dir))
+
+
 def run_trip_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips removed by each cleaning rule, in rule order, plus the kept count."""
     return cleaning.trip_rejections(load_table(spark, tables_dir, TAXI_TRIPS))
@@ -98,6 +110,16 @@ def run_zone_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.zone_demand_profile(cleaning.clean_trips(raw, extra=("pickup_zone",)))
 
 
+def run_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of the last seven days beside what came; the forecast of the next seven days is written."""
+    out = run_folder(spark, "demand_forecast")
+    pickups = write_parquet(forecast.hourly_pickups(load_table(spark, tables_dir, TAXI_TRIPS)), f"{out}/pickups")
+    latest = pickups.agg(F.max("hour")).first()[0] or 0
+    end = (latest // 24 + 1) * 24
+    write_parquet(forecast.week_forecast(pickups, end).select("pickup_zone", "hour_start", "predicted"), f"{out}/next_week")
+    return forecast.week_forecast(pickups, end - forecast.WEEK)
+
+
 def load_trip_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return endpoints.trip_endpoints(load_clean_trips(spark, tables_dir))
 
