@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_spark
-from tests.conftest import tables_dir
+from tests.conftest import duck_for, tables_dir
 from tripscope.operators import cleaning, endpoints, ingest, profiles
 from tripscope.session import output_root
-from tripscope.streaming import jobs
+from tripscope.streaming import closing, jobs
 
 
 def _folders(spark):
@@ -50,6 +51,18 @@ def test_stream_clean_and_profile_match_batch_after_restart(spark):
                      rows_of_spark(profiles.time_profile(clean)))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_closing_matches_sql_after_a_restart(spark, scale):
+    raw = spark.read.parquet(f"{tables_dir(scale)}/taxi_trips.parquet")
+    files, f = _files(raw), _folders(spark)
+    for part in (files[:3], files[3:]):
+        _land(raw, f["landing"], part)
+        closing.stream_daily_closing(spark, f["landing"], raw.schema, f["out"], f["ckpt"])
+    found = closing.daily_figures(spark, f["out"])
+    assert_same_rows(rows_of_spark(found), duck_for(scale).execute(closing.DAILY_CLOSING_SQL).fetchall())
+    assert found.agg(F.sum("late_trips")).first()[0] > 0
+
+
 def test_stream_heat_grid_and_demand(spark):
     raw = spark.read.parquet(f"{tables_dir('sf0.001')}/taxi_trips.parquet")
     f = _folders(spark)
