@@ -25,6 +25,8 @@ DIMENSIONS = 1024
 UNDETERMINED = "und"
 _CELLS = 1 << 22
 _PARTS = 1 << 20
+_WINDOW = 1 << 20  # characters
+_GRAMS = 1 << 15
 
 
 @lru_cache(1)
@@ -51,25 +53,39 @@ def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The trigram bundle of each text (whole numbers), and its number of letters."""
     lowered = [(t or "").lower() + "\n" for t in texts.to_pylist()]
     points = np.frombuffer(("\n" + "".join(lowered)).encode("utf-32-le", "surrogatepass"), np.uint32)
+    begin = np.cumsum([1, *map(len, lowered)])
+    out, letters = np.zeros((len(lowered), DIMENSIONS)), np.zeros(len(lowered), np.int64)
+    for low in range(1, len(points) - 1, _WINDOW):
+        high = min(low + _WINDOW, len(points) - 1)
+        text = np.searchsorted(begin, [low, high - 1], side="right") - 1
+        part = slice(max(text[0], 0), text[1] + 1)
+        _add_bundles(points[low - 1:high + 1], begin[part.start:part.stop + 1] - low + 1, out[part], letters[part])
+    return out, letters
+
+
+def _add_bundles(points: np.ndarray, begin: np.ndarray, out: np.ndarray, letters: np.ndarray) -> None:
+    """Add the trigrams around each letter but the first and last to the text that it belongs to."""
     symbols, place = _numbered(np.where(_letters()[points], points, 0), 0x110000)
     centre = np.flatnonzero(symbols[place[1:-1]]) + 1
     width = len(symbols)
     grams, gram = _numbered((place[centre - 1].astype(np.int64) * width + place[centre]) * width + place[centre + 1],
                             width**3)
-    letters = np.stack([_letter_vector(int(s)) for s in symbols])
-    bound = (np.roll(letters, 2, 1)[grams // width**2] * np.roll(letters, 1, 1)[grams // width % width]
-             * letters[grams % width]).astype(np.float32)
-
-    first = np.searchsorted(centre, np.cumsum([1, *map(len, lowered)]))
-    out = np.zeros((len(lowered), DIMENSIONS))
-    step = max(1, _CELLS // max(1, len(grams)))
-    for low in range(0, len(lowered), step):  # as many texts at once as their counts fit in memory
-        part = first[low:low + step + 1]
-        rows = len(part) - 1
-        cells = tb.owners(part) * len(grams) + gram[part[0]:part[-1]]
-        counts = np.bincount(cells, minlength=rows * len(grams)).reshape(rows, -1)
-        out[low:low + rows] = counts.astype(np.float32) @ bound
-    return out, np.diff(first)
+    first = np.searchsorted(centre, begin)
+    letters += np.diff(first)
+    owner = tb.owners(first)
+    vectors = np.stack([_letter_vector(int(s)) for s in symbols])
+    for start in range(0, len(grams), _GRAMS):  # as many trigrams, and texts, at once as fit in memory
+        some = grams[start:start + _GRAMS]
+        bound = (np.roll(vectors, 2, 1)[some // width**2] * np.roll(vectors, 1, 1)[some // width % width]
+                 * vectors[some % width]).astype(np.float32)
+        inside = slice(None) if len(some) == len(grams) else (gram >= start) & (gram < start + _GRAMS)
+        texts, found = owner[inside], gram[inside] - start
+        step = max(1, _CELLS // len(some))
+        for low in range(0, len(out), step):
+            rows = min(step, len(out) - low)
+            part = slice(*np.searchsorted(texts, [low, low + rows]))
+            counts = np.bincount((texts[part] - low) * len(some) + found[part], minlength=rows * len(some)).reshape(rows, -1)
+            out[low:low + rows] += counts.astype(np.float32) @ bound
 
 
 def held_out(folds: int = 5, fold: int = 0) -> Column:
@@ -139,7 +155,8 @@ def identify_language(docs: DataFrame, **options) -> DataFrame:
     text's length; ``fit`` does not: it is the text's affinity to the prototype over
     that of the training texts, about 1 for ordinary text and 0 for random letters.
     Texts that are null or hold no letter, and all texts when nothing could be
-    learned, are ``und`` with score and fit 0. Repeated rows get equal answers.
+    learned, are ``und`` with score and fit 0. Repeated rows get equal answers. Very
+    long texts count as a whole, and are bundled a window at a time.
     """
     model = docs.sparkSession.sparkContext.broadcast(Prototypes.of(train(docs, **options)))
 

@@ -30,7 +30,7 @@ STATISTICS = [
 
 
 def _byte_classes() -> np.ndarray:
-    kind = np.full(256, CLASSES.index("other"))
+    kind = np.full(256, CLASSES.index("other"), np.uint8)
     for name, chars in {"digit": b"0123456789", "space": b" \t\r\v\f", "newline": b"\n",
                         "stop": b".,;:?", "quote": b"'\"-()"}.items():
         kind[list(chars)] = CLASSES.index(name)
@@ -59,8 +59,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     data, offsets = tb.text_bytes(texts)
     n, size = len(offsets) - 1, np.maximum(np.diff(offsets), 1)
     kind = _KIND[data]
-    doc = np.repeat(np.arange(n) * len(CLASSES), np.diff(offsets))
-    shares = np.bincount(doc + kind, minlength=n * len(CLASSES)).reshape(n, -1) / size[:, None]
+    counts = [np.bincount(kind[a:b], minlength=len(CLASSES)) for a, b in zip(offsets, offsets[1:])]
+    shares = np.reshape(counts, (n, len(CLASSES))) / size[:, None]
 
     starts, ends, first = tb.spans(~tb.IS_SPACE[data], offsets)
     hashes, owner = tb.span_hashes(tb.TO_LOWER[data], starts, ends), tb.owners(first)

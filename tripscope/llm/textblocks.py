@@ -67,9 +67,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal bytes give equal hashes wherever they stand."""
+    """A 64-bit hash of the bytes of each span; equal bytes give equal hashes wherever they stand.
+
+    Spans are in order and don't overlap, so those of a very long text are hashed in parts.
+    """
     global _powers
     n = len(data)
+    if n > 4 * BLOCK_BYTES and len(starts) > 1:
+        middle = int(np.clip(np.searchsorted(starts, (starts[0] + ends[-1]) // 2), 1, len(starts) - 1))
+        return np.concatenate([span_hashes(data[s[0]:e[-1]], s - s[0], e - s[0])
+                               for s, e in ((starts[:middle], ends[:middle]), (starts[middle:], ends[middle:]))])
     if len(_powers[0]) <= n:
         size = max(n + 1, BLOCK_BYTES * 2)
         _powers = tuple(np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size, b, np.uint64))])
