@@ -96,14 +96,15 @@ def _tokens(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lower)
 
 
-def test_text_scores_equal_a_plain_bigram_model(docs, corpus):
+def test_text_scores_equal_a_plain_trigram_model(docs, corpus):
     taught = [i is None or zlib.crc32(str(i).encode()) % 7 != 2 for i, *_ in corpus]
     texts = [[*_tokens(row[1]), None] for row in corpus]
-    single, pairs = Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
     for text, learn in zip(texts, taught):
         if learn:
             single.update(text)
             pairs.update(zip(["start", *text], text))
+            triples.update(zip(["start", *text], text, text[1:]))
     total, known = sum(single.values()), len(single)
     unknown = (sum(n == 1 for n in single.values()) + 1) / (total + 2)
     after = {**single, "start": single[None]}
@@ -111,8 +112,12 @@ def test_text_scores_equal_a_plain_bigram_model(docs, corpus):
     def scores(text):
         base = sum(math.log10((single[w] + 1) / (total + known + 1)) for w in text)
         share = [(1 - unknown) * single[w] / total if single[w] else unknown for w in text]
-        return base, sum(math.log10(0.2 * pairs[u, w] / after[u] + 0.8 * p if after.get(u) else p)
-                         for u, w, p in zip(["start", *text], text, share))
+        chance = [0.2 * pairs[u, w] / after[u] + 0.8 * p if after.get(u) else p for u, w, p in zip(["start", *text], text, share)]
+        for n, (t, u, w) in enumerate(zip(["start", *text], text, text[1:]), 1):
+            if pairs[t, u] > 1:
+                often = triples[t, u, w] if pairs[u, w] > 1 else 0
+                chance[n] = (often + 5 * chance[n]) / (pairs[t, u] + 5)
+        return base, sum(map(math.log10, chance))
 
     expected = sorted((row[0] or -1, len(t), sum(single[w] > 0 for w in t), *(round(x, 6) for x in scores(t)))
                       for row, t in zip(corpus, texts))
