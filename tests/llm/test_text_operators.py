@@ -96,7 +96,8 @@ def _tokens(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lower)
 
 
-def test_text_scores_equal_a_plain_trigram_model(docs, corpus):
+def test_text_scores_equal_a_plain_trigram_model(spark, corpus):
+    corpus = [*corpus, (905, _words(random.Random(8), "the er on an", 900), "en", "a", 0)]  # longer than a stretch
     taught = [i is None or zlib.crc32(str(i).encode()) % 7 != 2 for i, *_ in corpus]
     texts = [[*_tokens(row[1]), None] for row in corpus]
     single, pairs, triples = Counter(), Counter(), Counter()
@@ -121,7 +122,7 @@ def test_text_scores_equal_a_plain_trigram_model(docs, corpus):
 
     expected = sorted((row[0] or -1, len(t), sum(single[w] > 0 for w in t), *(round(x, 6) for x in scores(t)))
                       for row, t in zip(corpus, texts))
-    found = language_model.score_texts(docs).collect()
+    found = language_model.score_texts(spark.createDataFrame(corpus, DOCS)).collect()
     assert sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in found) == expected
     assert {r.train_tokens for r in found} == {total}
 

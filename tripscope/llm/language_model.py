@@ -29,6 +29,7 @@ from tripscope.sources.tables import load_table
 _END, _START = np.uint64(1), np.uint64(2)
 _BUCKET_BYTES = 8 << 20
 _BLOCK_BYTES = 2 << 20
+_STRETCH = 256  # tokens of a text that are scored one after another
 _PAIR_BITS = 40  # of a pair's hash within its bucket
 _BLOCK = "block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, words binary, tokens binary"
 _MESSAGES = "block bigint, words_in int, bucket int, hashes binary, counts binary"
@@ -41,18 +42,26 @@ def held_out(folds: int = 7, fold: int = 2) -> Column:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers byte plane by byte plane, which compresses well; the first byte is the number of planes."""
+    """Whole numbers byte plane by byte plane, compressed; the first bytes are the number of planes and of numbers."""
     planes = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
-    return bytes([planes]) + np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :planes].T).tobytes()
+    flat = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :planes].T)
+    return bytes([planes]) + len(numbers).to_bytes(4, "little") + pa.compress(flat, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    numbers[:, :packed[0]] = planes.T
+    planes, length = packed[0], int.from_bytes(packed[1:5], "little")
+    flat = pa.decompress(memoryview(packed)[5:], planes * length, "zstd")
+    numbers = np.zeros((length, 8), np.uint8)
+    numbers[:, :planes] = np.frombuffer(flat, np.uint8).reshape(planes, length).T
     return numbers.view("<u8").ravel()
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, but sorts, which is several times faster here than hashing."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
 def _steps(ordered: np.ndarray) -> np.ndarray:
     return np.diff(ordered, prepend=np.uint64(0))
 
@@ -83,7 +92,7 @@ class _Block:
         before = np.r_[self.start, self.tokens[:-1]]
         before[np.cumsum(self.lengths)[:-1]] = self.start
         self.sequence = before * (self.start + 1) + self.tokens
-        self.pairs = np.unique(self.sequence)
+        self.pairs = _distinct(self.sequence)
         state, word = np.divmod(self.pairs, self.start + 1)
         hashes = tb.mix(np.r_[self.words, _START][state] * np.uint64(0x9E3779B97F4A7C15) + self.words[word])
         self.shift = np.uint64(64 - _pair_bits(buckets))
@@ -107,7 +116,7 @@ class _Block:
         at = np.flatnonzero(often)
         self.triple_sequence = np.full(len(pair), -1)
         self.triple_sequence[at] = pair[at - 1] * (self.start + 1) + self.tokens[at]
-        self.triples = np.unique(self.triple_sequence[at])
+        self.triples = _distinct(self.triple_sequence[at])
         before, word = np.divmod(self.triples, self.start + 1)
         hashes = tb.mix(self.pair_hashes[before] * np.uint64(0x9E3779B97F4A7C15) + self.words[word]) >> self.shift
         self.triple_order = np.argsort(hashes, kind="stable")
@@ -251,13 +260,27 @@ class Automaton:
         return np.where(self.arcs[arc] == sought, arc, -1)
 
     def scores(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log-probability of each text: all texts go one word further at a time."""
-        order = np.argsort(-lengths, kind="stable")
-        at, total = (np.cumsum(lengths) - lengths)[order], np.zeros(len(lengths))
-        states = np.full(len(lengths), self.start)
-        live = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
-        for step, texts in enumerate(live):
-            word, state, sums = tokens[at[:texts] + step], states[:texts], total[:texts]
+        """Log-probability of each text.
+
+        All texts go one word further at a time. Long ones are cut into stretches, each of
+        which begins in the state that the two words before it lead to.
+        """
+        stretches = -(-lengths // _STRETCH)
+        text = np.repeat(np.arange(len(lengths)), stretches)
+        nth = np.arange(len(text)) - (np.cumsum(stretches) - stretches)[text]
+        left = lengths[text] - nth * _STRETCH
+        order = np.argsort(-left, kind="stable")
+        text, nth, left = text[order], nth[order], left[order]
+        at = (np.cumsum(lengths) - lengths)[text] + nth * _STRETCH
+
+        states, later = np.full(len(text), self.start), np.flatnonzero(nth)
+        arc = self._arc(tokens[at[later] - 2], tokens[at[later] - 1])
+        states[later] = tokens[at[later] - 1]
+        states[later[arc >= 0]] = self.targets[arc[arc >= 0]]
+        total = np.zeros(len(text))
+        live = np.searchsorted(-left, -np.arange(min(_STRETCH, left.max(initial=0))), side="left")
+        for step, some in enumerate(live):
+            word, state, sums = tokens[at[:some] + step], states[:some], total[:some]
             arc = self._arc(state, word)
             failed = np.flatnonzero((arc < 0) & (state > self.start))
             if len(failed):  # from a pair to its last word
@@ -269,9 +292,7 @@ class Automaton:
             state[failed] = word[failed]
             sums[found] += self.weights[arc[found]]
             state[found] = self.targets[arc[found]]
-        scores = np.empty(len(lengths))
-        scores[order] = total
-        return scores
+        return np.bincount(text, weights=total, minlength=len(lengths))
 
 
 def score_texts(docs: DataFrame, backoff: float = 0.8, prior: float = 5.0) -> DataFrame:
