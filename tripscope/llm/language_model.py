@@ -30,7 +30,8 @@ _END, _START = np.uint64(1), np.uint64(2)
 _BUCKET_BYTES = 8 << 20
 _BLOCK_BYTES = 2 << 20
 _STRETCH = 256  # tokens of a text that are scored one after another
-_PAIR_BITS = 40  # of a pair's hash within its bucket
+_PAIR_BITS = 32  # of a pair's hash within its bucket, which holds a few million at most
+_WORD_BITS = ~np.uint64(0xFF)  # 56 bits tell words apart; zeros take no room
 _BLOCK = "block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, words binary, tokens binary"
 _MESSAGES = "block bigint, words_in int, bucket int, hashes binary, counts binary"
 _COUNTS = "block bigint, words_in int, bucket int, counts binary"
@@ -73,7 +74,7 @@ def _tokenised(docs: DataFrame) -> DataFrame:
         for number, block in enumerate(tb.blocks(batches, target=_BLOCK_BYTES)):
             hashes, first = tb.word_hashes(*tb.text_bytes(block.column("text")))
             sequence = np.full(len(hashes) + block.num_rows, _END)
-            sequence[np.arange(len(hashes)) + tb.owners(first)] = hashes
+            sequence[np.arange(len(hashes)) + tb.owners(first)] = hashes & _WORD_BITS
             words, tokens = np.unique(sequence, return_inverse=True)
             yield pa.RecordBatch.from_pydict({
                 "block": [task + number], "doc_ids": [block.column("doc_id").to_pylist()], "held_out": [block.column("held_out").to_pylist()],
@@ -311,7 +312,7 @@ def score_texts(docs: DataFrame, backoff: float = 0.8, prior: float = 5.0) -> Da
     blocks = write_parquet(_tokenised(docs), f"{folder}/blocks")
     counts = write_parquet(_count(blocks, buckets), f"{folder}/counts")
     tokens, known, once = (x or 0 for x in counts.agg(F.sum("tokens"), F.sum("known"), F.sum("once")).first())
-    longer = _count_triples(_with_counts(blocks, counts), buckets)
+    longer = _count_triples(_with_counts(blocks, counts.where("words_in = 2")), buckets)
 
     def score(batches):
         for row, block, single, pairs, triples in _counted(batches, buckets):
