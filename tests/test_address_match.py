@@ -108,3 +108,16 @@ def test_register_addresses_equal_brute_force(spark, scale):
     geocodes = load_table(spark, folder, GEOCODES).select("address", "lat", "lon").collect()
     expected = _expected([(r.restaurant_id, tuple(r.best)) for r in records], [tuple(r) for r in geocodes])
     assert expected and _found(venues.run_locate_unmatched_restaurants(spark, folder)) == expected
+
+
+def test_the_index_of_known_addresses_is_never_broadcast(spark):
+    """It has a row for every piece of every address, which no single process can hold for a whole city."""
+    known = spark.createDataFrame([("12 ELM STREET BRONX 10451", 40.8, -73.9)], "address string, lat double, lon double")
+    forms = spark.createDataFrame(
+        [("12 ELM STRET BRONX 10451", "12 ELM STRET BRONX 10451", "", False), ("1 ELM STRET BRONX", "1 ELM STRET BRONX", "", True)],
+        "written string, front string, back string, open boolean")
+    nearest = address_match.nearest_addresses(forms, known)
+    plan = nearest._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "place#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert [(r["written"], r["edits"], r["candidates"]) for r in nearest.collect()] == [("12 ELM STRET BRONX 10451", 1, 1)]

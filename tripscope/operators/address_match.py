@@ -3,8 +3,9 @@
 Comparing every pair of addresses would be quadratic. Few edits leave most
 three-letter pieces of an address in place, so of any seven pieces at least one
 survives two edits. Each address to locate therefore only meets the known ones
-that share one of its seven rarest pieces at about the same position, and the
-same first digit. Only these pairs are compared letter by letter.
+that share one of its seven rarest pieces at about the same position. Digits are
+never edited, so both must also have all digits in common, or the first ones where
+a part is missing. Only these pairs are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.text import is_blank, normal_address, register_address
 
 PIECE = 3  # letters
+FIRST = 3  # digits that addresses with a missing part are looked up by
 _FORM = ["written", "front", "back", "open"]
 
 
@@ -77,8 +79,15 @@ def _pieces(text: Column) -> Column:
     return F.transform(places, lambda i: F.struct(F.substring(text, i, F.lit(PIECE)).alias("piece"), i.alias("place")))
 
 
-def _first_digit(text: Column) -> Column:
-    return F.regexp_extract(text, "([0-9])", 1)
+def _first_digits(digits: Column) -> Column:
+    """Array of the first digits that a known address may have if its digits start with these."""
+    tails = [""]
+    found = F.array(F.left(digits, F.lit(FIRST)))
+    for missing in range(1, FIRST + 1):
+        tails += [f"{n:0{missing}}" for n in range(10 ** missing)]
+        found = F.when(F.length(digits) == FIRST - missing, F.transform(
+            F.array(*[F.lit(t) for t in tails]), lambda t: F.concat(digits, t))).otherwise(found)
+    return found
 
 
 def nearest_addresses(forms: DataFrame, known: DataFrame, most: int = 2) -> DataFrame:
@@ -89,7 +98,7 @@ def nearest_addresses(forms: DataFrame, known: DataFrame, most: int = 2) -> Data
     """
     forms = forms.select(*_FORM).distinct()
     whole = F.array(F.struct(F.lit("").alias("piece"), F.lit(0).alias("place")))  # shared by all, for short forms
-    indexed = known.select("*", _first_digit(F.col("address")).alias("digit"),
+    indexed = known.select("*", _digits(F.col("address")).alias("digits"),
                            F.inline(F.concat(_pieces(F.col("address")), whole)))
     often = indexed.groupBy("piece").agg(F.count(F.lit(1)).alias("uses"))
 
@@ -102,12 +111,22 @@ def nearest_addresses(forms: DataFrame, known: DataFrame, most: int = 2) -> Data
         .select(*_FORM, "piece", F.explode(F.sequence(F.col("place") - most, F.col("place") + most)).alias("place"))
         .unionByName(forms.filter(short).select(*_FORM, F.inline(whole)))
     )
-    digit = _first_digit(F.col("front"))
-    any_digit = F.array(*[F.lit(d) for d in ["", *"0123456789"]])
-    probes = pieces.withColumn("digit", F.explode(F.when((digit == "") & F.col("open"), any_digit).otherwise(F.array(digit))))
+    # The index has a row for every piece of every known address, far more than its source suggests: never broadcast it.
+    complete = (
+        pieces.filter(~F.col("open")).withColumn("digits", _digits(F.col("written")))
+        .join(indexed.hint("merge"), ["piece", "place", "digits"])
+    )
+    fronts, backs = _digits(F.col("front")), _digits(F.col("back"))
+    parted = (
+        pieces.filter("open").withColumns({"fronts": fronts, "backs": backs})
+        .withColumn("first", F.explode(_first_digits(F.col("fronts"))))
+        .join(indexed.withColumn("first", F.left("digits", F.lit(FIRST))).hint("merge"), ["piece", "place", "first"])
+        .filter(F.startswith("digits", "fronts") & F.endswith("digits", "backs"))
+    )
+    found = [*_FORM, "address", "lat", "lon"]
     near = (
-        probes.join(indexed, ["piece", "place", "digit"]).withColumn("edits", form_edits(F.col("address"), most))
-        .filter(F.col("edits") <= most).select(*_FORM, "edits", "address", "lat", "lon").distinct()
+        complete.select(*found).unionByName(parted.select(*found)).distinct()
+        .withColumn("edits", form_edits(F.col("address"), most)).filter(F.col("edits") <= most)
     )
     return (near.groupBy(*_FORM, "edits")
             .agg(F.count(F.lit(1)).alias("candidates"), F.min(F.struct("address", "lat", "lon")).alias("nearest"))
