@@ -8,7 +8,9 @@ twice.
 
 For radii that differ per row (a user's distance to a restaurant), a
 multi-level grid picks, per probe, the smallest level whose cells are at
-least as wide as the probe's box, so each probe touches at most 3 x 3 cells.
+least an eighth as wide as the radius, so each probe touches at most 17 x 17
+cells. Even if many probes reach across the whole city, their pairs are dealt
+over all these cells.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from tripscope.functions.geo import (
 
 # Finest cell of the multi-level grid, in degrees; each level doubles it.
 BASE_CELL_DEG = 0.005
+# Cells from a probe's position to the edge of its box, at most.
+CELLS_PER_RADIUS = 8
 # Levels up to one cell covering every longitude.
 MAX_LEVEL = math.ceil(math.log2(360.0 / BASE_CELL_DEG))
 # Relative slack on box half-widths so rounding never drops a boundary point.
@@ -104,7 +108,7 @@ def probe_cells(lat: Column, lon: Column, radius_km: Column) -> tuple[Column, Co
     """(level, cells) a variable-radius probe must visit in the multi-level grid."""
     dlat, dlon = disc_box(lat, lon, radius_km)
     width = F.greatest(dlat, dlon)
-    raw = F.ceil(F.log2(width / F.lit(BASE_CELL_DEG)))
+    raw = F.ceil(F.log2(width / F.lit(BASE_CELL_DEG * CELLS_PER_RADIUS)))
     level = F.least(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), F.lit(MAX_LEVEL)).cast("int")
     return level, box_cells(lat, lon, dlat, dlon, level_cell(level))
 
@@ -126,7 +130,8 @@ def within_variable_radius(probes: DataFrame, points: DataFrame, keys: list[str]
 
     ``probes`` need ``probe_lat``, ``probe_lon`` and ``radius_km``; ``points``
     need ``lat`` and ``lon``. Points are indexed only at the levels some probe
-    uses, found from the probes with a tiny aggregate.
+    uses, found from the probes with a tiny aggregate. Few probes can make very many
+    pairs, so they are dealt over all shuffle partitions, whatever their size.
     """
     level, cells = probe_cells(F.col("probe_lat"), F.col("probe_lon"), F.col("radius_km"))
     keyed = probes.filter(
@@ -145,7 +150,9 @@ def within_variable_radius(probes: DataFrame, points: DataFrame, keys: list[str]
         F.col("pl.level").alias("level"), F.col("pl.cell_lat").alias("cell_lat"),
         F.col("pl.cell_lon").alias("cell_lon"),
     )
-    pairs = probe_rows.join(point_rows, keys + ["level", "cell_lat", "cell_lon"], "inner")
+    cell = [*keys, "level", "cell_lat", "cell_lon"]
+    parts = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = probe_rows.repartition(parts, *cell).join(point_rows, cell, "inner")
     dist = haversine_km(F.col("probe_lat"), F.col("probe_lon"), F.col("lat"), F.col("lon"))
     return pairs.withColumn("distance_km", dist).filter(F.col("distance_km") <= F.col("radius_km")).drop(
         "level", "cell_lat", "cell_lon"
