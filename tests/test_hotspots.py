@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck_for, tables_dir
+from tripscope.operators import density
 from tripscope.operators import hotspots as hs
 from tripscope.operators.recommend import RESTAURANT_DENSITY_SQL
 from tripscope.plans import hotspots as jobs
@@ -140,3 +141,18 @@ def test_density_refresh_uses_the_newest_centres(spark, sf001, tmp_path):
     expected = con.execute(f"SELECT restaurant_id, density, busyness FROM ({RESTAURANT_DENSITY_SQL})").fetchall()
     assert any(density for _, density, _ in expected)
     assert_same_rows(rows_of_spark(found), expected)
+
+
+def test_cells_halved_down_to_single_positions_equal_brute_force(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(density, "_FEW", 1)
+    rng = np.random.default_rng(3)
+    places = np.round(rng.normal([40.75, -73.98], [0.0009, 0.0011], (700, 2)), 6)
+    lat, lon = np.radians(places).T
+    half = (np.sin((lat[:, None] - lat) / 2) ** 2
+            + np.cos(lat[:, None]) * np.cos(lat) * np.sin((lon[:, None] - lon) / 2) ** 2)
+    near = (2 * 6371.0 * np.arcsin(np.sqrt(half)) < 0.1).sum(axis=1)
+    points = spark.createDataFrame(places.tolist(), "lat double, lon double")
+    found = density.dense_positions(points, str(tmp_path), 0.1, 120, 0.0).collect()
+    assert (tmp_path / "judged-8").exists()
+    assert sorted((r["lat"], r["lon"]) for r in found) == sorted({tuple(p) for p in places[near >= 120].tolist()})
+    assert 0 < len(found) < 700
