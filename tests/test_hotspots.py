@@ -156,3 +156,16 @@ def test_cells_halved_down_to_single_positions_equal_brute_force(spark, tmp_path
     assert (tmp_path / "judged-8").exists()
     assert sorted((r["lat"], r["lon"]) for r in found) == sorted({tuple(p) for p in places[near >= 120].tolist()})
     assert 0 < len(found) < 700
+
+
+def test_blocks_only_meet_centres_that_can_be_nearest():
+    rng = np.random.default_rng(4)
+    points, centres = rng.normal(size=(20_000, 2)), rng.normal(size=(300, 2))
+    met = []
+    for rows in hs._neighbours(points[:, 0], points[:, 1]):
+        lon, lat = points[rows].T
+        slots, at = hs._nearest(lon, lat, centres)
+        every = ((points[rows][:, None] - centres) ** 2).sum(axis=2)
+        assert (slots[at] == every.argmin(axis=1)).all()
+        met.append(len(slots) * len(rows))
+    assert sum(met) < 0.5 * len(points) * len(centres)

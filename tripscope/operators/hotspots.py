@@ -2,16 +2,19 @@
 
 Two engines:
 
-* ``pooled_kmeans`` fits one model over one point set with Spark ML
-  ``KMeans`` (k-means|| start, seeded), with an optional weight column.
+* ``pooled_kmeans`` fits one model over one point set, from the first centres
+  of Spark ML ``KMeans`` (k-means|| start, seeded), with an optional weight column.
 * ``grouped_kmeans`` fits an independent model per group (per weekday and
-  quarter-hour, or per hour) with all groups advancing together: each Lloyd
-  iteration is one Spark job whose tasks assign their points to the nearest
-  centre of the point's group (numpy inside ``mapInPandas``) and emit partial
-  sums per (group, centre); a hash aggregate merges them into new centres.
-  No group is ever gathered into one task, so a hot group costs no more
-  memory than any other. Only the centres (at most groups x k rows) travel
-  between driver and executors, as they do in Spark ML.
+  quarter-hour, or per hour) with all groups advancing together.
+
+Both share the Lloyd iterations. Each is one Spark job whose tasks assign their
+points to the nearest centre of the point's group (numpy inside ``mapInPandas``)
+and emit partial sums per (group, centre); a hash aggregate merges them into new
+centres. Each task first packs its points into blocks of neighbours, so that a
+block only meets the few centres that can be nearest to a place in its box.
+No group is ever gathered into one task, so a hot group costs no more
+memory than any other. Only the centres (at most groups x k rows) travel
+between driver and executors, as they do in Spark ML.
 
 Sizes are always recomputed against the final centres, with ties going to
 the smaller cluster_id.
@@ -37,12 +40,17 @@ from tripscope.operators.cleaning import CLEAN_TRIPS_SQL
 from tripscope.operators.nearest_centre import with_nearest_centres
 from tripscope.sqltext import with_views
 
-# Points assigned per numpy block; bounds the distance matrix to block x k doubles.
-_BLOCK = 2048
+# Points of one block of neighbours; bounds the distance matrix to block x k doubles.
+_BLOCK = 512
+# Points that a task sorts into blocks together.
+_GATHERED = 1 << 19
 
 # Most centres (groups x k) the driver holds and broadcasts per iteration.
 MAX_CENTRES = 2_000_000
 
+# Centres that move less than this, in degrees, stand still.
+_TOLERANCE = 1e-4
+
 # Ship this module's task code by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -59,26 +67,18 @@ def pooled_kmeans(points: DataFrame, k: int, max_iter: int, seed: int,
     ordered = points.select(*columns).repartition(parts, *columns).sortWithinPartitions(*columns)
     assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(ordered).persist()
     try:
-        km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster_id")
+        km = KMeans(k=k, maxIter=0, seed=seed, featuresCol="features")  # only draws the first centres
         if weight_col:
             km = km.setWeightCol(weight_col)
-        model = km.fit(assembled)
-        spark = points.sparkSession
-        centres = spark.createDataFrame(
-            [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
-            "cluster_id int, lon double, lat double",
-        )
-        w = F.col(weight_col) if weight_col else F.lit(1)
-        sizes = model.transform(assembled).groupBy("cluster_id").agg(
-            F.count(F.lit(1)).alias("size"), F.sum(w).cast("bigint").alias("weight")
-        )
-        return centres.join(sizes, "cluster_id", "left").select(
-            "cluster_id", "lon", "lat",
-            F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-            F.coalesce("weight", F.lit(0)).cast("bigint").alias("weight"),
-        )
+        first = pd.DataFrame(np.array(km.fit(assembled).clusterCenters()), columns=["lon", "lat"])
+        first.insert(0, "cluster_id", np.arange(len(first)))
+        blocks = _packed(assembled.select(F.lit(0).alias("pool"), *columns), ["pool"], weight_col)
     finally:
         assembled.unpersist()
+    try:
+        return _lloyd(blocks, ["pool"], first.assign(pool=np.int32(0)), max_iter, _TOLERANCE).drop("pool")
+    finally:
+        blocks.unpersist()
 
 
 def hotspot_flows(clean: DataFrame, centres: DataFrame) -> DataFrame:
@@ -154,61 +154,98 @@ def _centre_table(rows: pd.DataFrame, keys: list[str]) -> dict:
     return {"keys": key_frame, "ids": ids, "xy": xy}
 
 
-def _nearest(points: np.ndarray, groups: np.ndarray, xy: np.ndarray) -> np.ndarray:
-    """Slot of the nearest centre of each point's group; ties go to the lower slot (smaller id)."""
-    out = np.empty(len(points), dtype=np.int64)
-    for s in range(0, len(points), _BLOCK):
-        c = xy[groups[s:s + _BLOCK]]
-        d = ((points[s:s + _BLOCK, None, :] - c) ** 2).sum(axis=2)
-        out[s:s + _BLOCK] = d.argmin(axis=1)
-    return out
+def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held, rows = [], 0
+    for pdf in batches:
+        held.append(pdf)
+        rows += len(pdf)
+        if rows >= _GATHERED:
+            yield pd.concat(held, ignore_index=True)
+            held, rows = [], 0
+    if rows:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _neighbours(lon: np.ndarray, lat: np.ndarray) -> Iterator[np.ndarray]:
+    """Row numbers of at most ``_BLOCK`` points each: strips by longitude, cut by latitude."""
+    strips = int(np.ceil(np.sqrt(len(lon) / _BLOCK)))
+    for strip in np.array_split(np.argsort(lon, kind="stable"), strips):
+        strip = strip[np.argsort(lat[strip], kind="stable")]
+        yield from np.array_split(strip, -(-len(strip) // _BLOCK))
+
+
+def _packed(points: DataFrame, keys: list[str], weight_col: str | None) -> DataFrame:
+    """The points as persisted rows of neighbours within one group: doubles ``lon``, ``lat`` and ``w`` as bytes."""
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    rows = points.select(*keys, "lon", "lat", weight.cast("double").alias("w"))
+    schema = T.StructType([f for f in rows.schema.fields if f.name in keys] + [
+        T.StructField(c, T.BinaryType()) for c in ("lon", "lat", "w")])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in _gathered(batches):
+            numbers = pdf.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+            order = np.argsort(numbers, kind="stable")
+            xyw = [pdf[c].to_numpy(np.float64) for c in ("lon", "lat", "w")]
+            blocks = [group[part] for group in np.split(order, np.nonzero(np.diff(numbers[order]))[0] + 1)
+                      for part in _neighbours(xyw[0][group], xyw[1][group])]
+            out = pdf[keys].iloc[[b[0] for b in blocks]].reset_index(drop=True)
+            for name, values in zip(("lon", "lat", "w"), xyw):
+                out[name] = [values[b].tobytes() for b in blocks]
+            yield out
+
+    blocks = rows.mapInPandas(run, schema).persist()
+    blocks.count()  # so that the points themselves need not be kept
+    return blocks
+
+
+def _nearest(lon: np.ndarray, lat: np.ndarray, xy: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(slots of the centres that can be nearest to a place in the points' box, each point's nearest among them).
+
+    Ties go to the lower slot (smaller id).
+    """
+    x, y = xy[:, 0], xy[:, 1]
+    west, east, south, north = lon.min(), lon.max(), lat.min(), lat.max()
+    least = np.maximum(np.maximum(west - x, x - east), 0) ** 2 + np.maximum(np.maximum(south - y, y - north), 0) ** 2
+    most = np.maximum(x - west, east - x) ** 2 + np.maximum(y - south, north - y) ** 2
+    slots = np.flatnonzero(~(least > most.min() * (1 + 1e-9)))  # above any rounding
+    d = (lon[:, None] - x[slots]) ** 2 + (lat[:, None] - y[slots]) ** 2
+    return slots, d.argmin(axis=1)
 
 
-def _assign_sums(keys: list[str], table_bc, weighted: bool):
-    """mapInPandas body: per batch, partial sums per (group, nearest centre), vectorised."""
+def _assign_sums(keys: list[str], table_bc):
+    """mapInPandas body: per task, partial sums per (group, nearest centre) of its blocks."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = table_bc.value
         key_frame, ids, xy = table["keys"], table["ids"], table["xy"]
-        cells = ids.size
+        sums = np.zeros((4, *ids.shape))
         for pdf in batches:
             pdf = pdf.merge(key_frame, on=keys, how="inner")
-            if pdf.empty:
-                continue
-            g = pdf["_g"].to_numpy()
-            pts = pdf[["lon", "lat"]].to_numpy(np.float64)
-            w = pdf["w"].to_numpy(np.float64) if weighted else np.ones(len(pdf))
-            flat = g * ids.shape[1] + _nearest(pts, g, xy)
-            n = np.bincount(flat, minlength=cells)
-            hit = np.nonzero(n)[0]
-            out = key_frame.iloc[hit // ids.shape[1]][keys].reset_index(drop=True)
-            out["cluster_id"] = ids.reshape(-1)[hit]
-            out["n"] = n[hit]
-            out["sw"] = np.bincount(flat, weights=w, minlength=cells)[hit]
-            out["slon"] = np.bincount(flat, weights=w * pts[:, 0], minlength=cells)[hit]
-            out["slat"] = np.bincount(flat, weights=w * pts[:, 1], minlength=cells)[hit]
-            yield out
+            for g, *packed in zip(pdf["_g"], pdf["lon"], pdf["lat"], pdf["w"]):
+                lon, lat, w = (np.frombuffer(values) for values in packed)
+                slots, at = _nearest(lon, lat, xy[g])
+                for total, values in zip(sums, (None, w, w * lon, w * lat)):
+                    total[g, slots] += np.bincount(at, weights=values, minlength=len(slots))
+        g, slot = np.nonzero(sums[0])
+        out = key_frame.iloc[g][keys].reset_index(drop=True)
+        out["cluster_id"] = ids[g, slot]
+        out["n"] = sums[0, g, slot].astype(np.int64)
+        for name, total in zip(("sw", "slon", "slat"), sums[1:]):
+            out[name] = total[g, slot]
+        yield out
 
     return run
 
 
 def grouped_kmeans(points: DataFrame, keys: list[str], k: int, max_iter: int, seed: int,
-                   weight_col: str | None = None, tol: float = 1e-4) -> DataFrame:
+                   weight_col: str | None = None, tol: float = _TOLERANCE) -> DataFrame:
     """Independent k-means per group over (lon, lat); all groups iterate together.
 
     Returns keys, cluster_id, lon, lat, size (points whose nearest centre it
     is) and weight (their summed weight).
     """
-    spark = points.sparkSession
-    sc = spark.sparkContext
-    cols = [*keys, "lon", "lat"] + ([F.col(weight_col).cast("double").alias("w")] if weight_col else [])
+    cols = [*keys, "lon", "lat", *([weight_col] if weight_col else [])]
     pts = points.select(*cols).persist()
-    key_fields = [f for f in pts.schema.fields if f.name in keys]
-    sums_schema = T.StructType(
-        [T.StructField("cluster_id", T.LongType()), T.StructField("n", T.LongType()),
-         T.StructField("sw", T.DoubleType()), T.StructField("slon", T.DoubleType()),
-         T.StructField("slat", T.DoubleType())] + key_fields
-    )
     try:
         seeds = initial_centres(pts, keys, k, seed)
         parts = -(-seeds.count() // MAX_CENTRES)
@@ -216,52 +253,60 @@ def grouped_kmeans(points: DataFrame, keys: list[str], k: int, max_iter: int, se
             part = F.pmod(F.xxhash64(F.lit(parts), *keys), F.lit(parts))
             return reduce(DataFrame.unionByName, (
                 grouped_kmeans(points.filter(part == i), keys, k, max_iter, seed, weight_col, tol) for i in range(parts)))
-        centres = seeds.toPandas()
-        moving = centres[keys].drop_duplicates().assign(moving=True)
-        final_sums = None
-        for it in range(max_iter + 1):
-            table_bc = sc.broadcast(_centre_table(centres, keys))
-            sums = (
-                pts.mapInPandas(_assign_sums(keys, table_bc, weight_col is not None), sums_schema)
-                .groupBy(*keys, "cluster_id")
-                .agg(F.sum("n").alias("n"), F.sum("sw").alias("sw"),
-                     F.sum("slon").alias("slon"), F.sum("slat").alias("slat"))
-                .toPandas()
-            )
-            table_bc.unpersist()
-            final_sums = sums
-            if it == max_iter:
-                break
-            moved = sums[sums["sw"] > 0].assign(
-                nlon=lambda d: d["slon"] / d["sw"], nlat=lambda d: d["slat"] / d["sw"]
-            )[[*keys, "cluster_id", "nlon", "nlat"]]
-            # Each group stops on its own shift, so its centres don't depend on the other groups.
-            merged = centres.merge(moved, on=[*keys, "cluster_id"], how="left").merge(moving, on=keys)
-            merged.loc[~merged["moving"], ["nlon", "nlat"]] = np.nan
-            merged["shift"] = np.hypot(merged["nlon"] - merged["lon"], merged["nlat"] - merged["lat"]).fillna(0.0)
-            moving = (merged.groupby(keys)["shift"].max() > tol).rename("moving").reset_index()
-            merged["lon"] = merged["nlon"].fillna(merged["lon"])
-            merged["lat"] = merged["nlat"].fillna(merged["lat"])
-            centres = merged[[*keys, "cluster_id", "lon", "lat"]]
-            if not moving["moving"].any():
-                table_bc = sc.broadcast(_centre_table(centres, keys))
-                final_sums = (
-                    pts.mapInPandas(_assign_sums(keys, table_bc, weight_col is not None), sums_schema)
-                    .groupBy(*keys, "cluster_id")
-                    .agg(F.sum("n").alias("n"), F.sum("sw").alias("sw"))
-                    .toPandas()
-                )
-                table_bc.unpersist()
-                break
-        out = centres.merge(final_sums[[*keys, "cluster_id", "n", "sw"]], on=[*keys, "cluster_id"], how="left")
-        out["size"] = out["n"].fillna(0).astype("int64")
-        out["weight"] = out["sw"].fillna(0).round().astype("int64")
-        out["cluster_id"] = out["cluster_id"].astype("int32")
-        schema = T.StructType(key_fields + [
-            T.StructField("cluster_id", T.IntegerType()), T.StructField("lon", T.DoubleType()),
-            T.StructField("lat", T.DoubleType()), T.StructField("size", T.LongType()),
-            T.StructField("weight", T.LongType()),
-        ])
-        return spark.createDataFrame(out[[*keys, "cluster_id", "lon", "lat", "size", "weight"]], schema)
+        first = seeds.toPandas()
+        blocks = _packed(pts, keys, weight_col)
     finally:
         pts.unpersist()
+    try:
+        return _lloyd(blocks, keys, first, max_iter, tol)
+    finally:
+        blocks.unpersist()
+
+
+def _lloyd(blocks: DataFrame, keys: list[str], centres: pd.DataFrame, max_iter: int, tol: float) -> DataFrame:
+    """Move each group's centres to the means of their points, until they stand still or ``max_iter`` is reached."""
+    spark = blocks.sparkSession
+    key_fields = [f for f in blocks.schema.fields if f.name in keys]
+    sums_schema = T.StructType(
+        [T.StructField("cluster_id", T.LongType()), T.StructField("n", T.LongType()),
+         T.StructField("sw", T.DoubleType()), T.StructField("slon", T.DoubleType()),
+         T.StructField("slat", T.DoubleType())] + key_fields
+    )
+
+    def nearest_sums() -> pd.DataFrame:
+        table_bc = spark.sparkContext.broadcast(_centre_table(centres, keys))
+        sums = (
+            blocks.mapInPandas(_assign_sums(keys, table_bc), sums_schema)
+            .groupBy(*keys, "cluster_id")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "sw", "slon", "slat")])
+            .toPandas()
+        )
+        table_bc.unpersist()
+        return sums
+
+    moving = centres[keys].drop_duplicates().assign(moving=True)
+    for _ in range(max_iter):
+        sums = nearest_sums()
+        moved = sums[sums["sw"] > 0].assign(
+            nlon=lambda d: d["slon"] / d["sw"], nlat=lambda d: d["slat"] / d["sw"]
+        )[[*keys, "cluster_id", "nlon", "nlat"]]
+        # Each group stops on its own shift, so its centres don't depend on the other groups.
+        merged = centres.merge(moved, on=[*keys, "cluster_id"], how="left").merge(moving, on=keys)
+        merged.loc[~merged["moving"], ["nlon", "nlat"]] = np.nan
+        merged["shift"] = np.hypot(merged["nlon"] - merged["lon"], merged["nlat"] - merged["lat"]).fillna(0.0)
+        moving = (merged.groupby(keys)["shift"].max() > tol).rename("moving").reset_index()
+        merged["lon"] = merged["nlon"].fillna(merged["lon"])
+        merged["lat"] = merged["nlat"].fillna(merged["lat"])
+        centres = merged[[*keys, "cluster_id", "lon", "lat"]]
+        if not moving["moving"].any():
+            break
+    out = centres.merge(nearest_sums()[[*keys, "cluster_id", "n", "sw"]], on=[*keys, "cluster_id"], how="left")
+    out["size"] = out["n"].fillna(0).astype("int64")
+    out["weight"] = out["sw"].fillna(0).round().astype("int64")
+    out["cluster_id"] = out["cluster_id"].astype("int32")
+    schema = T.StructType(key_fields + [
+        T.StructField("cluster_id", T.IntegerType()), T.StructField("lon", T.DoubleType()),
+        T.StructField("lat", T.DoubleType()), T.StructField("size", T.LongType()),
+        T.StructField("weight", T.LongType()),
+    ])
+    return spark.createDataFrame(out[[*keys, "cluster_id", "lon", "lat", "size", "weight"]], schema)
