@@ -131,3 +131,11 @@ def test_distance_factor_is_a_parameter(spark):
     rules = CleaningRules(distance_factor=1.60934)
     clean = cleaning.clean_trips(_raw(spark, [_trip(1)]), rules)
     assert clean.select(F.col("distance")).first()[0] == pytest.approx(3.21868)
+
+
+def test_trip_times_of_any_padding_parse_alike(spark):
+    # Made-up times; the last two name no day and no second of the clock.
+    texts = ["2016-01-05 01:02:03", "2016-1-5 1:2:3", "2016-02-29 23:59:59", "2015-02-29 00:00:00", "2016-01-05 01:02:60"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(temporal.parse_trip_time("t").cast("string")).collect()]
+    assert got == ["2016-01-05 01:02:03", "2016-01-05 01:02:03", "2016-02-29 23:59:59", None, None]

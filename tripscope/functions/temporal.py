@@ -101,7 +101,9 @@ def parse_trip_time(text: str | Column) -> Column:
         return F.get(nums, i).cast("int")
 
     zero = F.lit(0)
-    iso = F.try_make_timestamp_ntz(g(0), g(1), g(2), g(3), g(4), g(5).cast("decimal(16,6)"))
+    # Nearly every text casts as it is, which is far quicker than taking its digits one by one.
+    iso = F.coalesce(t.try_cast("timestamp_ntz"),
+                     F.try_make_timestamp_ntz(g(0), g(1), g(2), g(3), g(4), g(5).cast("decimal(16,6)")))
     us = F.try_make_timestamp_ntz(
         g(2), g(0), g(1), g(3), g(4), F.coalesce(g(5), zero).cast("decimal(16,6)")
     )
