@@ -115,6 +115,8 @@ def test_stored_and_new_requests_score_alike(spark, sf001):
     new = both.filter("origin = 'new'").select("request_id", "restaurant_id", "predicted_fare")
     alone = jobs.run_score_fares(spark, sf001)
     assert new.count() == alone.count() and new.exceptAll(alone).count() == 0
+    # Alternatives are searched before, not within the tasks that score them.
+    assert "Join" not in both._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_errors_by_vendor_add_up(spark, sf001):

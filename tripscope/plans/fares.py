@@ -298,7 +298,9 @@ def run_score_stored_and_new_requests(spark: SparkSession, tables_dir: str) -> D
     model = main_model(spark, tables_dir, f"{out}/model")
     stored = load_fare_examples(spark, tables_dir).withColumnRenamed("trip_id", "request_id").withColumn(
         "restaurant_id", F.lit(None).cast("string"))
-    new = rec.candidate_fare_requests(alternatives_with_user(spark, tables_dir, out))
+    # Stored first, so that scoring is dealt out by rows and not by the places where many alternatives lie.
+    alternatives = write_parquet(alternatives_with_user(spark, tables_dir, out), f"{out}/alternatives")
+    new = rec.candidate_fare_requests(alternatives)
     columns = ["request_id", "restaurant_id", "weekday", "slot_label", *fares.BASE_NUMERIC]
     pooled = stored.select(F.lit("stored").alias("origin"), *columns).unionByName(
         new.select(F.lit("new").alias("origin"), *columns)).filter(F.col("distance") > 0)
