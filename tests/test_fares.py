@@ -82,6 +82,15 @@ def test_ranked_alternatives_follow_fares(spark, sf001):
     _assert_ranked(jobs.run_rank_alternatives(spark, sf001).collect(), candidates)
 
 
+def test_candidates_with_their_fares_are_ranked_as_they_are(spark):
+    rows = [(1, "b", "B", 2.0, 7.0), (1, "a", "A", 1.0, 7.0), (1, "c", "C", 3.0, 5.0), (2, "a", "A", 4.0, 9.0)]  # made up
+    found = spark.createDataFrame(
+        rows, "request_id bigint, restaurant_id string, name string, distance_km double, predicted_fare double")
+    ranked = rec.rank_alternatives(found, k=2)
+    assert "Join" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.request_id, r.rank, r.restaurant_id) for r in ranked.collect()) == [(1, 1, "c"), (1, 2, "a"), (2, 1, "a")]
+
+
 def test_recommendations_from_current_trips(spark, sf001):
     rows = refresh.run_recommend_from_current_trips(spark, sf001).collect()
     assert rows and all(r.target_density > 3 > r.density for r in rows)

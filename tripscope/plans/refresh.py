@@ -40,9 +40,8 @@ def run_recommend_from_current_trips(spark: SparkSession, tables_dir: str, k: in
         rec.suggest_alternatives(load_table(spark, tables_dir, USER_REQUESTS), catalogue, density, keep_user=True),
         f"{out}/alternatives")
     model = PipelineModel.load(train_main_model(spark, tables_dir, out, clean=clean).path)
-    scored = fares.predict(model, rec.candidate_fare_requests(alternatives))
-    ranked = rec.rank_alternatives(alternatives, scored.select("request_id", "restaurant_id", "predicted_fare"),
-                                   extra=("target_id", "density"))
+    scored = fares.predict(model, rec.candidate_fare_requests(alternatives, ("name", "distance_km", "target_id", "density")))
+    ranked = rec.rank_alternatives(scored, extra=("target_id", "density"))
     targets = density.select(F.col("restaurant_id").alias("target_id"), F.col("density").alias("target_density"))
     return write_parquet(ranked.join(targets, "target_id").select(
         "request_id", "rank", "target_id", "target_density", "restaurant_id", "name", "density", "distance_km",
@@ -101,10 +100,10 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, k: int = 1000, max_it
     model = PipelineModel.load(fitted.path)
     requests = load_table(spark, tables_dir, USER_REQUESTS)
     alternatives = stored("alternatives", rec.suggest_alternatives(requests, catalogue, density, keep_user=True))
-    candidates = rec.candidate_fare_requests(alternatives)
-    scored = stored("scored_candidates",
-                    fares.predict(model, candidates).select("request_id", "restaurant_id", "predicted_fare"))
-    stored("ranked_alternatives", rec.rank_alternatives(alternatives, scored))
+    candidates = rec.candidate_fare_requests(alternatives, ("name", "distance_km"))
+    scored = stored("scored_candidates", fares.predict(model, candidates).select(
+        "request_id", "restaurant_id", "predicted_fare", "name", "distance_km"))
+    stored("ranked_alternatives", rec.rank_alternatives(scored))
 
     rows = [(name, f"{out}/{name}", df.count()) for name, df in written.items()]
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
