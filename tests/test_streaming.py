@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck_for, tables_dir
 from tripscope.operators import cleaning, endpoints, ingest, profiles
+from tripscope.operators import recommend as rec
 from tripscope.session import output_root
 from tripscope.streaming import closing, jobs
 
@@ -63,6 +64,16 @@ def test_daily_closing_matches_sql_after_a_restart(spark, scale):
     assert found.agg(F.sum("late_trips")).first()[0] > 0
 
 
+def test_replayed_answers_replace_the_first(spark):
+    out = _folders(spark)["out"]
+    answer = spark.range(2).select(*[F.col("id").alias(c) for c in rec.ALTERNATIVE_COLUMNS])  # made up
+    for folder in ("batch=0/attempt=1", "batch=0/attempt=2", "batch=1/attempt=3"):
+        answer.withColumn("request_id", F.col("request_id") + int(folder[6]) * 10).write.parquet(f"{out}/{folder}")
+    answers = jobs.answered_alternatives(spark, out)
+    assert "Exchange hashpartitioning(request_id" not in answers._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.request_id for r in answers.collect()) == [0, 1, 10, 11]
+
+
 def test_stream_heat_grid_and_demand(spark):
     raw = spark.read.parquet(f"{tables_dir('sf0.001')}/taxi_trips.parquet")
     f = _folders(spark)
