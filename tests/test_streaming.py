@@ -64,6 +64,15 @@ def test_daily_closing_matches_sql_after_a_restart(spark, scale):
     assert found.agg(F.sum("late_trips")).first()[0] > 0
 
 
+def test_daily_closing_takes_a_delivery_in_several_files(spark):
+    raw, f = spark.read.parquet(f"{tables_dir('sf0.001')}/taxi_trips.parquet"), _folders(spark)
+    for name in _files(raw):
+        raw.filter(F.col("source_file") == name).repartition(3).write.mode("append").parquet(f["landing"])
+        closing.stream_daily_closing(spark, f["landing"], raw.schema, f["out"], f["ckpt"], files_per_batch=None)
+    assert_same_rows(rows_of_spark(closing.daily_figures(spark, f["out"])),
+                     duck_for("sf0.001").execute(closing.DAILY_CLOSING_SQL).fetchall())
+
+
 def test_replayed_answers_replace_the_first(spark):
     out = _folders(spark)["out"]
     answer = spark.range(2).select(*[F.col("id").alias(c) for c in rec.ALTERNATIVE_COLUMNS])  # made up
