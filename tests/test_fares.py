@@ -64,6 +64,31 @@ def test_main_model_beats_mean_and_reloads_identically(spark, sf001):
     assert alone == batch
 
 
+def _made_up_trips(spark, n=600):
+    """Trips with made-up fares; all start at one of two latitudes, which makes that feature a category."""
+    i = F.col("id")
+    return spark.range(n).select(
+        i.alias("trip_id"), F.element_at(F.array(*map(F.lit, ("MONDAY", "FRIDAY", "SUNDAY"))), (i % 3 + 1).cast("int")).alias("weekday"),
+        F.concat((i % 5).cast("string"), F.lit(":0")).alias("slot_label"),
+        (i * 37 % 101 / 10 + 0.5).alias("distance"), (40.7 + i % 2 / 10).alias("pickup_lat"), (-74.0 + i * 13 % 97 / 500).alias("pickup_lon"),
+        (-74.0 + i * 29 % 89 / 500).alias("dropoff_lon"), (40.6 + i * 7 % 83 / 500).alias("dropoff_lat"),
+        (3 + i * 37 % 101 / 4 + i % 5 + i % 2 * 4 + i % 3).alias("label"))
+
+
+def test_forest_scores_batches_as_its_pipeline_scores_rows(spark):
+    trips = _made_up_trips(spark)
+    model = fares.fit_model(trips, fares.learn_layout(trips), "random_forest")
+    odd = trips.limit(30).select(  # levels and places that training never saw, and missing values
+        (F.col("trip_id") + 1000).alias("trip_id"), F.lit(None).cast("string").alias("weekday"), F.lit("23:45").alias("slot_label"),
+        F.when(F.col("trip_id") % 2 == 0, F.col("distance")).alias("distance"), F.lit(40.9).alias("pickup_lat"),
+        "pickup_lon", "dropoff_lon", "dropoff_lat", "label")
+    rows = trips.unionByName(odd)
+    batches = fares.predict(model, rows).select("trip_id", "predicted_fare")
+    assert "ArrowEvalPython" in batches._jdf.queryExecution().executedPlan().toString()
+    one_by_one = model.transform(rows).select("trip_id", "prediction")
+    assert dict(map(tuple, batches.collect())) == dict(map(tuple, one_by_one.collect()))
+
+
 def _assert_ranked(rows, candidates):
     """Ranks follow (fare, id), and each request has all of its candidates or ten."""
     by_request = {}

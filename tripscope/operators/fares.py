@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressionModel, RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tripscope.config import FARE_SPLIT_SEED, MAX_CATEGORIES
 from tripscope.functions import geo, temporal
 from tripscope.functions.text import unit_hash
 from tripscope.operators.cleaning import CLEAN_TRIPS_SQL
+from tripscope.operators.forest import forest_prediction
 from tripscope.sqltext import with_views
 
 # Numeric leading features in vector order.
@@ -207,6 +210,9 @@ def fare_ranges(train: DataFrame, examples: DataFrame, layout: FeatureLayout, ou
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``predicted_fare`` and the encoders' columns, which cost nothing unless they are used."""
+    if isinstance(model.stages[-1], RandomForestRegressionModel):
+        return PipelineModel(model.stages[:-1]).transform(df).withColumn("predicted_fare", forest_prediction(model))
     return model.transform(df).withColumnRenamed("prediction", "predicted_fare")
 
 

@@ -324,7 +324,7 @@ def run_score_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_rank_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten cheapest alternatives per request by predicted fare, written as a table."""
     out = run_folder(spark, "rank_alternatives")
-    scored = write_parquet(scored_candidates(spark, tables_dir, out, ("name", "distance_km")), f"{out}/scored")
+    scored = scored_candidates(spark, tables_dir, out, ("name", "distance_km"))
     return write_parquet(rec.rank_alternatives(scored), f"{out}/ranked")
 
 
