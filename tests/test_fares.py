@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tripscope.operators import deliveries, fares
@@ -89,6 +89,16 @@ def test_forest_scores_batches_as_its_pipeline_scores_rows(spark):
     assert dict(map(tuple, batches.collect())) == dict(map(tuple, one_by_one.collect()))
 
 
+def test_few_rows_tell_categories_as_all_rows_do(spark):
+    trips = _made_up_trips(spark)
+    layout = fares.learn_layout(trips)
+    encoded = Pipeline(stages=fares.encoding_stages(layout)).fit(trips.limit(0)).transform(trips)
+    wanted = fares.category_indexer(encoded, encoded, len(layout.numeric)).categoryMaps
+    found = fares.category_indexer(encoded, encoded.dropDuplicates(["slot_label", "weekday"]), len(layout.numeric)).categoryMaps
+    assert {f: dict(v) for f, v in found.items()} == {f: dict(v) for f, v in wanted.items()}
+    assert set(found) == {1, *range(5, layout.size)}
+
+
 def _assert_ranked(rows, candidates):
     """Ranks follow (fare, id), and each request has all of its candidates or ten."""
     by_request = {}

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorIndexer
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorIndexer, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressionModel, RandomForestRegressor,
@@ -163,25 +163,36 @@ def regressor(kind: str, reg: float = 0.01, seed: int = FARE_SPLIT_SEED):
     raise ValueError(f"unknown fare model {kind!r}")
 
 
-def model_pipeline(layout: FeatureLayout, kind: str, reg: float = 0.01) -> Pipeline:
-    stages = encoding_stages(layout)
-    if kind in ("random_forest", "gbt"):
-        stages.append(VectorIndexer(inputCol="features", outputCol="indexed",
-                                    maxCategories=MAX_CATEGORIES, handleInvalid="keep"))
-    stages.append(regressor(kind, reg))
-    return Pipeline(stages=stages)
+def category_indexer(encoded: DataFrame, few: DataFrame, numeric: int) -> VectorIndexerModel:
+    """Tells which features have so few values that they are categories.
+
+    ``few`` rows hold every pair of levels, which settles the one-hot features. They mostly settle
+    the leading ``numeric`` ones as well, by having too many values; else all rows are looked at.
+    """
+    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=MAX_CATEGORIES, handleInvalid="keep")
+    model = indexer.fit(few)
+    return indexer.fit(encoded) if any(feature < numeric for feature in model.categoryMaps) else model
 
 
 def fit_model(train: DataFrame, layout: FeatureLayout, kind: str, reg: float = 0.01) -> PipelineModel:
-    """Fit one fare pipeline on cached training rows.
+    """Fit one fare pipeline on training rows, which are encoded once and cached.
 
     Rows are put in one order by trip, since forests draw their samples by place; so the
     same trips give the same model however they arrive.
     """
     parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cached = train.repartition(parts, "trip_id").sortWithinPartitions("trip_id").persist()
+    rows = train.select("trip_id", "slot_label", "weekday", *layout.numeric, "label")
+    encoder = Pipeline(stages=encoding_stages(layout)).fit(rows.limit(0))
+    stages = list(encoder.stages)
+    encoded = encoder.transform(rows.repartition(parts, "trip_id").sortWithinPartitions("trip_id"))
+    estimator = regressor(kind, reg)
+    if kind in ("random_forest", "gbt"):
+        few = encoder.transform(rows.drop("trip_id", "label").dropDuplicates(["slot_label", "weekday"]))
+        stages.append(category_indexer(encoded, few, len(layout.numeric)))
+        encoded = stages[-1].transform(encoded)
+    cached = encoded.select(estimator.getFeaturesCol(), "label").persist()
     try:
-        return model_pipeline(layout, kind, reg).fit(cached)
+        return PipelineModel([*stages, estimator.fit(cached)])
     finally:
         cached.unpersist()
 

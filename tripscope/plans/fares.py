@@ -152,8 +152,8 @@ def train_main_model(spark: SparkSession, tables_dir: str, out: str,
     path = f"{model_root(spark, tables_dir)}/model-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     fitted = fit_and_evaluate(ex, "random_forest", save_to=path)
     _mark_complete(spark, path)
-    test = ex.filter(F.col("side") == "test")
-    preview = write_parquet(fares.preview_predictions(fares.predict(fitted.model, test)), f"{out}/preview")
+    first = ex.filter(F.col("side") == "test").orderBy("trip_id").limit(5)  # chosen before any prediction
+    preview = write_parquet(fares.preview_predictions(fares.predict(fitted.model, first)), f"{out}/preview")
     for row in preview.orderBy("trip_id").collect():
         LOG.info("trip %s: predicted %.2f, label %.2f, features %s",
                  row.trip_id, row.predicted_fare, row.label, row.features)
