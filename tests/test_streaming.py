@@ -106,3 +106,12 @@ def test_stream_ingest_matches_batch(spark):
         jobs.stream_ingest_lines(spark, f["landing"], lines.schema, f["out"], f["ckpt"])
     batch = ingest.accepted_trip_rows(ingest.classify_trip_lines(lines))
     assert_same_rows(rows_of_spark(jobs.ingested_rows(spark, f["out"])), rows_of_spark(batch))
+
+
+def test_waiting_files_are_taken_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    spark.range(30).repartition(3).write.parquet(str(tmp_path / "landing"))
+    sizes = []
+    stream = jobs.file_stream(spark, str(tmp_path / "landing"), spark.range(0).schema)
+    jobs._run(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), str(tmp_path / "checkpoint"), True)
+    assert len(sizes) == 3 and sum(sizes) == 30
